@@ -76,18 +76,24 @@ def nulls_last_key(col) -> Column:
 
 def pick_survivor(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[Column],
     value_cols: Sequence[str],
+    keep_null_keys: bool = False,
 ) -> DataFrame:
     """Keep one whole row per ``key``: the one whose ``order`` tuple is smallest.
 
     Written as a ``min_by`` aggregate rather than a window, so it combines
     map-side before the shuffle and a hot key (one tariff code with a tenth
     of all rows) reaches the reducer as one partial row per task.
-    ``order`` must break every tie for the survivor to be repeatable.
+    ``order`` must break every tie for the survivor to be repeatable. Rows
+    with a null key part are dropped unless ``keep_null_keys``, in which case
+    null is a key value like any other.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    rows = df
+    if not keep_null_keys:
+        for k in keys:
+            rows = rows.where(F.col(k).isNotNull())
     best = F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.struct(*order)).alias("__best")
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(best).select(
-        key, *[F.col("__best")[c].alias(c) for c in value_cols]
-    )
+    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col("__best")[c].alias(c) for c in value_cols])

@@ -19,6 +19,9 @@ from tradestar.plans.fact import build_fact
 
 DEFAULT_BATCH_ID = "carga_manual"
 
+# Partition column of the stored fact (yyyyMM of the registration date).
+PERIOD_COL = "periodo"
+
 
 @dataclass
 class Star:
@@ -47,6 +50,9 @@ class Star:
         flagged = self.fact.where(F.col("es_primer_subitem"))
         if year is None:
             return flagged
+        if PERIOD_COL in self.fact.columns:
+            # Stored facts are partitioned by yyyyMM: prune folders at the scan.
+            flagged = flagged.where(F.col(PERIOD_COL).between(year * 100 + 1, year * 100 + 12))
         return flagged.where(in_year("oficializacion", year))
 
 
