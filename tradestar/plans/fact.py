@@ -55,8 +55,18 @@ ITEM_KEYS = ("despacho_cifrado", "item")
 
 
 def first_subitem_order():
-    """Lowest sub-item number first, nulls last; file and row id make it repeatable."""
-    return [F.col("numero_subitem").asc_nulls_last(), F.col("source_file").asc_nulls_last(), F.col("__row_id")]
+    """Lowest sub-item number first, nulls last.
+
+    File, FOB and VAT, then the row id, break ties between lines with the same
+    sub-item number, so the choice is repeatable.
+    """
+    return [
+        F.col("numero_subitem").asc_nulls_last(),
+        F.col("source_file").asc_nulls_last(),
+        F.col("fob_dolar").asc_nulls_last(),
+        F.col("iva").asc_nulls_last(),
+        F.col("__row_id"),
+    ]
 
 
 def build_fact(
