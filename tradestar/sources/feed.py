@@ -131,11 +131,16 @@ def scan_csv_batch(
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
             .csv(files)
-            .where(F.col("__extra").isNull())
-            .drop("__extra")
-            .toDF(*header)
         )
-        frames.append(_clean_text(normalize_columns(raw), encoding, null_tokens))
+        # The name of the file a line came in is its source_file.
+        raw = raw.withColumn("__file", F.col("_metadata.file_name"))
+        raw = raw.where(F.col("__extra").isNull()).drop("__extra").toDF(*header, "__file")
+        cleaned = _clean_text(normalize_columns(raw), encoding, null_tokens, keep=("__file",))
+        if "source_file" in cleaned.columns:
+            cleaned = cleaned.drop("__file")
+        else:
+            cleaned = cleaned.withColumnRenamed("__file", "source_file")
+        frames.append(cleaned)
     return align_by_name(frames)
 
 
@@ -143,13 +148,16 @@ def _charset(encoding: str) -> str:
     return "ISO-8859-1" if encoding.lower().replace("-", "") in ("cp1252", "windows1252") else encoding
 
 
-def _clean_text(df: DataFrame, encoding: str, null_tokens: Sequence[str]) -> DataFrame:
+def _clean_text(df: DataFrame, encoding: str, null_tokens: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     fix = encoding.lower().replace("-", "") in ("cp1252", "windows1252")
     src, dst = _cp1252_translation()
     tokens = list(null_tokens)
     out = []
     for c in df.columns:
         col = F.col(c)
+        if c in keep:
+            out.append(col)
+            continue
         if fix:
             col = F.translate(col, src, dst)
         col = F.when(~col.isin(tokens), col)
