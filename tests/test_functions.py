@@ -6,8 +6,6 @@ import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
-
 from tradestar.functions import (
     canonicalize_label,
     clean_country,
@@ -40,7 +38,7 @@ def test_normalize_header(header, name):
 
 def _one(spark, expr, values, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_parse_decimal_comma(spark):

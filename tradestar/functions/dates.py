@@ -1,53 +1,52 @@
-"""Calendar expressions."""
+"""Calendar expressions (each takes a column name)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradestar.functions.columns import as_column
+from tradestar.functions import sql
+from tradestar.functions.columns import ref
 
 
-def date_key(col) -> Column:
+def date_key(col: str) -> Column:
     """Date as the integer yyyyMMdd."""
-    return F.date_format(as_column(col), "yyyyMMdd").cast("int")
+    return F.expr(sql.date_key(ref(col)))
 
 
-def month_name(col) -> Column:
+def month_name(col: str) -> Column:
     """Full English month name (``September``)."""
-    return F.date_format(as_column(col), "MMMM")
+    return F.expr(sql.month_name(ref(col)))
 
 
-def year_month_label(col) -> Column:
+def year_month_label(col: str) -> Column:
     """``yyyy-MM`` of a date."""
-    return F.date_format(as_column(col), "yyyy-MM")
+    return F.expr(sql.year_month(ref(col)))
 
 
-def calendar_parts(col) -> dict[str, Column]:
+def calendar_parts(col: str) -> dict[str, Column]:
     """Year, month number, month name, quarter and ``yyyy-MM`` of a date."""
-    c = as_column(col)
+    c = ref(col)
     return {
-        "anio": F.year(c),
-        "mes_numero": F.month(c),
-        "mes_nombre": month_name(c),
-        "trimestre": F.quarter(c),
-        "anio_mes": year_month_label(c),
+        "anio": F.expr(f"year({c})"),
+        "mes_numero": F.expr(f"month({c})"),
+        "mes_nombre": F.expr(sql.month_name(c)),
+        "trimestre": F.expr(f"quarter({c})"),
+        "anio_mes": F.expr(sql.year_month(c)),
     }
 
 
-def days_between(start, end) -> Column:
+def days_between(start: str, end: str) -> Column:
     """Signed whole days from ``start`` to ``end``; null if either is null."""
-    return F.datediff(as_column(end), as_column(start))
+    return F.expr(f"datediff({ref(end)}, {ref(start)})")
 
 
-def in_year(col, year: int) -> Column:
+def in_year(col: str, year: int) -> Column:
     """Date inside calendar year ``year`` (null dates are out)."""
-    c = as_column(col)
-    return c.between(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
+    return F.expr(sql.in_year(ref(col), year))
 
 
-def in_month(col, year: int, month: int) -> Column:
+def in_month(col: str, year: int, month: int) -> Column:
     """Date inside month ``month`` of ``year``."""
-    c = as_column(col)
-    start = F.make_date(F.lit(year), F.lit(month), F.lit(1))
-    return (c >= start) & (c < F.add_months(start, 1))
+    c = ref(col)
+    return F.expr(f"({c} >= make_date({year}, {month}, 1) AND {c} < add_months(make_date({year}, {month}, 1), 1))")

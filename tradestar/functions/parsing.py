@@ -1,8 +1,9 @@
 """Parsing of the feed's raw text into typed values.
 
 The feed delivers every field as text: numbers with a decimal comma, dates
-day first, item numbers as text. These helpers stay inside Catalyst (no
-Python UDF) so they run in whole-stage codegen next to the scan.
+day first, item numbers as text. These are built-in Spark SQL expressions
+(see :mod:`tradestar.functions.sql`), so they run in whole-stage codegen
+next to the scan; each helper takes a column name.
 """
 
 from __future__ import annotations
@@ -12,17 +13,23 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradestar.functions.columns import as_column
-
-# Silver type of every decimal measure: exact, wide enough for guaraníes.
-SILVER_DECIMAL = "decimal(28,8)"
-
-# Day/month/year with one or two digits for day and month; a time part
-# after white space is ignored.
-_DAY_FIRST = r"^\s*(\d{1,2}/\d{1,2}/\d{4})(\s.*)?$"
+from tradestar.functions import sql
+from tradestar.functions.columns import ref
+from tradestar.functions.sql import SILVER_DECIMAL
 
 _HEADER_DROP = re.compile(r"[^A-Za-z0-9_]")
 
+__all__ = [
+    "SILVER_DECIMAL",
+    "date_parse_fails",
+    "decimal_parse_fails",
+    "int_parse_fails",
+    "normalize_header",
+    "parse_day_first_date",
+    "parse_decimal_comma",
+    "parse_int_text",
+]
+
 
 def normalize_header(header: str) -> str:
     """Normalise one source header into a column name.
@@ -35,46 +42,31 @@ def normalize_header(header: str) -> str:
     return _HEADER_DROP.sub("", name)
 
 
-def parse_decimal_comma(col, default=None, dtype: str = SILVER_DECIMAL) -> Column:
-    """Read a decimal-comma number: comma to dot, then a safe cast.
+def parse_decimal_comma(col: str, default=None, dtype: str = SILVER_DECIMAL) -> Column:
+    """Read a decimal-comma number; unreadable (``1.234,56``, ``S/D``) or null gives ``default``."""
+    return F.expr(sql.parse_decimal_comma(ref(col), default, dtype))
 
-    A value that does not parse (``1.234,56``, ``S/D``) or is null gives
-    ``default``; the cleaning for Silver passes 0, the raw-feed checks keep
-    null.
-    """
-    parsed = F.translate(as_column(col), ",", ".").try_cast(dtype)
-    if default is None:
-        return parsed
-    return F.coalesce(parsed, F.lit(default).cast(dtype))
 
-
-def decimal_parse_fails(col) -> Column:
+def decimal_parse_fails(col: str) -> Column:
     """True where a non-null raw value would not parse as a decimal-comma number."""
-    c = as_column(col)
-    return c.isNotNull() & F.translate(c, ",", ".").try_cast(SILVER_DECIMAL).isNull()
-
+    return F.expr(sql.decimal_parse_fails(ref(col)))
 
-def parse_day_first_date(col) -> Column:
-    """Parse ``d/M/yyyy`` text, ignoring any time part; anything else is null.
 
-    Impossible calendar dates such as ``31/02/2025`` give null as well.
-    """
-    day_part = F.regexp_extract(as_column(col), _DAY_FIRST, 1)
-    return F.try_to_date(F.nullif(day_part, F.lit("")), "d/M/yyyy")
+def parse_day_first_date(col: str) -> Column:
+    """Parse ``d/M/yyyy`` text, ignoring any time part; anything else is null."""
+    return F.expr(sql.parse_day_first_date(ref(col)))
 
 
-def date_parse_fails(col) -> Column:
+def date_parse_fails(col: str) -> Column:
     """True where a non-null raw value is not a valid day-first date."""
-    c = as_column(col)
-    return c.isNotNull() & parse_day_first_date(c).isNull()
+    return F.expr(sql.date_parse_fails(ref(col)))
 
 
-def parse_int_text(col) -> Column:
+def parse_int_text(col: str) -> Column:
     """Integer value of a text field (``07`` gives 7); otherwise null."""
-    return as_column(col).try_cast("int")
+    return F.expr(sql.parse_int_text(ref(col)))
 
 
-def int_parse_fails(col) -> Column:
+def int_parse_fails(col: str) -> Column:
     """True where a non-null raw value is not an integer."""
-    c = as_column(col)
-    return c.isNotNull() & parse_int_text(c).isNull()
+    return F.expr(sql.int_parse_fails(ref(col)))

@@ -1,97 +1,84 @@
-"""Text cleaning and labelling expressions."""
+"""Text cleaning and labelling expressions (each takes a column name)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradestar.functions.columns import as_column
-
-# The feed writes the Ñ of ESPAÑA as a backslash; this is the one repair the
-# cleaning applies, as (broken text, repaired text).
-TEXT_REPAIRS = (("ESPA\\A", "ESPAÑA"),)
-
-# Canonical spelling of "no agreement"; any casing of it is merged into this.
-NO_AGREEMENT = "Sin Acuerdo"
+from tradestar.functions import sql
+from tradestar.functions.columns import ref
+from tradestar.functions.sql import NO_AGREEMENT, TEXT_REPAIRS
 
 # Inspection channel codes and their names: green, orange, red.
 CHANNEL_NAMES = {"V": "Verde", "N": "Naranja", "R": "Rojo"}
 
-
-def strip_code_prefix(col, sep: str = " - ") -> Column:
-    """Text after the last ``sep``, trimmed of white space at both ends.
-
-    With no separator the whole value is kept (trimmed). ``CN - CHINA``
-    gives ``CHINA``; ``CN-CHINA`` has no separator and stays as it is.
-    """
-    tail = F.substring_index(as_column(col), sep, -1)
-    return F.regexp_replace(tail, r"^\s+|\s+$", "")
-
-
-def repair_text(col, repairs=TEXT_REPAIRS) -> Column:
+__all__ = [
+    "CHANNEL_NAMES",
+    "NO_AGREEMENT",
+    "TEXT_REPAIRS",
+    "canonicalize_label",
+    "clean_country",
+    "decode_labels",
+    "default_label",
+    "format_money",
+    "format_weight",
+    "repair_text",
+    "strip_code_prefix",
+    "threshold_band",
+    "truncate_text",
+]
+
+
+def strip_code_prefix(col: str, sep: str = " - ") -> Column:
+    """Text after the last ``sep``, trimmed of white space; ``CN - CHINA`` gives ``CHINA``."""
+    return F.expr(sql.strip_code_prefix(ref(col), sep))
+
+
+def repair_text(col: str, repairs=TEXT_REPAIRS) -> Column:
     """Apply literal substring repairs in order."""
-    out = as_column(col)
-    for broken, fixed in repairs:
-        out = F.replace(out, F.lit(broken), F.lit(fixed))
-    return out
+    return F.expr(sql.repair_text(ref(col), repairs))
 
 
-def clean_country(col) -> Column:
+def clean_country(col: str) -> Column:
     """Country name as the Silver cleaning defines it: strip the code, repair."""
-    return repair_text(strip_code_prefix(col))
+    return F.expr(sql.clean_country(ref(col)))
 
 
-def truncate_text(col, n: int, suffix: str = "") -> Column:
+def truncate_text(col: str, n: int, suffix: str = "") -> Column:
     """First ``n`` characters; ``suffix`` is appended only when text was cut."""
-    c = as_column(col)
-    cut = F.substring(c, 1, n)
-    if not suffix:
-        return cut
-    return F.when(F.char_length(c) > n, F.concat(cut, F.lit(suffix))).otherwise(c)
-
+    return F.expr(sql.truncate_text(ref(col), n, suffix))
 
-def canonicalize_label(col, canonical: str = NO_AGREEMENT) -> Column:
-    """Values whose upper-case form equals ``canonical.upper()`` become ``canonical``.
 
-    No trimming: a value with an extra space stays apart. Null stays null.
-    """
-    c = as_column(col)
-    return F.when(F.upper(c) == F.lit(canonical.upper()), F.lit(canonical)).otherwise(c)
+def canonicalize_label(col: str, canonical: str = NO_AGREEMENT) -> Column:
+    """Any casing of ``canonical`` becomes ``canonical``; no trimming, null stays null."""
+    return F.expr(sql.canonicalize_label(ref(col), canonical))
 
 
-def default_label(col, label: str) -> Column:
+def default_label(col: str, label: str) -> Column:
     """Null becomes ``label``."""
-    return F.coalesce(as_column(col), F.lit(label))
+    return F.expr(f"coalesce({ref(col)}, {sql.lit(label)})")
 
 
-def decode_labels(col, mapping: dict[str, str]) -> Column:
+def decode_labels(col: str, mapping: dict[str, str]) -> Column:
     """Look a code up in a small literal map; unknown codes give null."""
-    pairs = []
-    for key, value in mapping.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.try_element_at(F.create_map(*pairs), as_column(col))
+    return F.expr(sql.decode_labels(ref(col), mapping))
 
 
-def threshold_band(col, cuts=((20, "intensive"), (10, "moderate")), otherwise: str = "light") -> Column:
+def threshold_band(col: str, cuts=((20, "intensive"), (10, "moderate")), otherwise: str = "light") -> Column:
     """Band a value: the first cut it is strictly above wins, else ``otherwise``."""
-    c = as_column(col)
-    out = None
-    for bound, label in cuts:
-        cond = c > F.lit(bound)
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out.otherwise(F.lit(otherwise))
+    return F.expr(sql.threshold_band(ref(col), cuts, otherwise))
 
 
-def format_money(col) -> Column:
+def format_money(col: str) -> Column:
     """Whole dollars, rounded half to even, as ``$1,234,568``."""
-    return F.concat(F.lit("$"), F.format_number(F.bround(as_column(col), 0), 0))
+    return F.expr(sql.format_money(ref(col)))
 
 
-def format_weight(col) -> Column:
+def format_weight(col: str) -> Column:
     """Weights as ``x.xxM kg`` from a million, ``x.xK kg`` from a thousand, else whole kg."""
-    c = as_column(col).cast("double")
-    return (
-        F.when(F.abs(c) >= 1e6, F.format_string("%.2fM kg", F.bround(c / 1e6, 2)))
-        .when(F.abs(c) >= 1e3, F.format_string("%.1fK kg", F.bround(c / 1e3, 1)))
-        .otherwise(F.format_string("%.0f kg", F.bround(c, 0)))
+    c = f"CAST({ref(col)} AS DOUBLE)"
+    return F.expr(
+        f"CASE WHEN abs({c}) >= 1e6 THEN format_string('%.2fM kg', bround({c} / 1e6, 2)) "
+        f"WHEN abs({c}) >= 1e3 THEN format_string('%.1fK kg', bround({c} / 1e3, 1)) "
+        f"ELSE format_string('%.0f kg', bround({c}, 0)) END"
     )

@@ -1,8 +1,8 @@
 """Surrogate keys, first-row flags and survivors.
 
-These replace the reference-style "row_number() over ()" numbering, which in
-Spark would pull every row into one task, with distributed equivalents that
-are repeatable for the same input.
+These replace "number every row in one unordered sequence", which in Spark
+would pull every row into one task, with distributed equivalents that are
+repeatable for the same input.
 """
 
 from __future__ import annotations
@@ -13,52 +13,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestar.functions.columns import as_column
+from tradestar.functions.sql import quote
 
-_BUCKET = "__bucket"
-_RN = "__rn"
-_OFFSET = "__offset"
+# Hash buckets used to spread surrogate-key numbering over many tasks.
+DEFAULT_KEY_BUCKETS = 64
 
 
-def _bucket_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def surrogate_key_sql(source: str, key: str, id_col: str, group: str | None = None, buckets: int = DEFAULT_KEY_BUCKETS) -> str:
+    """SQL numbering the rows of ``source`` 1..n by ``key`` (per ``group`` when given).
 
+    ``key`` must be unique in ``source`` (within its group). Rows are hashed
+    into ``buckets`` groups, numbered by key inside each, and shifted by the
+    sizes of the lower buckets. The numbering work is spread over the
+    buckets rather than one task, the same set of keys always gets the same
+    ids, and only the bucket sizes (at most ``buckets`` rows per group) are
+    broadcast back.
+    """
+    g = f"{quote(group)}, " if group else ""
+    gp = f"PARTITION BY {quote(group)} " if group else ""
+    gj = f"x.{quote(group)} = o.{quote(group)} AND " if group else ""
+    k = quote(key)
+    return f"""
+WITH numbered AS (
+    SELECT *, pmod(xxhash64({g}{k}), {buckets}) AS __bucket,
+           row_number() OVER (PARTITION BY {g}pmod(xxhash64({g}{k}), {buckets}) ORDER BY {k}) AS __rn
+    FROM {source} AS __src
+), sizes AS (
+    SELECT {g}__bucket, max(__rn) AS __size FROM numbered GROUP BY {g}__bucket
+), offsets AS (
+    SELECT {g}__bucket,
+           coalesce(sum(__size) OVER ({gp}ORDER BY __bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS __offset
+    FROM sizes
+)
+SELECT /*+ BROADCAST(o) */ CAST(o.__offset + x.__rn AS INT) AS {quote(id_col)}, x.*
+FROM numbered x JOIN offsets o ON {gj}x.__bucket = o.__bucket
+"""
 
-def assign_surrogate_key(
-    df: DataFrame,
-    key_cols: Sequence[str],
-    id_col: str,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Give each row a distinct integer id from 1 to the row count.
 
-    ``key_cols`` must be unique in ``df`` (a dimension's natural key). Rows are
-    hashed into ``buckets`` groups, numbered by key inside each group, and
-    shifted by the sizes of the lower groups. Work is spread over all buckets
-    rather than one task, and the same set of keys always gets the same ids.
-    Only the per-bucket sizes (at most ``buckets`` rows) are broadcast.
-    """
-    nb = buckets or _bucket_count(df)
-    keys = [F.col(c) for c in key_cols]
-    numbered = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(nb))).withColumn(
-        _RN, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*[k.asc_nulls_last() for k in keys]))
-    )
-    sizes = numbered.groupBy(_BUCKET).agg(F.max(_RN).alias("__size"))
-    offsets = sizes.select(
-        _BUCKET,
-        (F.sum("__size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))).alias(_OFFSET),
-    ).fillna(0, [_OFFSET])
-    out = numbered.join(F.broadcast(offsets), _BUCKET, "left").withColumn(
-        id_col, (F.coalesce(F.col(_OFFSET), F.lit(0)) + F.col(_RN)).cast("int")
-    )
-    return out.select(id_col, *[c for c in df.columns if c != id_col])
-
-
-def flag_first_row(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    flag_col: str,
-) -> DataFrame:
+def assign_surrogate_key(df: DataFrame, key_col: str, id_col: str, buckets: int = DEFAULT_KEY_BUCKETS) -> DataFrame:
+    """Give each row of ``df`` a distinct integer id from 1 to the row count, ordered by ``key_col``."""
+    out = df.sparkSession.sql(surrogate_key_sql("{df}", key_col, id_col, buckets=buckets), df=df)
+    return out.drop("__bucket", "__rn")
+
+
+def flag_first_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column], flag_col: str) -> DataFrame:
     """Mark exactly one row per ``keys`` group: the first in ``order``.
 
     Every row is kept. Null key parts form groups of their own. One shuffle on

@@ -2,181 +2,254 @@
 
 Every audit returns rows of (check, subject, value, passed): value is text
 (counts as plain digits, money with two decimals, dates as yyyy-MM-dd) and a
-false ``passed`` marks a finding without stopping the job. Each audit is one
-aggregate pass over the table it inspects; dimension lookups are broadcast
-after a size check.
+false ``passed`` marks a finding without stopping the job.
+
+Each table is read once. A fact profile computes, in one pass with the
+twelve dimension id lists broadcast (after a size check), every fact
+figure: rows, null and orphan keys, adjustment sums, positive FOB, flagged
+rows, distinct items and flagged FOB. Silver and the dimensions get one
+profile each. The individual audits explode their rows from these one-row
+profiles, and :func:`post_load_audit` builds every row from one profile of
+each table.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tradestar.operators.joins import bounded_broadcast
+from tradestar.functions.sql import lit, quote
+from tradestar.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from tradestar.plans.dimensions import ALL_DIMENSIONS
 from tradestar.plans.fact import KEY_COLUMNS
 
 AUDIT_COLUMNS = ("check", "subject", "value", "passed")
+_SPECS_BY_KEY = {d.fact_key: d for d in ALL_DIMENSIONS}
 
 
-def _row(check: str, subject: str, value: Column, passed: Column | None) -> Column:
-    return F.struct(
-        F.lit(check).alias("check"),
-        F.lit(subject).alias("subject"),
-        value.cast("string").alias("value"),
-        (passed if passed is not None else F.lit(None)).cast("boolean").alias("passed"),
+def _row(check: str, subject: str, value: str, passed: str | None) -> str:
+    """SQL struct for one audit row over a one-row profile."""
+    ok = "CAST(NULL AS BOOLEAN)" if passed is None else f"CAST({passed} AS BOOLEAN)"
+    return (
+        f"named_struct('check', {lit(check)}, 'subject', {lit(subject)}, "
+        f"'value', CAST({value} AS STRING), 'passed', {ok})"
     )
 
 
-def _rows(one_row: DataFrame, rows: list[Column]) -> DataFrame:
-    """Explode a list of audit structs built over a one-row aggregate."""
-    return one_row.select(F.explode(F.array(*rows)).alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in AUDIT_COLUMNS])
+def _explode(profile: DataFrame, rows: list[str]) -> DataFrame:
+    return profile.selectExpr(f"inline(array({', '.join(rows)}))")
+
+
+def _money(expr: str) -> str:
+    return f"CAST(CAST({expr} AS DECIMAL(28,2)) AS STRING)"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _money(col: Column) -> Column:
-    return col.cast("decimal(28,2)").cast("string")
+# Profiles ------------------------------------------------------------------
+
+
+def fact_profile(fact: DataFrame, dims: dict[str, DataFrame] | None = None, dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """One row of every fact figure the audits need; orphan counts only when ``dims`` is given."""
+    frames = {"fact": fact}
+    joins, orphans, hints = [], [], []
+    for i, key in enumerate(KEY_COLUMNS if dims else ()):
+        spec = _SPECS_BY_KEY[key]
+        alias = f"m{i}"
+        frames[alias] = dims[spec.name].selectExpr(f"{quote(spec.id_col)} AS id").distinct()
+        rows = (dim_rows or {}).get(spec.name)
+        if rows is None:
+            rows = dims[spec.name].count()
+        if rows <= DEFAULT_MAX_BROADCAST_ROWS:
+            hints.append(f"BROADCAST({alias})")
+        joins.append(f"LEFT JOIN (SELECT id, true AS hit FROM {{{alias}}}) AS {alias} ON f.{key} = {alias}.id")
+        orphans.append(f"count_if(f.{key} IS NOT NULL AND {alias}.hit IS NULL) AS orphan_{key}")
+    nulls = [f"count_if(f.{k} IS NULL) AS null_{k}" for k in KEY_COLUMNS]
+    hint = f"/*+ {', '.join(hints)} */" if hints else ""
+    query = f"""
+SELECT {hint}
+    count(1) AS rows,
+    {', '.join(nulls + orphans)},
+    sum(f.ajuste_incluir) AS sum_ajuste_incluir,
+    sum(f.ajuste_deducir) AS sum_ajuste_deducir,
+    count_if(f.fob_usd > 0) AS rows_fob_positive,
+    count_if(f.es_primer_subitem) AS flagged_rows,
+    count(DISTINCT f.despacho_id, f.item_nro) AS distinct_items,
+    sum(CASE WHEN f.es_primer_subitem THEN f.fob_usd END) AS flagged_fob
+FROM {{fact}} AS f {' '.join(joins)}
+"""
+    return fact.sparkSession.sql(query, **frames)
+
+
+def silver_profile(silver: DataFrame) -> DataFrame:
+    return silver.selectExpr(
+        "count(1) AS rows",
+        "count_if(despacho_cifrado IS NULL) AS null_despacho",
+        "count_if(item IS NULL) AS null_item",
+    )
+
+
+def dimension_profile(dims: dict[str, DataFrame]) -> DataFrame:
+    """Per dimension: rows, repeated natural keys and repeated ids, from one union of all twelve."""
+    parts = [
+        dims[d.name].selectExpr(
+            f"{lit(d.name)} AS dimension", f"CAST({quote(d.natural)} AS STRING) AS natural", f"{quote(d.id_col)} AS id"
+        )
+        for d in ALL_DIMENSIONS
+    ]
+    members = _union(parts)
+    query = """
+SELECT dimension, sum(n) AS rows,
+       count_if(natural IS NOT NULL AND n > 1) AS duplicate_natural_key
+FROM (SELECT dimension, natural, count(1) AS n FROM {members} GROUP BY dimension, natural)
+GROUP BY dimension
+"""
+    natural = members.sparkSession.sql(query, members=members)
+    ids = members.sparkSession.sql(
+        "SELECT dimension, count_if(id IS NOT NULL AND n > 1) AS duplicate_id "
+        "FROM (SELECT dimension, id, count(1) AS n FROM {members} GROUP BY dimension, id) GROUP BY dimension",
+        members=members,
+    )
+    return natural.join(ids, "dimension", "full_outer")
+
+
+# Audits -------------------------------------------------------------------
+
+
+def _row_count_rows(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr(
+        "inline(array(named_struct('check', 'row_count', 'subject', subject, "
+        "'value', CAST(n AS STRING), 'passed', n > 0)))"
+    )
 
 
 def audit_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of every stored table; passed when above 0."""
-    frames = []
-    for name, df in tables.items():
-        counted = df.agg(F.count(F.lit(1)).alias("n"))
-        frames.append(_rows(counted, [_row("row_count", name, F.col("n"), F.col("n") > 0)]))
-    return _union(frames)
+    counted = [df.selectExpr(f"{lit(name)} AS subject", "count(1) AS n") for name, df in tables.items()]
+    return _row_count_rows(_union(counted))
+
+
+def _null_key_rows(profile: DataFrame) -> DataFrame:
+    return _explode(profile, [_row("null_key", k, f"null_{k}", f"null_{k} = 0") for k in KEY_COLUMNS])
+
+
+def _orphan_rows(profile: DataFrame) -> DataFrame:
+    return _explode(profile, [_row("orphan_key", k, f"orphan_{k}", f"orphan_{k} = 0") for k in KEY_COLUMNS])
+
+
+def _measure_rows(profile: DataFrame) -> DataFrame:
+    return _explode(
+        profile,
+        [
+            _row("measures", "sum_ajuste_incluir", _money("sum_ajuste_incluir"), None),
+            _row("measures", "sum_ajuste_deducir", _money("sum_ajuste_deducir"), None),
+            _row("measures", "rows_fob_positive", "rows_fob_positive", None),
+        ],
+    )
+
+
+def _grain_rows(profile: DataFrame) -> DataFrame:
+    same = "flagged_rows = distinct_items"
+    return _explode(
+        profile,
+        [
+            _row("item_grain", "flagged_rows", "flagged_rows", same),
+            _row("item_grain", "distinct_items", "distinct_items", same),
+            _row("item_grain", "flagged_fob", _money("flagged_fob"), None),
+        ],
+    )
+
+
+def _business_rows(profile: DataFrame) -> DataFrame:
+    return _explode(
+        profile,
+        [
+            _row("business_key", "null_despacho", "null_despacho", "null_despacho = 0"),
+            _row("business_key", "null_item", "null_item", "null_item = 0"),
+        ],
+    )
+
+
+def _duplicate_rows(profile: DataFrame) -> DataFrame:
+    return profile.selectExpr(
+        "inline(array("
+        "named_struct('check', 'duplicate_natural_key', 'subject', dimension, "
+        "'value', CAST(duplicate_natural_key AS STRING), 'passed', duplicate_natural_key = 0), "
+        "named_struct('check', 'duplicate_id', 'subject', dimension, "
+        "'value', CAST(duplicate_id AS STRING), 'passed', duplicate_id = 0)))"
+    )
 
 
 def audit_null_keys(fact: DataFrame) -> DataFrame:
     """Fact rows with a null value in each dimension key; passed when 0."""
-    counts = fact.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in KEY_COLUMNS])
-    return _rows(counts, [_row("null_key", k, F.col(k), F.col(k) == 0) for k in KEY_COLUMNS])
+    return _null_key_rows(fact_profile(fact))
 
 
 def audit_orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-null key matches no member, for all twelve relationships, in one pass."""
-    rows = fact.select(*KEY_COLUMNS)
-    for spec in ALL_DIMENSIONS:
-        ids = dims[spec.name].select(F.col(spec.id_col).alias(f"__m_{spec.fact_key}")).distinct()
-        ids = bounded_broadcast(ids.withColumn(f"__hit_{spec.fact_key}", F.lit(True)))
-        rows = rows.join(ids, F.col(spec.fact_key) == F.col(f"__m_{spec.fact_key}"), "left")
-    counts = rows.agg(
-        *[
-            F.count_if(F.col(k).isNotNull() & F.col(f"__hit_{k}").isNull()).alias(k)
-            for k in KEY_COLUMNS
-        ]
-    )
-    return _rows(counts, [_row("orphan_key", k, F.col(k), F.col(k) == 0) for k in KEY_COLUMNS])
+    return _orphan_rows(fact_profile(fact, dims))
 
 
 def audit_duplicate_natural_keys(dims: dict[str, DataFrame]) -> DataFrame:
     """Per dimension: natural-key values and ids held by more than one row; passed when 0."""
-    frames = []
-    for spec in ALL_DIMENSIONS:
-        dim = dims[spec.name]
-        for check, col in (("duplicate_natural_key", spec.natural), ("duplicate_id", spec.id_col)):
-            dupes = (
-                dim.where(F.col(col).isNotNull())
-                .groupBy(col)
-                .count()
-                .agg(F.count_if(F.col("count") > 1).alias("n"))
-            )
-            frames.append(_rows(dupes, [_row(check, spec.name, F.col("n"), F.col("n") == 0)]))
-    return _union(frames)
+    return _duplicate_rows(dimension_profile(dims))
 
 
 def audit_calendar(dim_fecha: DataFrame) -> DataFrame:
     """Null dates, earliest and latest date and distinct years of the calendar."""
-    stats = dim_fecha.agg(
-        F.count_if(F.col("fecha").isNull()).alias("nulls"),
-        F.date_format(F.min("fecha"), "yyyy-MM-dd").alias("lo"),
-        F.date_format(F.max("fecha"), "yyyy-MM-dd").alias("hi"),
-        F.count_distinct("anio").alias("years"),
+    stats = dim_fecha.selectExpr(
+        "count_if(fecha IS NULL) AS nulls",
+        "date_format(min(fecha), 'yyyy-MM-dd') AS lo",
+        "date_format(max(fecha), 'yyyy-MM-dd') AS hi",
+        "count(DISTINCT anio) AS years",
     )
-    return _rows(
+    return _explode(
         stats,
         [
-            _row("calendar", "null_dates", F.col("nulls"), F.col("nulls") == 0),
-            _row("calendar", "min_date", F.col("lo"), None),
-            _row("calendar", "max_date", F.col("hi"), None),
-            _row("calendar", "distinct_years", F.col("years"), None),
+            _row("calendar", "null_dates", "nulls", "nulls = 0"),
+            _row("calendar", "min_date", "lo", None),
+            _row("calendar", "max_date", "hi", None),
+            _row("calendar", "distinct_years", "years", None),
         ],
     )
 
 
 def audit_business_keys(silver: DataFrame) -> DataFrame:
     """Silver rows without a declaration id or an item number."""
-    counts = silver.agg(
-        F.count_if(F.col("despacho_cifrado").isNull()).alias("d"), F.count_if(F.col("item").isNull()).alias("i")
-    )
-    return _rows(
-        counts,
-        [
-            _row("business_key", "null_despacho", F.col("d"), F.col("d") == 0),
-            _row("business_key", "null_item", F.col("i"), F.col("i") == 0),
-        ],
-    )
+    return _business_rows(silver_profile(silver))
+
+
+def _reconciliation_rows(silver_rows: DataFrame, fact_rows: DataFrame) -> DataFrame:
+    both = silver_rows.selectExpr("rows AS s", "0 AS f").unionByName(fact_rows.selectExpr("0 AS s", "rows AS f"))
+    diff = both.selectExpr("sum(s) - sum(f) AS d")
+    return _explode(diff, [_row("row_reconciliation", "staging_minus_fact", "d", "d = 0")])
 
 
 def audit_row_reconciliation(silver: DataFrame, fact: DataFrame) -> DataFrame:
-    """Silver rows minus fact rows (one aggregate over both scans); passed when 0."""
-    tagged = silver.select(F.lit(1).alias("s"), F.lit(0).alias("f")).unionByName(
-        fact.select(F.lit(0).alias("s"), F.lit(1).alias("f"))
-    )
-    diff = tagged.agg((F.coalesce(F.sum("s"), F.lit(0)) - F.coalesce(F.sum("f"), F.lit(0))).alias("d"))
-    return _rows(diff, [_row("row_reconciliation", "staging_minus_fact", F.col("d"), F.col("d") == 0)])
+    """Silver rows minus fact rows; passed when 0."""
+    return _reconciliation_rows(silver.selectExpr("count(1) AS rows"), fact.selectExpr("count(1) AS rows"))
 
 
 def audit_measures(fact: DataFrame) -> DataFrame:
     """Sums of both valuation adjustments and the count of positive FOB, over every row."""
-    stats = fact.agg(
-        F.sum("ajuste_incluir").alias("inc"), F.sum("ajuste_deducir").alias("ded"), F.count_if(F.col("fob_usd") > 0).alias("pos")
-    )
-    return _rows(
-        stats,
-        [
-            _row("measures", "sum_ajuste_incluir", _money(F.col("inc")), None),
-            _row("measures", "sum_ajuste_deducir", _money(F.col("ded")), None),
-            _row("measures", "rows_fob_positive", F.col("pos"), None),
-        ],
-    )
+    return _measure_rows(fact_profile(fact))
 
 
 def audit_operation_flags(dim_operacion: DataFrame) -> DataFrame:
     """Members flagged as import and as export; passed when exactly one each."""
-    counts = dim_operacion.agg(
-        F.count_if(F.col("es_importacion")).alias("imp"), F.count_if(F.col("es_exportacion")).alias("exp")
-    )
-    return _rows(
+    counts = dim_operacion.selectExpr("count_if(es_importacion) AS imp", "count_if(es_exportacion) AS exp")
+    return _explode(
         counts,
-        [
-            _row("operation_flags", "importacion", F.col("imp"), F.col("imp") == 1),
-            _row("operation_flags", "exportacion", F.col("exp"), F.col("exp") == 1),
-        ],
+        [_row("operation_flags", "importacion", "imp", "imp = 1"), _row("operation_flags", "exportacion", "exp", "exp = 1")],
     )
 
 
 def audit_item_grain(fact: DataFrame) -> DataFrame:
     """Flagged rows against distinct (declaration, item) pairs, and flagged FOB over all dates."""
-    stats = fact.agg(
-        F.count_if(F.col("es_primer_subitem")).alias("flagged"),
-        F.count_distinct("despacho_id", "item_nro").alias("items"),
-        F.sum(F.when(F.col("es_primer_subitem"), F.col("fob_usd"))).alias("fob"),
-    )
-    same = F.col("flagged") == F.col("items")
-    return _rows(
-        stats,
-        [
-            _row("item_grain", "flagged_rows", F.col("flagged"), same),
-            _row("item_grain", "distinct_items", F.col("items"), same),
-            _row("item_grain", "flagged_fob", _money(F.col("fob")), None),
-        ],
-    )
+    return _grain_rows(fact_profile(fact))
 
 
 def post_load_audit(
@@ -184,19 +257,41 @@ def post_load_audit(
     dims: dict[str, DataFrame],
     fact: DataFrame,
     tables: dict[str, DataFrame],
+    dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
-    """All ten audits as one frame of (check, subject, value, passed)."""
+    """All ten audits as one frame of (check, subject, value, passed).
+
+    The fact and Silver are each profiled once and every audit row is cut
+    from those profiles; the other stored tables are only counted.
+    """
+    facts = fact_profile(fact, dims, dim_rows)
+    staged = silver_profile(silver)
+    dim_stats = dimension_profile(dims)
+    others = [
+        df.selectExpr(f"{lit(name)} AS subject", "count(1) AS n")
+        for name, df in tables.items()
+        if name not in ("stg_aduana", "fact_aduana") and name not in dims
+    ]
+    counts = _union(
+        [
+            staged.selectExpr("'stg_aduana' AS subject", "rows AS n"),
+            facts.selectExpr("'fact_aduana' AS subject", "rows AS n"),
+            dim_stats.selectExpr("dimension AS subject", "rows AS n"),
+            *others,
+        ]
+    )
+    counts = counts.where(counts.subject.isin(list(tables)))
     return _union(
         [
-            audit_row_counts(tables),
-            audit_null_keys(fact),
-            audit_orphan_keys(fact, dims),
-            audit_duplicate_natural_keys(dims),
+            _row_count_rows(counts),
+            _null_key_rows(facts),
+            _orphan_rows(facts),
+            _duplicate_rows(dim_stats),
             audit_calendar(dims["dim_fecha"]),
-            audit_business_keys(silver),
-            audit_row_reconciliation(silver, fact),
-            audit_measures(fact),
+            _business_rows(staged),
+            _reconciliation_rows(staged, facts),
+            _measure_rows(facts),
             audit_operation_flags(dims["dim_operacion"]),
-            audit_item_grain(fact),
+            _grain_rows(facts),
         ]
     )

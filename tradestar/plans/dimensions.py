@@ -2,20 +2,23 @@
 
 Each is rebuilt in full from the distinct non-null natural-key values; there
 is no history and no "unknown" member, so a null attribute gives a null key
-in the fact. Distinct values are found with a partial (map-side) aggregate,
-so a hot value such as the busiest office costs one row per task.
+in the fact. The ten dimensions that are plain value lists are found in one
+scan of Silver: every row emits its (dimension, value) pairs, a map-side
+distinct shrinks them to one row per pair and task (so the busiest office
+costs one row per task), and one bucketed numbering gives every dimension
+its ids. The product survivor and the calendar are separate aggregates.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradestar.functions.dates import calendar_parts, date_key
-from tradestar.functions.text import canonicalize_label
-from tradestar.operators.keys import assign_surrogate_key, nulls_last_key, pick_survivor
+from tradestar.functions import sql
+from tradestar.functions.sql import lit, quote
+from tradestar.operators.keys import surrogate_key_sql
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,8 @@ class DimensionSpec:
     """How one dimension maps to Silver and to the fact.
 
     ``natural`` is the member's natural-key column, ``fact_key`` the fact
-    column holding its id, and ``probe`` the Silver expression looked up.
+    column holding its id, and ``probe`` the Silver expression (SQL) whose
+    value is looked up.
     """
 
     name: str
@@ -32,10 +36,11 @@ class DimensionSpec:
     fact_key: str
     source: str
 
-    def probe(self) -> Column:
+    @property
+    def probe(self) -> str:
         if self.name == "dim_acuerdo":
-            return canonicalize_label(F.col(self.source))
-        return F.col(self.source)
+            return sql.canonicalize_label(quote(self.source))
+        return quote(self.source)
 
 
 # The seven dimensions that are just the distinct values of one Silver column.
@@ -57,101 +62,106 @@ CALENDAR = DimensionSpec("dim_fecha", "id_fecha", "fecha", "fecha_key", "oficial
 ALL_DIMENSIONS = (*SIMPLE_DIMENSIONS, AGREEMENT, OPERATION, COUNTRY, PRODUCT, CALENDAR)
 DIMENSION_NAMES = tuple(d.name for d in ALL_DIMENSIONS)
 SPECS = {d.name: d for d in ALL_DIMENSIONS}
+VALUE_LIST_DIMENSIONS = (*SIMPLE_DIMENSIONS, AGREEMENT, OPERATION, COUNTRY)
 
 PRODUCT_ATTRIBUTES = ("rubro", "desc_capitulo", "desc_partida", "desc_posicion", "mercaderia")
 
+# (dimension, Silver expression) pairs feeding the value-list dimensions; the
+# country catalogue takes names from both the origin and the
+# provenance/destination column.
+_MEMBER_SOURCES = (
+    *[(d.name, d.probe) for d in (*SIMPLE_DIMENSIONS, AGREEMENT, OPERATION)],
+    (COUNTRY.name, quote("pais_origen")),
+    (COUNTRY.name, quote("pais_procedenciadestino")),
+)
 
-def distinct_values(df: DataFrame, expr: Column, name: str) -> DataFrame:
-    """Distinct non-null values of ``expr`` as a one-column frame."""
-    return df.select(expr.alias(name)).where(F.col(name).isNotNull()).distinct()
 
+def dimension_members(silver: DataFrame) -> DataFrame:
+    """(dimension, id, member) for the ten value-list dimensions, from one scan of Silver."""
+    pairs = ", ".join(f"{lit(name)}, {expr}" for name, expr in _MEMBER_SOURCES)
+    values = (
+        "(SELECT DISTINCT dimension, member FROM ("
+        f"SELECT stack({len(_MEMBER_SOURCES)}, {pairs}) AS (dimension, member) FROM {{silver}}"
+        ") WHERE member IS NOT NULL)"
+    )
+    query = surrogate_key_sql(values, "member", "id", group="dimension")
+    return silver.sparkSession.sql(query, silver=silver).select("dimension", "id", "member")
 
-def build_simple_dimension(silver: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """One member per distinct non-null value of ``spec.source``, compared exactly."""
-    values = distinct_values(silver, spec.probe(), spec.natural)
-    return assign_surrogate_key(values, [spec.natural], spec.id_col)
 
+def members_of(members: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One value-list dimension out of :func:`dimension_members`."""
+    dim = members.where(F.col("dimension") == spec.name).select(
+        F.col("id").alias(spec.id_col), F.col("member").alias(spec.natural)
+    )
+    if spec is OPERATION:
+        dim = dim.selectExpr(
+            spec.id_col,
+            spec.natural,
+            f"coalesce(startswith({spec.natural}, 'IMPORT'), false) AS es_importacion",
+            f"coalesce(startswith({spec.natural}, 'EXPORT'), false) AS es_exportacion",
+        )
+    return dim
 
-def build_agreement_dimension(silver: DataFrame) -> DataFrame:
-    """Agreements with every casing of 'sin acuerdo' merged into 'Sin Acuerdo'."""
-    return build_simple_dimension(silver, AGREEMENT)
 
+def build_product_dimension(silver: DataFrame) -> DataFrame:
+    """One member per tariff code; every attribute from the longest-description row.
 
-def build_operation_dimension(silver: DataFrame) -> DataFrame:
-    """Operations with case-sensitive IMPORT/EXPORT prefix flags."""
-    dim = build_simple_dimension(silver, OPERATION)
-    desc = F.col(OPERATION.natural)
-    return dim.select(
-        OPERATION.id_col,
-        OPERATION.natural,
-        F.coalesce(desc.startswith("IMPORT"), F.lit(False)).alias("es_importacion"),
-        F.coalesce(desc.startswith("EXPORT"), F.lit(False)).alias("es_exportacion"),
+    Ties go to the smallest description, then the smallest category and
+    tariff descriptions, nulls last. ``min_by`` combines map-side, so the hot
+    code (a tenth of all rows) reaches the reducer as one row per task.
+    """
+    attrs = ", ".join(PRODUCT_ATTRIBUTES)
+    order = ", ".join(
+        ["-coalesce(char_length(mercaderia), -1)"]
+        + [f"{c} IS NULL, {c}" for c in ("mercaderia", "rubro", "desc_capitulo", "desc_partida", "desc_posicion")]
     )
-
-
-def build_country_dimension(silver: DataFrame) -> DataFrame:
-    """One catalogue of the cleaned origin and provenance/destination names (one scan)."""
-    names = (
-        silver.select(F.explode(F.array("pais_origen", "pais_procedenciadestino")).alias(COUNTRY.natural))
-        .where(F.col(COUNTRY.natural).isNotNull())
-        .distinct()
+    survivors = (
+        f"(SELECT posicion AS posicion_ncm, min_by(struct({attrs}), struct({order})) AS best "
+        "FROM {silver} WHERE posicion IS NOT NULL GROUP BY posicion)"
     )
-    return assign_surrogate_key(names, [COUNTRY.natural], COUNTRY.id_col)
-
+    numbered = surrogate_key_sql(survivors, "posicion_ncm", PRODUCT.id_col)
+    cols = ", ".join(f"best.{c} AS {c}" for c in PRODUCT_ATTRIBUTES)
+    query = f"SELECT {PRODUCT.id_col}, posicion_ncm, {cols} FROM ({numbered})"
+    return silver.sparkSession.sql(query, silver=silver)
 
-def product_survivor_order() -> list[Column]:
-    """Longest description first (null shortest), then smallest description and attributes, nulls last."""
-    m = F.col("mercaderia")
-    return [
-        -F.coalesce(F.char_length(m), F.lit(-1)),
-        nulls_last_key(m),
-        *[nulls_last_key(c) for c in ("rubro", "desc_capitulo", "desc_partida", "desc_posicion")],
-    ]
 
+def build_date_dimension(silver: DataFrame) -> DataFrame:
+    """The dates seen as registration or clearance dates; the id is yyyyMMdd."""
+    query = f"""
+SELECT {sql.date_key('fecha')} AS id_fecha, fecha, year(fecha) AS anio, month(fecha) AS mes_numero,
+       {sql.month_name('fecha')} AS mes_nombre, quarter(fecha) AS trimestre, {sql.year_month('fecha')} AS anio_mes
+FROM (SELECT DISTINCT fecha FROM (SELECT explode(array(oficializacion, cancelacion)) AS fecha FROM {{silver}})
+      WHERE fecha IS NOT NULL)
+"""
+    return silver.sparkSession.sql(query, silver=silver)
 
-def build_product_dimension(silver: DataFrame) -> DataFrame:
-    """One member per tariff code; every attribute from the longest-description row."""
-    survivors = pick_survivor(silver, "posicion", product_survivor_order(), PRODUCT_ATTRIBUTES)
-    dim = survivors.withColumnRenamed("posicion", PRODUCT.natural)
-    return assign_surrogate_key(dim, [PRODUCT.natural], PRODUCT.id_col).select(
-        PRODUCT.id_col, PRODUCT.natural, *PRODUCT_ATTRIBUTES
-    )
 
+def build_all_dimensions(silver: DataFrame, members: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All twelve dimensions, keyed by table name.
 
-def build_date_dimension(silver: DataFrame) -> DataFrame:
-    """The dates seen as registration or clearance dates; id is yyyyMMdd."""
-    dates = (
-        silver.select(F.explode(F.array("oficializacion", "cancelacion")).alias("fecha"))
-        .where(F.col("fecha").isNotNull())
-        .distinct()
-    )
-    parts = calendar_parts(F.col("fecha"))
-    return dates.select(
-        date_key("fecha").alias("id_fecha"),
-        "fecha",
-        parts["anio"].alias("anio"),
-        parts["mes_numero"].alias("mes_numero"),
-        parts["mes_nombre"].alias("mes_nombre"),
-        parts["trimestre"].alias("trimestre"),
-        parts["anio_mes"].alias("anio_mes"),
-    )
+    ``members`` may pass a stored copy of :func:`dimension_members`, so the
+    ten value-list dimensions are cut from one materialised table.
+    """
+    members = dimension_members(silver) if members is None else members
+    dims = {spec.name: members_of(members, spec) for spec in VALUE_LIST_DIMENSIONS}
+    dims[PRODUCT.name] = build_product_dimension(silver)
+    dims[CALENDAR.name] = build_date_dimension(silver)
+    return {name: dims[name] for name in DIMENSION_NAMES}
 
 
 def build_dimension(silver: DataFrame, name: str) -> DataFrame:
     """Build one dimension by table name."""
-    if name == "dim_acuerdo":
-        return build_agreement_dimension(silver)
-    if name == "dim_operacion":
-        return build_operation_dimension(silver)
-    if name == "dim_pais":
-        return build_country_dimension(silver)
-    if name == "dim_producto":
+    if name == PRODUCT.name:
         return build_product_dimension(silver)
-    if name == "dim_fecha":
+    if name == CALENDAR.name:
         return build_date_dimension(silver)
-    return build_simple_dimension(silver, SPECS[name])
+    return members_of(dimension_members(silver), SPECS[name])
 
 
-def build_all_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
-    """All twelve dimensions, keyed by table name."""
-    return {name: build_dimension(silver, name) for name in DIMENSION_NAMES}
+# Stored schema of every dimension.
+DIMENSION_SCHEMAS = {
+    **{d.name: f"{d.id_col} int, {d.natural} string" for d in (*SIMPLE_DIMENSIONS, AGREEMENT, COUNTRY)},
+    OPERATION.name: "id_operacion int, operacion_desc string, es_importacion boolean, es_exportacion boolean",
+    PRODUCT.name: "id_producto int, posicion_ncm string, " + ", ".join(f"{c} string" for c in PRODUCT_ATTRIBUTES),
+    CALENDAR.name: "id_fecha int, fecha date, anio int, mes_numero int, mes_nombre string, trimestre int, anio_mes string",
+}

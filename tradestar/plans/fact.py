@@ -11,12 +11,10 @@ row build is a single pipelined stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tradestar.functions.dates import date_key, days_between
-from tradestar.functions.numeric import convert_currency, round_half_up
-from tradestar.operators.joins import lookup_key
-from tradestar.operators.keys import flag_first_row
+from tradestar.functions import sql
+from tradestar.functions.sql import quote
+from tradestar.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from tradestar.plans.dimensions import ALL_DIMENSIONS, CALENDAR
 
 MONEY = "decimal(18,2)"
@@ -40,7 +38,6 @@ MEASURES = (
     ("tasa_valoracion", "cotizacion", MONEY),
 )
 
-KEY_COLUMNS = tuple(d.fact_key for d in ALL_DIMENSIONS)
 
 FACT_COLUMNS = (
     "id_fact", "fecha_key", "producto_key", "marca_key", "destino_key", "aduana_key", "pais_key", "canal_key",
@@ -51,22 +48,40 @@ FACT_COLUMNS = (
     "impuesto_iva_real_usd", "batch_id", "fecha_carga",
 )
 
-ITEM_KEYS = ("despacho_cifrado", "item")
+KEY_COLUMNS = tuple(c for c in FACT_COLUMNS if c.endswith("_key"))
 
+# Stored type of every fact column.
+FACT_SCHEMA_DDL = ", ".join(
+    f"{c} {t}"
+    for c, t in (
+        ("id_fact", "bigint"),
+        *[(k, "int") for k in KEY_COLUMNS],
+        ("despacho_id", "string"),
+        ("item_nro", "int"),
+        ("sub_item_nro", "int"),
+        ("es_primer_subitem", "boolean"),
+        ("oficializacion", "date"),
+        ("cancelacion", "date"),
+        ("dias_despacho", "int"),
+        *[(name, dtype) for name, _, dtype in MEASURES],
+        ("impuesto_iva_real_usd", MONEY),
+        ("batch_id", "string"),
+        ("fecha_carga", "timestamp"),
+    )
+)
 
-def first_subitem_order():
-    """Lowest sub-item number first, nulls last.
+ITEM_KEYS = ("despacho_cifrado", "item")
 
-    File, FOB and VAT, then the row id, break ties between lines with the same
-    sub-item number, so the choice is repeatable.
-    """
-    return [
-        F.col("numero_subitem").asc_nulls_last(),
-        F.col("source_file").asc_nulls_last(),
-        F.col("fob_dolar").asc_nulls_last(),
-        F.col("iva").asc_nulls_last(),
-        F.col("__row_id"),
-    ]
+# Lowest sub-item number first, nulls last. File, FOB and VAT, then the row id,
+# break ties between lines with the same sub-item number, so the choice is
+# repeatable.
+FIRST_SUBITEM_ORDER = (
+    "numero_subitem ASC NULLS LAST, source_file ASC NULLS LAST, fob_dolar ASC NULLS LAST, "
+    "iva ASC NULLS LAST, __row_id ASC"
+)
+
+# The dimensions the fact looks up by join; the calendar key is computed.
+LOOKUPS = tuple(d for d in ALL_DIMENSIONS if d is not CALENDAR)
 
 
 def build_fact(
@@ -74,38 +89,54 @@ def build_fact(
     dims: dict[str, DataFrame],
     batch_id: str,
     dim_rows: dict[str, int] | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """The 37 fact columns from Silver staging and the twelve dimensions.
 
-    ``dim_rows`` may pass known dimension sizes to skip re-counting them for
-    the broadcast check.
+    One shuffle on (declaration, item) sets the flag; the eleven lookups
+    are left joins, broadcast when the dimension's row count (``dim_rows``,
+    counted when not given) is within ``max_broadcast_rows``, and otherwise
+    shuffle joins. The calendar key is the registration date as yyyyMMdd,
+    which is the calendar's id, so it needs no join.
     """
-    dim_rows = dim_rows or {}
-    rows = silver.withColumn("__row_id", F.monotonically_increasing_id())
-    rows = flag_first_row(rows, ITEM_KEYS, first_subitem_order(), "es_primer_subitem")
-    for spec in ALL_DIMENSIONS:
-        if spec is CALENDAR:
-            continue
-        rows = lookup_key(
-            rows, spec.probe(), dims[spec.name], spec.natural, spec.id_col, spec.fact_key, rows=dim_rows.get(spec.name)
-        )
-    measures = {name: round_half_up(src, 2 if dtype == MONEY else 4, dtype).alias(name) for name, src, dtype in MEASURES}
-    fact = rows.select(
-        F.col("__row_id").cast("bigint").alias("id_fact"),
-        # The calendar id is the date itself as yyyyMMdd, and every
-        # registration date is a member, so no join is needed.
-        date_key("oficializacion").alias("fecha_key"),
-        *[F.col(k).cast("int").alias(k) for k in KEY_COLUMNS if k != "fecha_key"],
-        F.col("despacho_cifrado").alias("despacho_id"),
-        F.col("item").alias("item_nro"),
-        F.col("numero_subitem").alias("sub_item_nro"),
-        "es_primer_subitem",
-        "oficializacion",
-        "cancelacion",
-        days_between("oficializacion", "cancelacion").cast("int").alias("dias_despacho"),
-        *measures.values(),
-        round_half_up(convert_currency("iva", "cotizacion"), 2, MONEY).alias("impuesto_iva_real_usd"),
-        F.lit(batch_id).alias("batch_id"),
-        F.current_timestamp().alias("fecha_carga"),
-    )
-    return fact.select(*FACT_COLUMNS)
+    dim_rows = dict(dim_rows or {})
+    frames = {"silver": silver}
+    probes, joins, hints = [], [], []
+    keys = {}
+    for i, spec in enumerate(LOOKUPS):
+        alias = f"d{i}"
+        frames[alias] = dims[spec.name]
+        rows = dim_rows[spec.name] if spec.name in dim_rows else dims[spec.name].count()
+        if rows <= max_broadcast_rows:
+            hints.append(f"BROADCAST({alias})")
+        probes.append(f"{spec.probe} AS __p{i}")
+        joins.append(f"LEFT JOIN {{{alias}}} AS {alias} ON s.__p{i} = {alias}.{quote(spec.natural)}")
+        keys[spec.fact_key] = f"CAST({alias}.{quote(spec.id_col)} AS INT) AS {spec.fact_key}"
+    measures = [
+        f"{sql.round_half_up('s.' + quote(src), 2 if dtype == MONEY else 4, dtype)} AS {name}" for name, src, dtype in MEASURES
+    ]
+    hint = f"/*+ {', '.join(hints)} */" if hints else ""
+    query = f"""
+SELECT {hint}
+    CAST(s.__row_id AS BIGINT) AS id_fact,
+    {sql.date_key('s.oficializacion')} AS fecha_key,
+    {', '.join(keys[k] for k in KEY_COLUMNS if k in keys)},
+    s.despacho_cifrado AS despacho_id,
+    s.item AS item_nro,
+    s.numero_subitem AS sub_item_nro,
+    s.es_primer_subitem,
+    s.oficializacion,
+    s.cancelacion,
+    CAST(datediff(s.cancelacion, s.oficializacion) AS INT) AS dias_despacho,
+    {', '.join(measures)},
+    {sql.round_half_up(sql.convert_currency('s.iva', 's.cotizacion'), 2, MONEY)} AS impuesto_iva_real_usd,
+    {sql.lit(batch_id)} AS batch_id,
+    current_timestamp() AS fecha_carga
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY despacho_cifrado, item ORDER BY {FIRST_SUBITEM_ORDER}) = 1
+               AS es_primer_subitem
+    FROM (SELECT *, monotonically_increasing_id() AS __row_id, {', '.join(probes)} FROM {{silver}})
+) AS s
+{' '.join(joins)}
+"""
+    return silver.sparkSession.sql(query, **frames)

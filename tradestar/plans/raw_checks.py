@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestar.functions.numeric import convert_currency
+from tradestar.functions.sql import convert_currency
 from tradestar.operators.keys import nulls_last_key, pick_survivor
 from tradestar.plans.silver import clean_feed
 from tradestar.plans.star import Star
@@ -68,7 +68,7 @@ def raw_item_rows(raw: DataFrame, year: int, months=None, ops=OPERATION_FILTERS)
     first = pick_survivor(
         fanned, ["variant", "mes", "despacho_cifrado", "item"], _first_line_order(), values, keep_null_keys=True
     )
-    return first.withColumn("iva_usd", convert_currency(F.col("iva").cast("double"), F.col("cotizacion").cast("double")))
+    return first.withColumn("iva_usd", F.expr(convert_currency("CAST(iva AS DOUBLE)", "CAST(cotizacion AS DOUBLE)")))
 
 
 def raw_items(raw: DataFrame, year: int = 2025, month: int = 1, op: str | None = None) -> DataFrame:

@@ -9,15 +9,9 @@ the 19 money, weight and quantity columns become exact decimals.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tradestar.functions.parsing import (
-    SILVER_DECIMAL,
-    parse_day_first_date,
-    parse_decimal_comma,
-    parse_int_text,
-)
-from tradestar.functions.text import clean_country, truncate_text
+from tradestar.functions import sql
+from tradestar.functions.sql import SILVER_DECIMAL, quote
 
 # Columns parsed as decimal-comma numbers, in Silver order.
 DECIMAL_COLUMNS = (
@@ -56,31 +50,39 @@ def silver_schema_ddl() -> str:
     return ", ".join(f"{c} {silver_type(c)}" for c in SILVER_COLUMNS)
 
 
-def clean_feed(raw: DataFrame, bad_number=0, columns=SILVER_COLUMNS) -> DataFrame:
-    """Clean an aligned raw feed (all text columns) into typed Silver columns.
+def clean_feed_sql(present, bad_number=0, columns=SILVER_COLUMNS) -> list[str]:
+    """The Silver projection as SQL text, one expression per column.
 
-    ``bad_number`` is what an unreadable or empty number becomes: 0 for the
-    warehouse, ``None`` to keep null for independent checks. Rows are never
-    dropped.
+    ``present`` names the raw columns that exist; an absent column is a null
+    string. ``bad_number`` is what an unreadable or empty number becomes.
     """
-    present = set(raw.columns)
     out = []
     for c in columns:
-        src = F.col(c) if c in present else F.lit(None).cast("string")
+        src = quote(c) if c in present else "CAST(NULL AS STRING)"
         if c in DECIMAL_COLUMNS:
-            expr = parse_decimal_comma(src, default=bad_number)
+            expr = sql.parse_decimal_comma(src, default=bad_number)
         elif c in DATE_COLUMNS:
-            expr = parse_day_first_date(src)
+            expr = sql.parse_day_first_date(src)
         elif c in INT_COLUMNS:
-            expr = parse_int_text(src)
+            expr = sql.parse_int_text(src)
         elif c in COUNTRY_COLUMNS:
-            expr = clean_country(src)
+            expr = sql.clean_country(src)
         elif c == "mercaderia":
-            expr = truncate_text(src, DESCRIPTION_LENGTH)
+            expr = sql.truncate_text(src, DESCRIPTION_LENGTH)
         else:
             expr = src
-        out.append(expr.cast(silver_type(c)).alias(c))
-    return raw.select(*out)
+        out.append(f"CAST({expr} AS {silver_type(c)}) AS {quote(c)}")
+    return out
+
+
+def clean_feed(raw: DataFrame, bad_number=0, columns=SILVER_COLUMNS) -> DataFrame:
+    """Clean an aligned raw feed (all text columns) into typed Silver columns.
+
+    ``bad_number`` is what an unreadable or empty number becomes: 0 for the
+    warehouse, ``None`` to keep null for independent checks. Rows are never
+    dropped; the projection is narrow (no shuffle).
+    """
+    return raw.selectExpr(*clean_feed_sql(set(raw.columns), bad_number, columns))
 
 
 def build_silver(raw: DataFrame) -> DataFrame:

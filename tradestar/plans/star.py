@@ -16,6 +16,7 @@ from tradestar.functions.dates import in_year
 from tradestar.operators.joins import attach_dimension
 from tradestar.plans.dimensions import SPECS, build_all_dimensions
 from tradestar.plans.fact import build_fact
+from tradestar.session import run_concurrently
 
 DEFAULT_BATCH_ID = "carga_manual"
 
@@ -59,6 +60,6 @@ class Star:
 def star_from_silver(silver: DataFrame, batch_id: str = DEFAULT_BATCH_ID) -> Star:
     """Derive dimensions and fact from Silver staging as lazy plans."""
     dims = build_all_dimensions(silver)
-    rows = {name: dims[name].count() for name in dims if name != "dim_fecha"}
+    rows = run_concurrently({name: dims[name].count for name in dims})
     fact = build_fact(silver, dims, batch_id, dim_rows=rows)
     return Star(fact=fact, dims=dims, silver=silver, _rows=rows)

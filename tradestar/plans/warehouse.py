@@ -20,24 +20,29 @@ date), so report filters on the year prune whole folders at the scan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradestar.plans.audits import post_load_audit
-from tradestar.plans.dimensions import DIMENSION_NAMES, build_dimension
-from tradestar.plans.fact import FACT_COLUMNS, build_fact
+from tradestar.plans.dimensions import DIMENSION_NAMES, DIMENSION_SCHEMAS, build_all_dimensions, dimension_members
+from tradestar.plans.fact import FACT_COLUMNS, FACT_SCHEMA_DDL, build_fact
 from tradestar.plans.reports import item_analysis_view, monthly_revenue_table
-from tradestar.plans.silver import SILVER_COLUMNS, build_silver
+from tradestar.plans.silver import SILVER_COLUMNS, build_silver, silver_schema_ddl
 from tradestar.plans.star import DEFAULT_BATCH_ID, PERIOD_COL, Star
+from tradestar.session import run_concurrently
 from tradestar.sources.feed import FeedError, load_lookup, read_feed_tables
 
 SILVER_TABLE = "stg_aduana"
 LOOKUP_STORE = "stg_destinaciones"
 FACT_TABLE = "fact_aduana"
 MONTHLY_TABLE = "agg_recaudacion_por_mes"
+MEMBERS_TABLE = "dimension_members"
+SIZES_TABLE = "dimension_sizes"
 STORED_TABLES = (SILVER_TABLE, LOOKUP_STORE, *DIMENSION_NAMES, FACT_TABLE, MONTHLY_TABLE)
 GOLD_TABLES = (*DIMENSION_NAMES, FACT_TABLE)
 LOOKUP_COLUMNS = ("cod_destinacion", "descripcion_dest", "tipo_regimen_base", "tipo_operacion_base", "observacin")
@@ -77,8 +82,17 @@ class Warehouse:
     def dims(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in DIMENSION_NAMES}
 
+    def dimension_sizes(self) -> dict[str, int]:
+        """Rows per dimension as recorded by the last dimension build (counted if absent)."""
+        if path_exists(self.spark, self.table_path(SIZES_TABLE)):
+            return {r.dimension: r.members for r in self.read(SIZES_TABLE).collect()}
+        dims = self.dims()
+        return run_concurrently({name: dims[name].count for name in DIMENSION_NAMES})
+
     def star(self) -> Star:
-        return Star(fact=self.read_fact(), dims=self.dims(), silver=self.read(SILVER_TABLE))
+        return Star(
+            fact=self.read_fact(), dims=self.dims(), silver=self.read(SILVER_TABLE), _rows=self.dimension_sizes()
+        )
 
     def tables(self) -> dict[str, DataFrame]:
         """Every stored table that exists (the lookup may be absent)."""
@@ -99,15 +113,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Overwrite Parquet at ``path`` and return the rows written (counted from the footers)."""
-    writer = df.write.mode("overwrite")
+    """Overwrite Parquet at ``path``; returns the rows written.
+
+    The count is an observed metric of the write itself, so no second job
+    reads the table back.
+    """
+    observed = Observation(f"rows-{uuid.uuid4().hex}")
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
         writer.parquet(path)
     except Exception as exc:
         raise LoadError(f"could not write {path}: {exc}") from exc
-    return df.sparkSession.read.schema(df.schema).parquet(path).count()
+    return int(observed.get["rows"])
 
 
 def with_period(fact: DataFrame) -> DataFrame:
@@ -115,38 +134,51 @@ def with_period(fact: DataFrame) -> DataFrame:
     return fact.withColumn(PERIOD_COL, (F.year("oficializacion") * 100 + F.month("oficializacion")).cast("int"))
 
 
-def _empty_silver(spark: SparkSession) -> DataFrame:
-    raw = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in SILVER_COLUMNS))
-    return build_silver(raw)
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan with fewer partitions than task slots over all slots.
+
+    A feed file stored as one Parquet row group is read by a single task;
+    spreading it lets the cleaning use every core. Large inputs already have
+    more splits than slots and are left alone (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+MONTHLY_SCHEMA_DDL = (
+    "anio int, mes_nombre string, total_fob decimal(28,2), total_iva decimal(28,2), cantidad_despachos bigint"
+)
+
+
+def table_schemas() -> dict[str, str]:
+    """The stored schema (DDL) of every warehouse table."""
+    return {
+        SILVER_TABLE: silver_schema_ddl(),
+        LOOKUP_STORE: ", ".join(f"{c} string" for c in LOOKUP_COLUMNS),
+        **DIMENSION_SCHEMAS,
+        FACT_TABLE: f"{FACT_SCHEMA_DDL}, {PERIOD_COL} int",
+        MONTHLY_TABLE: MONTHLY_SCHEMA_DDL,
+    }
 
 
 def create_warehouse_tables(wh: Warehouse) -> list[str]:
     """Drop and recreate every stored table as an empty typed table."""
     spark = wh.spark
-    silver = _empty_silver(spark)
-    dims = {name: build_dimension(silver, name) for name in DIMENSION_NAMES}
-    rows = {name: 0 for name in DIMENSION_NAMES}
-    fact = with_period(build_fact(silver, dims, DEFAULT_BATCH_ID, dim_rows=rows))
-    star = Star(fact=fact, dims=dims, silver=silver, _rows=rows)
-    view = item_analysis_view(star)
-    empty = {
-        SILVER_TABLE: silver,
-        LOOKUP_STORE: spark.createDataFrame([], ", ".join(f"{c} string" for c in LOOKUP_COLUMNS)),
-        **dims,
-        FACT_TABLE: fact,
-        MONTHLY_TABLE: monthly_revenue_table(view),
-    }
-    for name, df in empty.items():
-        # Unpartitioned, so the empty table still carries a schema file.
-        write_parquet(df.limit(0), wh.table_path(name))
-    return list(empty)
+    schemas = table_schemas()
+    # Unpartitioned, so each empty table still carries a schema file.
+    run_concurrently(
+        {name: partial(write_parquet, spark.createDataFrame([], schema), wh.table_path(name)) for name, schema in schemas.items()}
+    )
+    return list(schemas)
 
 
 def load_silver_staging(wh: Warehouse, feed_paths: Sequence[str]) -> int:
     """Read every feed table, align by normalised header, clean and store Silver; rows written."""
     if not feed_paths or not all(path_exists(wh.spark, p) for p in feed_paths):
         raise FeedError(f"feed files not found: {list(feed_paths)}")
-    raw = read_feed_tables(wh.spark, feed_paths, SILVER_COLUMNS)
+    raw = spread_small_input(read_feed_tables(wh.spark, feed_paths, SILVER_COLUMNS))
     return wh.write(build_silver(raw), SILVER_TABLE)
 
 
@@ -160,18 +192,37 @@ def load_destination_lookup(wh: Warehouse, lookup_path: str | None) -> int | Non
     return wh.write(lookup.select(*cols), LOOKUP_STORE)
 
 
-def build_dimensions(wh: Warehouse) -> DataFrame:
-    """Build and store the twelve dimensions from stored Silver; (dimension, members)."""
+def store_dimensions(wh: Warehouse) -> dict[str, int]:
+    """Build the twelve dimensions from stored Silver and store them; members per dimension.
+
+    The value lists of ten dimensions come from one scan of Silver, stored
+    once as ``dimension_members`` and cut into the ten tables from there.
+    """
     silver = wh.read(SILVER_TABLE)
-    counts = [(name, wh.write(build_dimension(silver, name), name)) for name in DIMENSION_NAMES]
-    return wh.spark.createDataFrame(counts, "dimension string, members bigint")
+    write_parquet(dimension_members(silver), wh.table_path(MEMBERS_TABLE))
+    dims = build_all_dimensions(silver, members=wh.read(MEMBERS_TABLE))
+    sizes = run_concurrently({name: partial(wh.write, df, name) for name, df in dims.items()})
+    # Recorded for the broadcast size checks of later steps and reports.
+    wh.write(wh.spark.createDataFrame(list(sizes.items()), "dimension string, members bigint"), SIZES_TABLE)
+    return sizes
+
 
+def build_dimensions(wh: Warehouse) -> DataFrame:
+    """Build and store the twelve dimensions; (dimension, members)."""
+    counts = store_dimensions(wh)
+    return wh.spark.createDataFrame(list(counts.items()), "dimension string, members bigint")
+
+
+def build_fact_table(wh: Warehouse, batch_id: str = DEFAULT_BATCH_ID, dim_rows: dict[str, int] | None = None) -> int:
+    """Build and store fact_aduana from stored Silver and dimensions; rows written.
 
-def build_fact_table(wh: Warehouse, batch_id: str = DEFAULT_BATCH_ID) -> int:
-    """Build and store fact_aduana from stored Silver and dimensions; rows written."""
+    ``dim_rows`` passes the dimension sizes the dimension step just wrote, for
+    the broadcast size check; without it the stored dimensions are counted.
+    """
     dims = wh.dims()
-    rows = {name: dims[name].count() for name in DIMENSION_NAMES}
-    fact = build_fact(wh.read(SILVER_TABLE), dims, batch_id, dim_rows=rows)
+    if dim_rows is None:
+        dim_rows = wh.dimension_sizes()
+    fact = build_fact(wh.read(SILVER_TABLE), dims, batch_id, dim_rows=dim_rows)
     # Sorting by period inside each task makes every task write one file per
     # period in sequence instead of keeping one open writer per period.
     stored = with_period(fact).sortWithinPartitions(PERIOD_COL)
@@ -186,12 +237,12 @@ def store_monthly_revenue(wh: Warehouse) -> int:
 
 def export_star_parquet(wh: Warehouse) -> DataFrame:
     """Write the twelve dimensions and the fact to Gold Parquet; (table_name, rows_written, status)."""
-    results = []
-    for name in GOLD_TABLES:
-        df = wh.read(name)
-        part = [PERIOD_COL] if name == FACT_TABLE else []
-        rows = write_parquet(df, wh.gold_path(name), part)
-        results.append((name, rows, "ok"))
+    tasks = {
+        name: partial(write_parquet, wh.read(name), wh.gold_path(name), [PERIOD_COL] if name == FACT_TABLE else [])
+        for name in GOLD_TABLES
+    }
+    rows = run_concurrently(tasks)
+    results = [(name, rows[name], "ok") for name in GOLD_TABLES]
     return wh.spark.createDataFrame(results, "table_name string, rows_written bigint, status string")
 
 
@@ -199,15 +250,19 @@ def run_post_load_audit(wh: Warehouse) -> DataFrame:
     """Run every audit over the stored tables and store the findings; returns them."""
     star = wh.star()
     fact = star.fact.select(*FACT_COLUMNS)
-    audit = post_load_audit(star.silver, star.dims, fact, wh.tables())
+    audit = post_load_audit(star.silver, star.dims, fact, wh.tables(), star._rows)
     path = wh.report_path("post_load_audit")
     write_parquet(audit.coalesce(1), path)
     return wh.spark.read.parquet(path)
 
 
-def table_row_counts(wh: Warehouse) -> DataFrame:
-    """(table_name, row_count) of every stored table."""
-    counts = [(name, df.count()) for name, df in wh.tables().items()]
+def table_row_counts(wh: Warehouse, known: dict[str, int] | None = None) -> DataFrame:
+    """(table_name, row_count) of every stored table; ``known`` counts skip a recount."""
+    known = dict(known or {})
+    tables = wh.tables()
+    missing = {name: df.count for name, df in tables.items() if name not in known}
+    known.update(run_concurrently(missing) if missing else {})
+    counts = [(name, known[name]) for name in tables]
     return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -222,14 +277,18 @@ def full_warehouse_load(
     Steps: reset tables, Silver staging, lookup, dimensions, fact, item view
     and monthly table, Gold export, post-load audit. Any exception propagates
     and fails the job; nothing is swallowed. Rerunning after a stopped run
-    gives the same tables, since every step replaces its output.
+    gives the same tables, since every step replaces its output. The counts
+    returned are those each step's write observed.
     """
     create_warehouse_tables(wh)
-    load_silver_staging(wh, feed_paths)
-    load_destination_lookup(wh, lookup_path)
-    build_dimensions(wh)
-    build_fact_table(wh, batch_id)
-    store_monthly_revenue(wh)
+    counts = {SILVER_TABLE: load_silver_staging(wh, feed_paths)}
+    lookup_rows = load_destination_lookup(wh, lookup_path)
+    if lookup_rows is not None:
+        counts[LOOKUP_STORE] = lookup_rows
+    dims = store_dimensions(wh)
+    counts.update(dims)
+    counts[FACT_TABLE] = build_fact_table(wh, batch_id, dim_rows=dims)
+    counts[MONTHLY_TABLE] = store_monthly_revenue(wh)
     export_star_parquet(wh)
     run_post_load_audit(wh)
-    return table_row_counts(wh)
+    return table_row_counts(wh, counts)

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings the jobs rely on: AQE re-plans joins and coalesces or splits
 # shuffle partitions at run time (skewed offices and tariff codes), and the
 # session time zone fixes how load timestamps are written.
@@ -14,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -31,3 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     return value or None
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from several threads so their jobs share the cluster.
+
+    Small jobs (one per dimension, one per exported table) otherwise run one
+    after another, each leaving most task slots idle. The first failure is
+    raised after the others finish.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}
