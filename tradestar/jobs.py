@@ -25,6 +25,7 @@ from tradestar.session import checkpoint_root
 from tradestar.sources.feed import FEED_TABLES, LOOKUP_TABLE, read_feed_tables
 
 _LOADED: dict[tuple[str, str], str] = {}
+_STARS: dict[tuple[int, str], object] = {}
 
 
 def feed_paths(data_dir: str) -> list[str]:
@@ -69,7 +70,12 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> wh_mod.Warehouse:
 
 
 def _star(spark: SparkSession, data_dir: str):
-    return loaded_warehouse(spark, data_dir).star()
+    """The loaded star schema; its table readers are reused by every report of the process."""
+    wh = loaded_warehouse(spark, data_dir)
+    key = (id(spark), wh.root)
+    if key not in _STARS:
+        _STARS[key] = wh.star()
+    return _STARS[key]
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +210,7 @@ def full_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load again over the shared warehouse root, replacing whatever is there."""
     root = _root_for(spark, data_dir, "warehouse")
+    _STARS.pop((id(spark), root), None)
     out = wh_mod.full_warehouse_load(wh_mod.Warehouse(spark, root), feed_paths(data_dir), lookup_path(data_dir))
     _LOADED[(shared_root(spark), data_dir)] = root
     return out
@@ -303,8 +310,8 @@ def top_origins_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post-load audit over the stored warehouse."""
     wh = loaded_warehouse(spark, data_dir)
-    star = wh.star()
-    return audits.post_load_audit(star.silver, star.dims, star.fact.select(*FACT_COLUMNS), wh.tables())
+    star = _star(spark, data_dir)
+    return audits.post_load_audit(star.silver, star.dims, star.fact.select(*FACT_COLUMNS), wh.tables(), star._rows)
 
 
 def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tradestar.functions.sql import lit, quote
 from tradestar.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from tradestar.plans.dimensions import ALL_DIMENSIONS
 from tradestar.plans.fact import KEY_COLUMNS
+from tradestar.session import run_concurrently
 
 AUDIT_COLUMNS = ("check", "subject", "value", "passed")
 _SPECS_BY_KEY = {d.fact_key: d for d in ALL_DIMENSIONS}
@@ -252,6 +253,10 @@ def audit_item_grain(fact: DataFrame) -> DataFrame:
     return _grain_rows(fact_profile(fact))
 
 
+def _money_text(value) -> str | None:
+    return None if value is None else f"{value:.2f}"
+
+
 def post_load_audit(
     silver: DataFrame,
     dims: dict[str, DataFrame],
@@ -261,37 +266,52 @@ def post_load_audit(
 ) -> DataFrame:
     """All ten audits as one frame of (check, subject, value, passed).
 
-    The fact and Silver are each profiled once and every audit row is cut
-    from those profiles; the other stored tables are only counted.
+    Every table is read once: the fact and Silver are profiled (one
+    aggregate each), the dimensions in one union, the other tables counted,
+    all as concurrent jobs. The figures are single rows, so the audit rows
+    are assembled from them directly.
     """
-    facts = fact_profile(fact, dims, dim_rows)
-    staged = silver_profile(silver)
-    dim_stats = dimension_profile(dims)
-    others = [
-        df.selectExpr(f"{lit(name)} AS subject", "count(1) AS n")
-        for name, df in tables.items()
-        if name not in ("stg_aduana", "fact_aduana") and name not in dims
+    spark = fact.sparkSession
+    others = {name: df for name, df in tables.items() if name not in ("stg_aduana", "fact_aduana") and name not in dims}
+    tasks = {
+        "fact": lambda: fact_profile(fact, dims, dim_rows).collect()[0].asDict(),
+        "silver": lambda: silver_profile(silver).collect()[0].asDict(),
+        "dims": lambda: {r.dimension: r.asDict() for r in dimension_profile(dims).collect()},
+        "calendar": lambda: audit_calendar(dims["dim_fecha"]).collect(),
+        "flags": lambda: audit_operation_flags(dims["dim_operacion"]).collect(),
+        **{f"count:{name}": df.count for name, df in others.items()},
+    }
+    got = run_concurrently(tasks)
+    facts, staged, dim_stats = got["fact"], got["silver"], got["dims"]
+    counts = {"stg_aduana": staged["rows"], "fact_aduana": facts["rows"]}
+    counts.update({name: dim_stats[name]["rows"] for name in dims if name in dim_stats})
+    counts.update({name: got[f"count:{name}"] for name in others})
+
+    rows: list[tuple] = []
+    rows += [("row_count", name, str(counts[name]), counts[name] > 0) for name in tables if name in counts]
+    rows += [("null_key", k, str(facts[f"null_{k}"]), facts[f"null_{k}"] == 0) for k in KEY_COLUMNS]
+    rows += [("orphan_key", k, str(facts[f"orphan_{k}"]), facts[f"orphan_{k}"] == 0) for k in KEY_COLUMNS]
+    for d in ALL_DIMENSIONS:
+        stats = dim_stats.get(d.name, {"duplicate_natural_key": 0, "duplicate_id": 0})
+        rows.append(("duplicate_natural_key", d.name, str(stats["duplicate_natural_key"]), stats["duplicate_natural_key"] == 0))
+        rows.append(("duplicate_id", d.name, str(stats["duplicate_id"]), stats["duplicate_id"] == 0))
+    rows += [tuple(r) for r in got["calendar"]]
+    rows += [
+        ("business_key", "null_despacho", str(staged["null_despacho"]), staged["null_despacho"] == 0),
+        ("business_key", "null_item", str(staged["null_item"]), staged["null_item"] == 0),
     ]
-    counts = _union(
-        [
-            staged.selectExpr("'stg_aduana' AS subject", "rows AS n"),
-            facts.selectExpr("'fact_aduana' AS subject", "rows AS n"),
-            dim_stats.selectExpr("dimension AS subject", "rows AS n"),
-            *others,
-        ]
-    )
-    counts = counts.where(counts.subject.isin(list(tables)))
-    return _union(
-        [
-            _row_count_rows(counts),
-            _null_key_rows(facts),
-            _orphan_rows(facts),
-            _duplicate_rows(dim_stats),
-            audit_calendar(dims["dim_fecha"]),
-            _business_rows(staged),
-            _reconciliation_rows(staged, facts),
-            _measure_rows(facts),
-            audit_operation_flags(dims["dim_operacion"]),
-            _grain_rows(facts),
-        ]
-    )
+    diff = staged["rows"] - facts["rows"]
+    rows.append(("row_reconciliation", "staging_minus_fact", str(diff), diff == 0))
+    rows += [
+        ("measures", "sum_ajuste_incluir", _money_text(facts["sum_ajuste_incluir"]), None),
+        ("measures", "sum_ajuste_deducir", _money_text(facts["sum_ajuste_deducir"]), None),
+        ("measures", "rows_fob_positive", str(facts["rows_fob_positive"]), None),
+    ]
+    rows += [tuple(r) for r in got["flags"]]
+    same = facts["flagged_rows"] == facts["distinct_items"]
+    rows += [
+        ("item_grain", "flagged_rows", str(facts["flagged_rows"]), same),
+        ("item_grain", "distinct_items", str(facts["distinct_items"]), same),
+        ("item_grain", "flagged_fob", _money_text(facts["flagged_fob"]), None),
+    ]
+    return spark.createDataFrame(rows, "check string, subject string, value string, passed boolean")

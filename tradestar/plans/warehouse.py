@@ -134,19 +134,6 @@ def with_period(fact: DataFrame) -> DataFrame:
     return fact.withColumn(PERIOD_COL, (F.year("oficializacion") * 100 + F.month("oficializacion")).cast("int"))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan with fewer partitions than task slots over all slots.
-
-    A feed file stored as one Parquet row group is read by a single task;
-    spreading it lets the cleaning use every core. Large inputs already have
-    more splits than slots and are left alone (no shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 MONTHLY_SCHEMA_DDL = (
     "anio int, mes_nombre string, total_fob decimal(28,2), total_iva decimal(28,2), cantidad_despachos bigint"
 )
@@ -178,7 +165,7 @@ def load_silver_staging(wh: Warehouse, feed_paths: Sequence[str]) -> int:
     """Read every feed table, align by normalised header, clean and store Silver; rows written."""
     if not feed_paths or not all(path_exists(wh.spark, p) for p in feed_paths):
         raise FeedError(f"feed files not found: {list(feed_paths)}")
-    raw = spread_small_input(read_feed_tables(wh.spark, feed_paths, SILVER_COLUMNS))
+    raw = read_feed_tables(wh.spark, feed_paths, SILVER_COLUMNS)
     return wh.write(build_silver(raw), SILVER_TABLE)
 
 
@@ -259,10 +246,10 @@ def run_post_load_audit(wh: Warehouse) -> DataFrame:
 def table_row_counts(wh: Warehouse, known: dict[str, int] | None = None) -> DataFrame:
     """(table_name, row_count) of every stored table; ``known`` counts skip a recount."""
     known = dict(known or {})
-    tables = wh.tables()
-    missing = {name: df.count for name, df in tables.items() if name not in known}
-    known.update(run_concurrently(missing) if missing else {})
-    counts = [(name, known[name]) for name in tables]
+    names = [n for n in STORED_TABLES if n in known or path_exists(wh.spark, wh.table_path(n))]
+    missing = {name: wh.read(name).count for name in names if name not in known}
+    known.update(run_concurrently(missing))
+    counts = [(name, known[name]) for name in names]
     return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

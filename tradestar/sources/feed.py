@@ -75,12 +75,32 @@ def align_by_name(frames: Iterable[DataFrame], columns: Sequence[str] | None = N
     return out.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
 
 
-def read_feed_tables(spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Read feed tables stored as Parquet (one or more layouts), aligned by name."""
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan with fewer partitions than task slots over all slots.
+
+    A feed file stored as one Parquet row group is read by a single task;
+    spreading it lets the cleaning use every core. Large inputs already have
+    more splits than slots and are left alone (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_feed_tables(
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None, spread: bool = True
+) -> DataFrame:
+    """Read feed tables stored as Parquet (one or more layouts), aligned by name.
+
+    With ``spread``, a feed too small to fill the task slots is spread over
+    them (see :func:`spread_small_input`).
+    """
     if not paths:
         raise FeedError("no feed file found")
     frames = [normalize_columns(spark.read.parquet(p)) for p in paths]
-    return align_by_name(frames, columns)
+    aligned = align_by_name(frames, columns)
+    return spread_small_input(aligned) if spread else aligned
 
 
 def _cp1252_translation() -> tuple[str, str]:
