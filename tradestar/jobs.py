@@ -22,7 +22,7 @@ from tradestar.plans import warehouse as wh_mod
 from tradestar.plans.fact import FACT_COLUMNS
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver
 from tradestar.session import checkpoint_root
-from tradestar.sources.feed import FEED_TABLES, LOOKUP_TABLE, read_feed_tables
+from tradestar.sources.feed import FEED_TABLES, LOOKUP_TABLE, load_lookup, read_feed_tables
 
 _LOADED: dict[tuple[str, str], str] = {}
 _STARS: dict[tuple[int, str], object] = {}
@@ -456,3 +456,9 @@ def dedup_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inflation figures and worst fan-out items as one long table."""
     return dedup.dedup_validation(_star(spark, data_dir).fact)
+
+
+def unknown_destination_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed destination codes missing from the destination dictionary."""
+    lookup = load_lookup(spark.read.parquet(lookup_path(data_dir)))
+    return feed_quality.unknown_destination_codes(_raw(spark, data_dir), lookup)

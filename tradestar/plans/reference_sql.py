@@ -403,6 +403,14 @@ SELECT 'business_key' AS "check", 'null_despacho' AS subject, CAST(d AS VARCHAR)
 UNION ALL SELECT 'business_key', 'null_item', CAST(i AS VARCHAR), i = 0 FROM s
 """
 
+UNKNOWN_DESTINATION_CODES_SQL = """
+SELECT destinacion AS cod_destinacion, count(*) AS lines, count(DISTINCT despacho_cifrado) AS declarations,
+       count(DISTINCT source_file) AS files
+FROM (SELECT * FROM customs_lines UNION ALL BY NAME SELECT * FROM customs_lines_next)
+WHERE destinacion IS NOT NULL AND destinacion NOT IN (SELECT CD FROM destination_codes)
+GROUP BY 1
+"""
+
 # Job name → reference SQL.
 REFERENCE_SQL = {
     "total_fob": TOTAL_FOB_SQL,
@@ -433,4 +441,5 @@ REFERENCE_SQL = {
     "audit_item_grain": AUDIT_ITEM_GRAIN_SQL,
     "audit_measures": AUDIT_MEASURES_SQL,
     "audit_business_keys": AUDIT_BUSINESS_KEYS_SQL,
+    "unknown_destination_codes": UNKNOWN_DESTINATION_CODES_SQL,
 }
