@@ -54,20 +54,30 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def fact_profile(fact: DataFrame, dims: dict[str, DataFrame] | None = None, dim_rows: dict[str, int] | None = None) -> DataFrame:
-    """One row of every fact figure the audits need; orphan counts only when ``dims`` is given."""
+    """One row of every fact figure the audits need; orphan counts only when ``dims`` is given.
+
+    The ids of all twelve dimensions form one (key, id) set, broadcast once
+    (after a size check) and reused by the twelve orphan lookups.
+    """
     frames = {"fact": fact}
     joins, orphans, hints = [], [], []
-    for i, key in enumerate(KEY_COLUMNS if dims else ()):
-        spec = _SPECS_BY_KEY[key]
-        alias = f"m{i}"
-        frames[alias] = dims[spec.name].selectExpr(f"{quote(spec.id_col)} AS id").distinct()
-        rows = (dim_rows or {}).get(spec.name)
-        if rows is None:
-            rows = dims[spec.name].count()
-        if rows <= DEFAULT_MAX_BROADCAST_ROWS:
-            hints.append(f"BROADCAST({alias})")
-        joins.append(f"LEFT JOIN (SELECT id, true AS hit FROM {{{alias}}}) AS {alias} ON f.{key} = {alias}.id")
-        orphans.append(f"count_if(f.{key} IS NOT NULL AND {alias}.hit IS NULL) AS orphan_{key}")
+    if dims:
+        parts = [
+            dims[_SPECS_BY_KEY[k].name].selectExpr(
+                f"concat({lit(k)}, ':', CAST({quote(_SPECS_BY_KEY[k].id_col)} AS STRING)) AS id"
+            )
+            for k in KEY_COLUMNS
+        ]
+        frames["ids"] = _union(parts).distinct()
+        total = sum(
+            (dim_rows or {}).get(_SPECS_BY_KEY[k].name) or dims[_SPECS_BY_KEY[k].name].count() for k in KEY_COLUMNS
+        )
+        for i, key in enumerate(KEY_COLUMNS):
+            alias = f"m{i}"
+            if total <= DEFAULT_MAX_BROADCAST_ROWS:
+                hints.append(f"BROADCAST({alias})")
+            joins.append(f"LEFT JOIN {{ids}} AS {alias} ON concat({lit(key)}, ':', CAST(f.{key} AS STRING)) = {alias}.id")
+            orphans.append(f"count_if(f.{key} IS NOT NULL AND {alias}.id IS NULL) AS orphan_{key}")
     nulls = [f"count_if(f.{k} IS NULL) AS null_{k}" for k in KEY_COLUMNS]
     hint = f"/*+ {', '.join(hints)} */" if hints else ""
     query = f"""

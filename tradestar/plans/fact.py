@@ -10,6 +10,8 @@ row build is a single pipelined stage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from tradestar.functions import sql
@@ -84,6 +86,26 @@ FIRST_SUBITEM_ORDER = (
 LOOKUPS = tuple(d for d in ALL_DIMENSIONS if d is not CALENDAR)
 
 
+# Separates a dimension's name from the member value in the shared lookup key.
+_KEY_SEPARATOR = "\\u0001"
+
+
+def lookup_table(dims: dict[str, DataFrame]) -> DataFrame:
+    """Every looked-up dimension as one (key, id) table, key = dimension name + member value.
+
+    Joined once per dimension with the same build side, so a single
+    broadcast serves all eleven lookups.
+    """
+    parts = [
+        dims[spec.name].selectExpr(
+            f"concat({sql.lit(spec.name)}, '{_KEY_SEPARATOR}', CAST({quote(spec.natural)} AS STRING)) AS __k",
+            f"CAST({quote(spec.id_col)} AS INT) AS __id",
+        )
+        for spec in LOOKUPS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_fact(
     silver: DataFrame,
     dims: dict[str, DataFrame],
@@ -93,25 +115,29 @@ def build_fact(
 ) -> DataFrame:
     """The 37 fact columns from Silver staging and the twelve dimensions.
 
-    One shuffle on (declaration, item) sets the flag; the eleven lookups
-    are left joins, broadcast when the dimension's row count (``dim_rows``,
-    counted when not given) is within ``max_broadcast_rows``, and otherwise
-    shuffle joins. The calendar key is the registration date as yyyyMMdd,
-    which is the calendar's id, so it needs no join.
+    One shuffle on (declaration, item) sets the flag. The eleven lookups are
+    left joins against one combined (dimension, member) → id table,
+    broadcast once and reused by every join when its total row count
+    (from ``dim_rows``, counted when not given) is within
+    ``max_broadcast_rows``; otherwise they are shuffle joins. The calendar
+    key is the registration date as yyyyMMdd, which is the calendar's id,
+    so it needs no join.
     """
     dim_rows = dict(dim_rows or {})
-    frames = {"silver": silver}
+    total = sum(dim_rows[s.name] if s.name in dim_rows else dims[s.name].count() for s in LOOKUPS)
+    frames = {"silver": silver, "lookup": lookup_table(dims)}
     probes, joins, hints = [], [], []
     keys = {}
     for i, spec in enumerate(LOOKUPS):
         alias = f"d{i}"
-        frames[alias] = dims[spec.name]
-        rows = dim_rows[spec.name] if spec.name in dim_rows else dims[spec.name].count()
-        if rows <= max_broadcast_rows:
+        if total <= max_broadcast_rows:
             hints.append(f"BROADCAST({alias})")
         probes.append(f"{spec.probe} AS __p{i}")
-        joins.append(f"LEFT JOIN {{{alias}}} AS {alias} ON s.__p{i} = {alias}.{quote(spec.natural)}")
-        keys[spec.fact_key] = f"CAST({alias}.{quote(spec.id_col)} AS INT) AS {spec.fact_key}"
+        joins.append(
+            f"LEFT JOIN {{lookup}} AS {alias} "
+            f"ON concat({sql.lit(spec.name)}, '{_KEY_SEPARATOR}', s.__p{i}) = {alias}.__k"
+        )
+        keys[spec.fact_key] = f"{alias}.__id AS {spec.fact_key}"
     measures = [
         f"{sql.round_half_up('s.' + quote(src), 2 if dtype == MONEY else 4, dtype)} AS {name}" for name, src, dtype in MEASURES
     ]

@@ -75,16 +75,19 @@ def align_by_name(frames: Iterable[DataFrame], columns: Sequence[str] | None = N
     return out.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan with fewer partitions than task slots over all slots.
+def spread_small_input(df: DataFrame, keys: Sequence[str] = ("despacho_cifrado", "item")) -> DataFrame:
+    """Hash-spread a scan with fewer partitions than task slots over all slots.
 
     A feed file stored as one Parquet row group is read by a single task;
-    spreading it lets the cleaning use every core. Large inputs already have
+    spreading it lets the cleaning use every core. Hashing on the item key
+    (rather than round-robin, which sorts every row first to stay
+    repeatable) keeps an item's lines together. Large inputs already have
     more splits than slots and are left alone (no shuffle).
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        present = [k for k in keys if k in df.columns]
+        return df.repartition(slots, *present) if present else df.repartition(slots)
     return df
 
 
