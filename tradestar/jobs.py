@@ -11,7 +11,6 @@ Every job returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from tradestar.plans import audits, dedup, feed_quality, raw_checks, reports
 from tradestar.plans import warehouse as wh_mod
 from tradestar.plans.fact import FACT_COLUMNS
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver
-from tradestar.session import checkpoint_root
+from tradestar.session import checkpoint_root, ensure_checkpoint_dir
 from tradestar.sources.feed import FEED_TABLES, LOOKUP_TABLE, load_lookup, read_feed_tables
 
 _LOADED: dict[tuple[str, str], str] = {}
@@ -42,10 +41,7 @@ def shared_root(spark: SparkSession) -> str:
     When the session names none (a local run), a fresh folder is made and
     set as the checkpoint directory, so later calls find the same one.
     """
-    root = checkpoint_root(spark) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tradestar-"))
-        root = spark.sparkContext.getCheckpointDir()
+    root = checkpoint_root(spark) or ensure_checkpoint_dir(spark)
     return root.rstrip("/")
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tradestar.functions.dates import in_year
 from tradestar.operators.joins import attach_dimension
-from tradestar.plans.dimensions import SPECS, build_all_dimensions
+from tradestar.plans.dimensions import SPECS, build_all_dimensions, dimension_members
 from tradestar.plans.fact import build_fact
-from tradestar.session import run_concurrently
+from tradestar.session import ensure_checkpoint_dir, run_concurrently
 
 DEFAULT_BATCH_ID = "carga_manual"
 
@@ -57,9 +57,25 @@ class Star:
         return flagged.where(in_year("oficializacion", year))
 
 
-def star_from_silver(silver: DataFrame, batch_id: str = DEFAULT_BATCH_ID) -> Star:
-    """Derive dimensions and fact from Silver staging as lazy plans."""
-    dims = build_all_dimensions(silver)
+def star_from_silver(silver: DataFrame, batch_id: str = DEFAULT_BATCH_ID, cut_lineage: bool = True) -> Star:
+    """Derive dimensions and fact from Silver staging without storing tables.
+
+    With ``cut_lineage`` (the default) Silver, the dimension value lists,
+    the product and calendar dimensions and the fact are checkpointed to the
+    session's checkpoint folder as they are built: every dimension and the
+    fact reuse Silver, so without it each plan would repeat the whole
+    cleaning many times over and grow too large to plan quickly.
+    """
+    members = None
+    if cut_lineage:
+        ensure_checkpoint_dir(silver.sparkSession)
+        silver = silver.checkpoint()
+        members = dimension_members(silver).checkpoint()
+    dims = build_all_dimensions(silver, members=members)
+    if cut_lineage:
+        dims = {name: df.checkpoint() for name, df in dims.items()}
     rows = run_concurrently({name: dims[name].count for name in dims})
     fact = build_fact(silver, dims, batch_id, dim_rows=rows)
+    if cut_lineage:
+        fact = fact.checkpoint()
     return Star(fact=fact, dims=dims, silver=silver, _rows=rows)

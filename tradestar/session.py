@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -40,6 +41,21 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return value or None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, as the cluster names it.
+
+    Only when the session names none (a local run) is a fresh local folder
+    made and set, so ``DataFrame.checkpoint`` works there too.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark) or tempfile.mkdtemp(prefix="tradestar-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
 def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 8) -> dict[str, T]:
     """Run independent Spark actions from several threads so their jobs share the cluster.
 
