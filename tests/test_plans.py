@@ -50,8 +50,12 @@ def test_label_joins_broadcast_the_dimension(spark, star):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_fact_build_shuffles_once_and_broadcasts_lookups(spark, star):
+def test_fact_build_flags_by_aggregate_and_broadcasts_lookups(spark, star):
     rows = {name: star.rows(name) for name in star.dims}
     plan = _plan(spark, build_fact(star.silver, star.dims, DEFAULT_BATCH_ID, dim_rows=rows))
     assert plan.count("BroadcastHashJoin") >= 11
-    assert "SortMergeJoin" not in plan
+    # The first-line flag is a combined min per item joined back, not a window
+    # that would hold a hot item's lines in one task.
+    assert "Window" not in plan
+    assert "partial_min" in plan
+    assert "_metadata.row_index" in plan or "row_index" in plan

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tradestar.functions import sql
@@ -74,13 +75,32 @@ FACT_SCHEMA_DDL = ", ".join(
 
 ITEM_KEYS = ("despacho_cifrado", "item")
 
-# Lowest sub-item number first, nulls last. File, FOB and VAT, then the row id,
-# break ties between lines with the same sub-item number, so the choice is
-# repeatable.
-FIRST_SUBITEM_ORDER = (
-    "numero_subitem ASC NULLS LAST, source_file ASC NULLS LAST, fob_dolar ASC NULLS LAST, "
-    "iva ASC NULLS LAST, __row_id ASC"
-)
+# Lowest sub-item number first, nulls last. File, FOB and VAT, then the line's
+# position in storage, break ties between lines with the same sub-item
+# number, so exactly one line wins and the choice is repeatable.
+FIRST_SUBITEM_ORDER = ("numero_subitem", "source_file", "fob_dolar", "iva")
+
+
+def _first_order_struct(prefix: str = "") -> str:
+    fields = []
+    for i, c in enumerate(FIRST_SUBITEM_ORDER):
+        fields += [f"'n{i}', {prefix}{c} IS NULL", f"'v{i}', {prefix}{c}"]
+    fields += [f"'file', {prefix}__file", f"'pos', {prefix}__pos"]
+    return f"named_struct({', '.join(fields)})"
+
+
+def with_line_position(silver: DataFrame) -> DataFrame:
+    """Silver with each line's storage position (file, row index) as ``__file``, ``__pos``.
+
+    A stored table gives its Parquet file path and row index, which are the
+    same on every read. Other inputs fall back to a generated id and must be
+    materialised (a stored table or a checkpoint) so that every read of them
+    numbers the lines alike.
+    """
+    try:
+        return silver.selectExpr("*", "_metadata.file_path AS __file", "_metadata.row_index AS __pos")
+    except AnalysisException:
+        return silver.selectExpr("*", "'' AS __file", "monotonically_increasing_id() AS __pos")
 
 # The dimensions the fact looks up by join; the calendar key is computed.
 LOOKUPS = tuple(d for d in ALL_DIMENSIONS if d is not CALENDAR)
@@ -115,7 +135,11 @@ def build_fact(
 ) -> DataFrame:
     """The 37 fact columns from Silver staging and the twelve dimensions.
 
-    One shuffle on (declaration, item) sets the flag. The eleven lookups are
+    The flag comes from an aggregate, not a window: the smallest ordering
+    tuple per (declaration, item) is found with a map-side-combined ``min``,
+    then joined back to the lines. A hot item key (say every line with a
+    null declaration) is then split by AQE's skew-join handling instead of
+    landing whole in one task. The eleven lookups are
     left joins against one combined (dimension, member) → id table,
     broadcast once and reused by every join when its total row count
     (from ``dim_rows``, counted when not given) is within
@@ -125,7 +149,7 @@ def build_fact(
     """
     dim_rows = dict(dim_rows or {})
     total = sum(dim_rows[s.name] if s.name in dim_rows else dims[s.name].count() for s in LOOKUPS)
-    frames = {"silver": silver, "lookup": lookup_table(dims)}
+    frames = {"silver": with_line_position(silver), "lookup": lookup_table(dims)}
     probes, joins, hints = [], [], []
     keys = {}
     for i, spec in enumerate(LOOKUPS):
@@ -144,7 +168,7 @@ def build_fact(
     hint = f"/*+ {', '.join(hints)} */" if hints else ""
     query = f"""
 SELECT {hint}
-    CAST(s.__row_id AS BIGINT) AS id_fact,
+    monotonically_increasing_id() AS id_fact,
     {sql.date_key('s.oficializacion')} AS fecha_key,
     {', '.join(keys[k] for k in KEY_COLUMNS if k in keys)},
     s.despacho_cifrado AS despacho_id,
@@ -159,9 +183,13 @@ SELECT {hint}
     {sql.lit(batch_id)} AS batch_id,
     current_timestamp() AS fecha_carga
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY despacho_cifrado, item ORDER BY {FIRST_SUBITEM_ORDER}) = 1
-               AS es_primer_subitem
-    FROM (SELECT *, monotonically_increasing_id() AS __row_id, {', '.join(probes)} FROM {{silver}})
+    SELECT b.*, coalesce({_first_order_struct('b.')} <=> f.__first, false) AS es_primer_subitem
+    FROM (SELECT *, {', '.join(probes)} FROM {{silver}}) AS b
+    LEFT JOIN (
+        SELECT despacho_cifrado AS __d, item AS __i, min({_first_order_struct()}) AS __first
+        FROM {{silver}} GROUP BY despacho_cifrado, item
+    ) AS f
+    ON b.despacho_cifrado <=> f.__d AND b.item <=> f.__i
 ) AS s
 {' '.join(joins)}
 """
