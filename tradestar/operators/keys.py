@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestar.functions.columns import as_column
@@ -57,14 +57,32 @@ def assign_surrogate_key(df: DataFrame, key_col: str, id_col: str, buckets: int
     return out.drop("__bucket", "__rn")
 
 
-def flag_first_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column], flag_col: str) -> DataFrame:
-    """Mark exactly one row per ``keys`` group: the first in ``order``.
+def flag_first_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag_col: str) -> DataFrame:
+    """Mark exactly one row per ``keys`` group: the first by ``order``; every row is kept.
 
-    Every row is kept. Null key parts form groups of their own. One shuffle on
-    ``keys``; groups are bounded by the number of sub-items of one item.
+    ``order`` lists column names, each ascending with nulls last, and must
+    end with a column that is unique per row, so exactly one row wins. Null
+    key parts form groups of their own. Written as a map-side-combined
+    ``min`` of the ordering tuple per group, joined back with null-safe keys,
+    rather than a window, so a hot group (a third of all rows under one
+    key) is split by AQE's skew-join handling instead of sorted in one task.
+    ``df`` must read the same rows each time it is evaluated (a stored table
+    or a checkpoint).
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(flag_col, F.row_number().over(w) == 1)
+    fields = []
+    for i, c in enumerate(order):
+        fields += [f"'n{i}', {{p}}{quote(c)} IS NULL", f"'v{i}', {{p}}{quote(c)}"]
+    tuple_sql = "named_struct(" + ", ".join(fields) + ")"
+    group = ", ".join(quote(k) for k in keys)
+    firsts = ", ".join(f"{quote(k)} AS __k{i}" for i, k in enumerate(keys))
+    on = " AND ".join(f"b.{quote(k)} <=> f.__k{i}" for i, k in enumerate(keys))
+    query = f"""
+SELECT b.*, coalesce({tuple_sql.format(p='b.')} <=> f.__first, false) AS {quote(flag_col)}
+FROM {{df}} AS b
+LEFT JOIN (SELECT {firsts}, min({tuple_sql.format(p='')}) AS __first FROM {{df}} GROUP BY {group}) AS f
+ON {on}
+"""
+    return df.sparkSession.sql(query, df=df)
 
 
 def nulls_last_key(col) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from tradestar.functions import sql
 from tradestar.functions.sql import quote
 from tradestar.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from tradestar.operators.keys import flag_first_row
 from tradestar.plans.dimensions import ALL_DIMENSIONS, CALENDAR
 
 MONEY = "decimal(18,2)"
@@ -81,14 +82,6 @@ ITEM_KEYS = ("despacho_cifrado", "item")
 FIRST_SUBITEM_ORDER = ("numero_subitem", "source_file", "fob_dolar", "iva")
 
 
-def _first_order_struct(prefix: str = "") -> str:
-    fields = []
-    for i, c in enumerate(FIRST_SUBITEM_ORDER):
-        fields += [f"'n{i}', {prefix}{c} IS NULL", f"'v{i}', {prefix}{c}"]
-    fields += [f"'file', {prefix}__file", f"'pos', {prefix}__pos"]
-    return f"named_struct({', '.join(fields)})"
-
-
 def with_line_position(silver: DataFrame) -> DataFrame:
     """Silver with each line's storage position (file, row index) as ``__file``, ``__pos``.
 
@@ -149,7 +142,7 @@ def build_fact(
     """
     dim_rows = dict(dim_rows or {})
     total = sum(dim_rows[s.name] if s.name in dim_rows else dims[s.name].count() for s in LOOKUPS)
-    frames = {"silver": with_line_position(silver), "lookup": lookup_table(dims)}
+    lines = with_line_position(silver)
     probes, joins, hints = [], [], []
     keys = {}
     for i, spec in enumerate(LOOKUPS):
@@ -162,6 +155,10 @@ def build_fact(
             f"ON concat({sql.lit(spec.name)}, '{_KEY_SEPARATOR}', s.__p{i}) = {alias}.__k"
         )
         keys[spec.fact_key] = f"{alias}.__id AS {spec.fact_key}"
+    flagged = flag_first_row(
+        lines.selectExpr("*", *probes), ITEM_KEYS, (*FIRST_SUBITEM_ORDER, "__file", "__pos"), "es_primer_subitem"
+    )
+    frames = {"flagged": flagged, "lookup": lookup_table(dims)}
     measures = [
         f"{sql.round_half_up('s.' + quote(src), 2 if dtype == MONEY else 4, dtype)} AS {name}" for name, src, dtype in MEASURES
     ]
@@ -182,15 +179,7 @@ SELECT {hint}
     {sql.round_half_up(sql.convert_currency('s.iva', 's.cotizacion'), 2, MONEY)} AS impuesto_iva_real_usd,
     {sql.lit(batch_id)} AS batch_id,
     current_timestamp() AS fecha_carga
-FROM (
-    SELECT b.*, coalesce({_first_order_struct('b.')} <=> f.__first, false) AS es_primer_subitem
-    FROM (SELECT *, {', '.join(probes)} FROM {{silver}}) AS b
-    LEFT JOIN (
-        SELECT despacho_cifrado AS __d, item AS __i, min({_first_order_struct()}) AS __first
-        FROM {{silver}} GROUP BY despacho_cifrado, item
-    ) AS f
-    ON b.despacho_cifrado <=> f.__d AND b.item <=> f.__i
-) AS s
+FROM {{flagged}} AS s
 {' '.join(joins)}
 """
     return silver.sparkSession.sql(query, **frames)
