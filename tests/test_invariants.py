@@ -73,3 +73,15 @@ def test_raw_feed_reconciles_with_warehouse(spark, mid_dir):
     result = jobs.reconcile_all_months(spark, mid_dir)
     assert result.where(~F.col("within_tolerance")).count() == 0
     assert result.select("anio", "mes", "operacion").distinct().count() == 36
+
+
+def test_dashboard_panels_equal_their_own_reports(spark, small_dir):
+    star = jobs.loaded_warehouse(spark, small_dir).star()
+    expected = {("total_fob", None, reports.total_fob(star).collect()[0][0], None)}
+    expected.add(("total_vat_usd", None, reports.total_vat_usd(star).collect()[0][0], None))
+    expected |= {("monthly_fob", r.anio_mes, r.fob, i + 1) for i, r in enumerate(reports.monthly_fob(star).collect())}
+    expected |= {("top_origins", r.pais, r.fob, r["rank"]) for r in reports.top_origin_countries(star).collect()}
+    expected |= {("top_products", r.mercaderia, r.fob, r["rank"]) for r in reports.top_products(star).collect()}
+    expected |= {("office_share", r.aduana, r.fob, r["rank"]) for r in reports.customs_office_share(star).collect()}
+    got = {tuple(r) for r in reports.dashboard_dataset(star).collect()}
+    assert got == expected

@@ -90,40 +90,50 @@ def customs_office_share(star: Star, year: int = DEFAULT_YEAR, k: int = 5) -> Da
     return best.select("aduana", "fob", share_of_total("fob").alias("share_pct"), "rank")
 
 
-def _value(col: str):
-    return F.col(col).cast(TOTAL).alias("value")
+# Dashboard panels computed from one grouping-sets aggregate:
+# panel → (grouping column, rows kept).
+_DASHBOARD_RANKED = {"top_origins": ("pais", 10), "top_products": ("mercaderia", 5), "office_share": ("aduana", 5)}
 
 
 def dashboard_dataset(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The six dashboard panels as (panel, label, value, rank) rows."""
-    null_label = F.lit(None).cast("string").alias("label")
-    null_rank = F.lit(None).cast("int").alias("rank")
-    months = monthly_fob(star, year)
-    panels = [
-        total_fob(star, year).select(F.lit("total_fob").alias("panel"), null_label, _value("total_fob"), null_rank),
-        total_vat_usd(star, year).select(
-            F.lit("total_vat_usd").alias("panel"), null_label, _value("total_iva_usd"), null_rank
-        ),
-        months.select(
-            F.lit("monthly_fob").alias("panel"),
-            F.col("anio_mes").alias("label"),
-            _value("fob"),
-            F.row_number().over(Window.orderBy("anio_mes")).cast("int").alias("rank"),
-        ),
-        top_origin_countries(star, year).select(
-            F.lit("top_origins").alias("panel"), F.col("pais").alias("label"), _value("fob"), "rank"
-        ),
-        top_products(star, year).select(
-            F.lit("top_products").alias("panel"), F.col("mercaderia").alias("label"), _value("fob"), "rank"
-        ),
-        customs_office_share(star, year).select(
-            F.lit("office_share").alias("panel"), F.col("aduana").alias("label"), _value("fob"), "rank"
-        ),
-    ]
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.unionByName(p)
-    return out
+    """The six dashboard panels as (panel, label, value, rank) rows.
+
+    All panels come from one pass over ITEMS(year): the four labels are
+    attached by broadcast joins and one ``GROUPING SETS`` aggregate yields
+    the totals, the months, and the sums per country, description and
+    office at once; each panel then ranks its own (small) rows.
+    """
+    rows = star.items(year)
+    rows = star.attach(rows, "dim_fecha", {"anio_mes": "anio_mes"})
+    rows = star.attach(rows, "dim_pais", {"pais": "pais_nombre"})
+    rows = star.attach(rows, "dim_producto", {"mercaderia": "mercaderia"})
+    rows = star.attach(rows, "dim_aduana", {"aduana": "aduana_nombre"})
+    query = f"""
+WITH g AS (
+    SELECT anio_mes, pais, mercaderia, aduana, grouping_id(anio_mes, pais, mercaderia, aduana) AS gid,
+           CAST(sum(fob_usd) AS {TOTAL}) AS fob, CAST(sum(impuesto_iva_real_usd) AS {TOTAL}) AS vat
+    FROM {{rows}}
+    GROUP BY GROUPING SETS ((), (anio_mes), (pais), (mercaderia), (aduana))
+), panels AS (
+    SELECT 'total_fob' AS panel, CAST(NULL AS STRING) AS label, fob AS value FROM g WHERE gid = 15
+    UNION ALL SELECT 'total_vat_usd', NULL, vat FROM g WHERE gid = 15
+    UNION ALL SELECT 'monthly_fob', anio_mes, fob FROM g WHERE gid = 7 AND anio_mes IS NOT NULL
+    UNION ALL SELECT 'top_origins', pais, fob FROM g WHERE gid = 11 AND pais IS NOT NULL
+    UNION ALL SELECT 'top_products', mercaderia, fob FROM g WHERE gid = 13 AND mercaderia IS NOT NULL
+    UNION ALL SELECT 'office_share', aduana, fob FROM g WHERE gid = 14 AND aduana IS NOT NULL
+), ranked AS (
+    SELECT *, CAST(CASE
+        WHEN panel = 'monthly_fob' THEN row_number() OVER (PARTITION BY panel ORDER BY label)
+        WHEN label IS NOT NULL THEN row_number() OVER (PARTITION BY panel ORDER BY value DESC, label)
+    END AS INT) AS rank
+    FROM panels
+)
+SELECT panel, label, value, rank FROM ranked
+WHERE rank IS NULL OR panel = 'monthly_fob'
+   OR rank <= CASE panel {' '.join(f"WHEN '{p}' THEN {k}" for p, (_, k) in _DASHBOARD_RANKED.items())} END
+"""
+    # One panel per row of the grouping sets, so the panel windows are small.
+    return star.fact.sparkSession.sql(query, rows=rows)
 
 
 def import_export_split(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
