@@ -156,43 +156,70 @@ def _grid(spark, year: int, months, ops) -> DataFrame:
     )
 
 
+def dashboard_panels(items: DataFrame, grid: DataFrame, year: int, with_descriptions: bool) -> DataFrame:
+    """Dashboard rows per (mes, operacion) from an item list, in one grouping-sets pass.
+
+    ``items`` has mes, operacion, pais_origen, posicion, aduana, fob_dolar,
+    iva_usd (and, ``with_descriptions``, mercaderia, source_file,
+    despacho_cifrado, item). One aggregate gives the month totals and the
+    sums per country, tariff code and office; each block then ranks its own
+    small rows. ``grid`` lists every (anio, mes, operacion) that must report,
+    so a month without items still gives its item count of 0.
+    """
+    first_desc = (
+        "min_by(mercaderia, named_struct('n', mercaderia IS NULL, 'f', source_file IS NULL, 'fv', source_file, "
+        "'d', despacho_cifrado IS NULL, 'dv', despacho_cifrado, 'i', item IS NULL, 'iv', item))"
+        if with_descriptions
+        else "CAST(NULL AS STRING)"
+    )
+    rank = "CAST(row_number() OVER (PARTITION BY mes, operacion ORDER BY fob DESC NULLS LAST, {0}) AS INT)"
+    query = f"""
+WITH g AS (
+    SELECT mes, operacion, pais_origen AS pais, posicion, aduana, grouping_id() AS gid,
+           count(1) AS items, sum(fob_dolar) AS fob, sum(iva_usd) AS iva_usd, {first_desc} AS descripcion
+    FROM {{items}}
+    GROUP BY GROUPING SETS ((mes, operacion), (mes, operacion, pais_origen), (mes, operacion, posicion),
+                            (mes, operacion, aduana))
+), kpis AS (
+    SELECT x.anio, x.mes, x.operacion, coalesce(g.items, 0) AS items, g.fob, g.iva_usd
+    FROM {{grid}} AS x LEFT JOIN (SELECT * FROM g WHERE gid = 7) AS g ON x.mes = g.mes AND x.operacion = g.operacion
+), countries AS (
+    SELECT mes, operacion, pais AS label, fob, {rank.format('pais')} AS rank FROM g WHERE gid = 3 AND pais IS NOT NULL
+), codes AS (
+    SELECT mes, operacion, posicion AS label, fob, {rank.format('posicion')} AS rank
+    FROM g WHERE gid = 5 AND posicion IS NOT NULL
+), offices AS (
+    SELECT mes, operacion, aduana AS label, fob, {rank.format('aduana')} AS rank FROM g WHERE gid = 6 AND aduana IS NOT NULL
+), kept_offices AS (
+    SELECT *, CASE WHEN sum(fob) OVER (PARTITION BY mes, operacion) <> 0
+                   THEN 100.0 * CAST(fob AS DOUBLE) / CAST(sum(fob) OVER (PARTITION BY mes, operacion) AS DOUBLE) END
+               AS share
+    FROM offices WHERE rank <= {TOP_OFFICES}
+)
+SELECT anio, mes, operacion, p.panel, CAST(NULL AS STRING) AS label, p.value, CAST(NULL AS INT) AS rank
+FROM kpis LATERAL VIEW inline(array(
+    named_struct('panel', 'items', 'value', CAST(items AS DOUBLE)),
+    named_struct('panel', 'fob', 'value', CAST(fob AS DOUBLE)),
+    named_struct('panel', 'iva_usd', 'value', CAST(iva_usd AS DOUBLE)))) p
+UNION ALL
+SELECT {year}, mes, operacion, 'top_countries', label, CAST(fob AS DOUBLE), rank FROM countries WHERE rank <= {TOP_COUNTRIES}
+UNION ALL
+SELECT {year}, mes, operacion, 'top_tariff_codes', label, CAST(fob AS DOUBLE), rank FROM codes WHERE rank <= {TOP_CODES}
+UNION ALL
+SELECT {year}, mes, operacion, 'office_share', label, share, rank FROM kept_offices
+"""
+    out = items.sparkSession.sql(query, items=items, grid=grid)
+    return out.selectExpr(
+        "CAST(anio AS INT) AS anio", "CAST(mes AS INT) AS mes", "operacion", "panel", "label", "value", "rank"
+    )
+
+
 def raw_dashboard(raw: DataFrame, year: int = 2025, months=range(1, 13), ops=OPERATION_FILTERS) -> DataFrame:
     """Raw-feed dashboard rows (anio, mes, operacion, panel, label, value, rank) for every month and filter."""
     months = list(months)
     ops = list(ops)
     items = raw_item_rows(raw, year, months, ops).drop("operacion").withColumnRenamed("variant", "operacion")
-    part = ["mes", "operacion"]
-    grid = _grid(raw.sparkSession, year, months, ops)
-    kpis = grid.join(_kpis(items, part), part, "left")
-    kpi_rows = kpis.select(
-        "anio", "mes", "operacion",
-        F.explode(
-            F.array(
-                F.struct(F.lit("items").alias("panel"), F.coalesce("items", F.lit(0)).cast("double").alias("value")),
-                F.struct(F.lit("fob").alias("panel"), F.col("fob").cast("double").alias("value")),
-                F.struct(F.lit("iva_usd").alias("panel"), F.col("iva_usd").cast("double").alias("value")),
-            )
-        ).alias("p"),
-    ).select(
-        "anio", "mes", "operacion", F.col("p.panel").alias("panel"), F.lit(None).cast("string").alias("label"),
-        F.col("p.value").alias("value"), F.lit(None).cast("int").alias("rank"),
-    )
-    year_col = F.lit(year).alias("anio")
-    countries = _top_countries(items, part).select(
-        year_col, "mes", "operacion", F.lit("top_countries").alias("panel"), F.col("pais").alias("label"),
-        F.col("fob").cast("double").alias("value"), "rank",
-    )
-    codes = _top_codes(items, part).select(
-        year_col, "mes", "operacion", F.lit("top_tariff_codes").alias("panel"), F.col("posicion").alias("label"),
-        F.col("fob").cast("double").alias("value"), "rank",
-    )
-    offices = _office_share(items, part).select(
-        year_col, "mes", "operacion", F.lit("office_share").alias("panel"), F.col("aduana").alias("label"),
-        F.col("share_pct").alias("value"), "rank",
-    )
-    return kpi_rows.unionByName(countries).unionByName(codes).unionByName(offices).select(
-        F.col("anio").cast("int").alias("anio"), F.col("mes").cast("int").alias("mes"), *PANEL_COLUMNS[2:]
-    )
+    return dashboard_panels(items, _grid(raw.sparkSession, year, months, ops), year, with_descriptions=True)
 
 
 def raw_month_verification(raw: DataFrame, year: int = 2025, month: int = 1, op: str | None = None) -> DataFrame:
@@ -225,39 +252,7 @@ def gold_dashboard(star: Star, year: int = 2025, months=range(1, 13), ops=OPERAT
             F.col("fob_usd").alias("fob_dolar"), F.col("impuesto_iva_real_usd").alias("iva_usd"),
         )
     )
-    part = ["mes", "operacion"]
-    grid = _grid(star.fact.sparkSession, year, months, ops)
-    kpis = grid.join(_kpis(items, part), part, "left")
-    kpi_rows = kpis.select(
-        "anio", "mes", "operacion",
-        F.explode(
-            F.array(
-                F.struct(F.lit("items").alias("panel"), F.coalesce("items", F.lit(0)).cast("double").alias("value")),
-                F.struct(F.lit("fob").alias("panel"), F.col("fob").cast("double").alias("value")),
-                F.struct(F.lit("iva_usd").alias("panel"), F.col("iva_usd").cast("double").alias("value")),
-            )
-        ).alias("p"),
-    ).select(
-        "anio", "mes", "operacion", F.col("p.panel").alias("panel"), F.lit(None).cast("string").alias("label"),
-        F.col("p.value").alias("value"), F.lit(None).cast("int").alias("rank"),
-    )
-    year_col = F.lit(year).alias("anio")
-    countries = _top_countries(items, part).select(
-        year_col, "mes", "operacion", F.lit("top_countries").alias("panel"), F.col("pais").alias("label"),
-        F.col("fob").cast("double").alias("value"), "rank",
-    )
-    code_sums = items.where(F.col("posicion").isNotNull()).groupBy(*part, "posicion").agg(F.sum("fob_dolar").alias("fob"))
-    codes = _ranked(code_sums, part, "posicion", "fob", TOP_CODES).select(
-        year_col, "mes", "operacion", F.lit("top_tariff_codes").alias("panel"), F.col("posicion").alias("label"),
-        F.col("fob").cast("double").alias("value"), "rank",
-    )
-    offices = _office_share(items, part).select(
-        year_col, "mes", "operacion", F.lit("office_share").alias("panel"), F.col("aduana").alias("label"),
-        F.col("share_pct").alias("value"), "rank",
-    )
-    return kpi_rows.unionByName(countries).unionByName(codes).unionByName(offices).select(
-        F.col("anio").cast("int").alias("anio"), F.col("mes").cast("int").alias("mes"), *PANEL_COLUMNS[2:]
-    )
+    return dashboard_panels(items, _grid(star.fact.sparkSession, year, months, ops), year, with_descriptions=False)
 
 
 # Allowed |gold − raw|: VAT per item of the month, shares, everything else exact.
