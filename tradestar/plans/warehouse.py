@@ -216,9 +216,9 @@ def build_fact_table(wh: Warehouse, batch_id: str = DEFAULT_BATCH_ID, dim_rows:
     return wh.write(stored, FACT_TABLE, [PERIOD_COL])
 
 
-def store_monthly_revenue(wh: Warehouse) -> int:
+def store_monthly_revenue(wh: Warehouse, star: Star | None = None) -> int:
     """Store the monthly totals of the item view, replacing earlier contents."""
-    view = item_analysis_view(wh.star())
+    view = item_analysis_view(star or wh.star())
     return wh.write(monthly_revenue_table(view).coalesce(1), MONTHLY_TABLE)
 
 
@@ -233,9 +233,9 @@ def export_star_parquet(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(results, "table_name string, rows_written bigint, status string")
 
 
-def run_post_load_audit(wh: Warehouse) -> DataFrame:
+def run_post_load_audit(wh: Warehouse, star: Star | None = None) -> DataFrame:
     """Run every audit over the stored tables and store the findings; returns them."""
-    star = wh.star()
+    star = star or wh.star()
     fact = star.fact.select(*FACT_COLUMNS)
     audit = post_load_audit(star.silver, star.dims, fact, wh.tables(), star._rows)
     path = wh.report_path("post_load_audit")
@@ -275,7 +275,8 @@ def full_warehouse_load(
     dims = store_dimensions(wh)
     counts.update(dims)
     counts[FACT_TABLE] = build_fact_table(wh, batch_id, dim_rows=dims)
-    counts[MONTHLY_TABLE] = store_monthly_revenue(wh)
+    star = Star(fact=wh.read_fact(), dims=wh.dims(), silver=wh.read(SILVER_TABLE), _rows=dict(dims))
+    counts[MONTHLY_TABLE] = store_monthly_revenue(wh, star)
     export_star_parquet(wh)
-    run_post_load_audit(wh)
+    run_post_load_audit(wh, star)
     return table_row_counts(wh, counts)
