@@ -9,7 +9,8 @@ from pathlib import Path
 
 import pytest
 
-from tradestar.sources.feed import FeedError, scan_csv_batch
+from tradestar.plans.feed_quality import normalize_feed_headers
+from tradestar.sources.feed import FeedError, read_feed_tables, scan_csv_batch
 
 
 def _write(folder: Path, name: str, text: str) -> str:
@@ -53,3 +54,25 @@ def test_wrong_delimiter_is_an_error(spark, tmp_path):
     path = _write(tmp_path, "2025_02.csv", "DESPACHO CIFRADO;ITEM\r\nA;1\r\n")
     with pytest.raises(FeedError):
         scan_csv_batch(spark, [path])
+
+
+def test_parquet_layouts_align_by_name(spark, tmp_path):
+    # Two made-up layouts: different header spelling and order, one column missing.
+    first = spark.createDataFrame([("A", "1", "x")], "`DESPACHO CIFRADO` string, ITEM string, DESTINACION string")
+    second = spark.createDataFrame([("2", "B", "note")], "`Item` string, `Despacho Cifrado ` string, Observaciones string")
+    first.write.parquet(str(tmp_path / "a"))
+    second.write.parquet(str(tmp_path / "b"))
+    df = read_feed_tables(spark, [str(tmp_path / "a"), str(tmp_path / "b")], spread=False)
+    rows = {r.despacho_cifrado: r.asDict() for r in df.collect()}
+    assert rows["A"] == {"despacho_cifrado": "A", "item": "1", "destinacion": "x", "observaciones": None}
+    assert rows["B"] == {"despacho_cifrado": "B", "item": "2", "destinacion": None, "observaciones": "note"}
+
+
+def test_header_listing_flags_collisions(spark):
+    tables = {"t": spark.createDataFrame([], "`Fob Dolar` string, `FOB DOLAR ` string, `DESCRIPCIÓN` string")}
+    rows = [tuple(r) for r in normalize_feed_headers(spark, tables).orderBy("position").collect()]
+    assert rows == [
+        ("t", 1, "Fob Dolar", "fob_dolar", True),
+        ("t", 2, "FOB DOLAR ", "fob_dolar", True),
+        ("t", 3, "DESCRIPCIÓN", "descripcin", False),
+    ]
