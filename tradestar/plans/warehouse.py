@@ -156,7 +156,8 @@ def create_warehouse_tables(wh: Warehouse) -> list[str]:
     schemas = table_schemas()
     # Unpartitioned, so each empty table still carries a schema file.
     run_concurrently(
-        {name: partial(write_parquet, spark.createDataFrame([], schema), wh.table_path(name)) for name, schema in schemas.items()}
+        {name: partial(write_parquet, spark.createDataFrame([], schema), wh.table_path(name)) for name, schema in schemas.items()},
+        workers=len(schemas),
     )
     return list(schemas)
 
@@ -188,7 +189,7 @@ def store_dimensions(wh: Warehouse) -> dict[str, int]:
     silver = wh.read(SILVER_TABLE)
     write_parquet(dimension_members(silver), wh.table_path(MEMBERS_TABLE))
     dims = build_all_dimensions(silver, members=wh.read(MEMBERS_TABLE))
-    sizes = run_concurrently({name: partial(wh.write, df, name) for name, df in dims.items()})
+    sizes = run_concurrently({name: partial(wh.write, df, name) for name, df in dims.items()}, workers=len(dims))
     # Recorded for the broadcast size checks of later steps and reports.
     wh.write(wh.spark.createDataFrame(list(sizes.items()), "dimension string, members bigint"), SIZES_TABLE)
     return sizes
@@ -228,7 +229,7 @@ def export_star_parquet(wh: Warehouse) -> DataFrame:
         name: partial(write_parquet, wh.read(name), wh.gold_path(name), [PERIOD_COL] if name == FACT_TABLE else [])
         for name in GOLD_TABLES
     }
-    rows = run_concurrently(tasks)
+    rows = run_concurrently(tasks, workers=len(tasks))
     results = [(name, rows[name], "ok") for name in GOLD_TABLES]
     return wh.spark.createDataFrame(results, "table_name string, rows_written bigint, status string")
 
