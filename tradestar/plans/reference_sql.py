@@ -411,6 +411,67 @@ WHERE destinacion IS NOT NULL AND destinacion NOT IN (SELECT CD FROM destination
 GROUP BY 1
 """
 
+_ALL_FEED_COLUMNS = (
+    "despacho_cifrado", "operacion", "destinacion", "regimen", "oficializacion", "cancelacion", "anio", "mes",
+    "aduana", "cotizacion", "medio_transporte", "canal", "item", "pais_origen", "pais_procedenciadestino", "uso",
+    "unidad_medida_estadistica", "cantidad_estadistica", "kilo_neto", "kilo_bruto", "fob_dolar", "flete_dolar",
+    "seguro_dolar", "imponible_dolar", "imponible_gs", "ajuste_a_incluir", "ajuste_a_deducir", "posicion", "rubro",
+    "desc_capitulo", "desc_partida", "desc_posicion", "mercaderia", "marca_item", "acuerdo", "numero_subitem",
+    "cantidad_subitem", "precion_unitario_subitem", "sub_item_desc", "sub_item_marca", "derecho", "isc", "servicio",
+    "renta", "iva", "otros", "total", "observaciones",
+)
+
+DUPLICATE_FEED_LINES_SQL = f"""
+SELECT despacho_cifrado, item, numero_subitem, count(*) AS copies, count(DISTINCT source_file) AS files,
+       count(DISTINCT source_file) = 1 AS same_file
+FROM (SELECT * FROM customs_lines UNION ALL BY NAME SELECT * FROM customs_lines_next)
+GROUP BY {', '.join(_ALL_FEED_COLUMNS)}
+HAVING count(*) > 1
+"""
+
+
+def _coercion_for(table: str, columns: tuple[str, ...]) -> str:
+    parts = []
+    for c in columns:
+        if c in ("oficializacion", "cancelacion"):
+            fails = f"{c} IS NOT NULL AND {_DATE.format(c=c)} IS NULL"
+        elif c in ("item", "numero_subitem"):
+            fails = f"{c} IS NOT NULL AND try_cast({c} AS INTEGER) IS NULL"
+        else:
+            fails = f"{c} IS NOT NULL AND try_cast(replace({c}, ',', '.') AS DECIMAL(28,8)) IS NULL"
+        parts.append(
+            f"SELECT source_file, '{c}' AS column_name, count({c}) AS non_null, count(*) FILTER (WHERE {fails}) AS failed "
+            f"FROM {table} GROUP BY source_file"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+_CHECKED = (*_DECIMALS, "oficializacion", "cancelacion", "item", "numero_subitem")
+
+COERCION_REPORT_SQL = (
+    _coercion_for("customs_lines", _CHECKED) + "\nUNION ALL\n" + _coercion_for("customs_lines_next", _CHECKED) + "\n"
+)
+
+AUDIT_CALENDAR_SQL = FEED_CTES + """
+, dates AS (SELECT oficializacion AS fecha FROM silver UNION SELECT cancelacion FROM silver)
+SELECT 'calendar' AS "check", 'null_dates' AS subject, '0' AS value, true AS passed
+UNION ALL SELECT 'calendar', 'min_date', strftime(min(fecha), '%Y-%m-%d'), NULL FROM dates
+UNION ALL SELECT 'calendar', 'max_date', strftime(max(fecha), '%Y-%m-%d'), NULL FROM dates
+UNION ALL SELECT 'calendar', 'distinct_years', CAST(count(DISTINCT year(fecha)) AS VARCHAR), NULL FROM dates
+"""
+
+AUDIT_OPERATION_FLAGS_SQL = FEED_CTES + """
+, ops AS (SELECT DISTINCT operacion FROM silver WHERE operacion IS NOT NULL)
+SELECT 'operation_flags' AS "check", 'importacion' AS subject,
+       CAST(count(*) FILTER (WHERE starts_with(operacion, 'IMPORT')) AS VARCHAR) AS value,
+       count(*) FILTER (WHERE starts_with(operacion, 'IMPORT')) = 1 AS passed
+FROM ops
+UNION ALL
+SELECT 'operation_flags', 'exportacion', CAST(count(*) FILTER (WHERE starts_with(operacion, 'EXPORT')) AS VARCHAR),
+       count(*) FILTER (WHERE starts_with(operacion, 'EXPORT')) = 1
+FROM ops
+"""
+
 # Job name → reference SQL.
 REFERENCE_SQL = {
     "total_fob": TOTAL_FOB_SQL,
@@ -442,4 +503,8 @@ REFERENCE_SQL = {
     "audit_measures": AUDIT_MEASURES_SQL,
     "audit_business_keys": AUDIT_BUSINESS_KEYS_SQL,
     "unknown_destination_codes": UNKNOWN_DESTINATION_CODES_SQL,
+    "duplicate_feed_lines": DUPLICATE_FEED_LINES_SQL,
+    "coercion_report": COERCION_REPORT_SQL,
+    "audit_calendar": AUDIT_CALENDAR_SQL,
+    "audit_operation_flags": AUDIT_OPERATION_FLAGS_SQL,
 }
