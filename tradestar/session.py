@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -50,14 +51,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, as the cluster names it.
 
-    Only when the session names none (a local run) is a fresh local folder
-    made and set, so ``DataFrame.checkpoint`` works there too.
+    A local session that names none gets a fresh folder on this machine. On a
+    cluster that would scatter the files over the executors' disks, so there a
+    missing ``spark.checkpoint.dir`` is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    root = checkpoint_root(spark) or tempfile.mkdtemp(prefix="tradestar-")
+    root = checkpoint_root(spark)
+    if root is None:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="tradestar-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir()
 
