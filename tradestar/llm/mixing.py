@@ -20,6 +20,9 @@ from tradestar.session import ensure_checkpoint_dir
 #: Steps per unit of the sampling key; a source's last step holds about this fraction of its documents.
 STEPS = 4096
 
+#: Documents picked by size to close the gap between a source's sample and its budget.
+CLOSING = 3
+
 ALPHANUMERIC = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 PLAIN = ALPHANUMERIC + b" \t\n\v\f\r" + bytes(range(128, 256))
 
@@ -79,8 +82,8 @@ def mix_sources(
     (of the source), times and taken (words); with ``keep_rows`` also the
     document itself, for :func:`repeat_documents`.
     All documents are taken ``target // source_size`` times; the rest of the
-    target is filled in key order while documents fit, and one more closes the
-    gap. The same input and seed give the same mix. A null source is a
+    target is filled in key order while documents fit, and a few more close
+    the gap. The same input and seed give the same mix. A null source is a
     source; repeated rows draw the same key and go together; an empty table
     stays empty. One total per source passes through Spark's driver.
     """
@@ -108,15 +111,20 @@ def mix_sources(
         F.coalesce(F.max(F.when(fits, F.col("key"))), F.lit(-1.0)).alias("last_key"),
         (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.first("before"))).alias("gap"),
     ).checkpoint()
-    # One more document closes what gap is left: the one whose size comes closest.
-    later = small.join(cut, "origin").where("step > last_step or (step = last_step and key > last_key)")
-    later = later.withColumn("misses", F.abs(F.col("size") - F.col("gap"))).where("misses < gap")
-    closing = later.groupBy("origin").agg(F.min(F.struct("misses", "key")).getField("key").alias("closing_key"))
-    budgets = budgets.join(cut.drop("gap"), "origin", "left").join(closing, "origin", "left").checkpoint()
+    # A few more documents close the gap that is left: each time the largest that still fits.
+    later = small.join(cut.drop("gap"), "origin").where("step > last_step or (step = last_step and key > last_key)")
+    gaps = cut.select("origin", "gap", F.array().cast("array<double>").alias("closing"))
+    for _ in range(CLOSING):
+        fitting = later.join(gaps, "origin").where("size > 0 and size <= gap and not array_contains(closing, key)")
+        best = fitting.groupBy("origin").agg(F.max(F.struct("size", "key")).alias("best"))
+        left = F.col("gap") - F.coalesce("best.size", F.lit(0))
+        closing = F.array_compact(F.concat("closing", F.array("best.key")))
+        gaps = gaps.join(best, "origin", "left").select("origin", left.alias("gap"), closing.alias("closing")).checkpoint()
+    budgets = budgets.join(cut.drop("gap"), "origin", "left").join(gaps.drop("gap"), "origin", "left").checkpoint()
 
     drawn = _drawn(docs, id_col, source_col, text_col, seed, keep_rows=True) if keep_rows else small
     more = (F.col("step") < F.col("last_step")) | ((F.col("step") == F.col("last_step")) & (F.col("key") <= F.col("last_key")))
-    more = F.coalesce(more, F.lit(False)) | F.coalesce(F.col("key") == F.col("closing_key"), F.lit(False))
+    more = F.coalesce(more, F.lit(False)) | F.coalesce(F.array_contains("closing", F.col("key")), F.lit(False))
     times = F.col("epochs") + more.cast("int")
     mixed = drawn.join(budgets, "origin").withColumn("times", times)
     return mixed.select(

@@ -18,12 +18,16 @@ from tradestar.llm.text_columns import add_text_columns, fold, unfold
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 WINDOW = 5
 
 #: A text fails outright below this many words, or above this percentage of words in repeated windows.
 LEAST_WORDS = 10
 MOST_REPEATED_PCT = 20
 
+#: Rules are set so wide that they fault a good document no more often than this.
+MOST_FALSE_ALARMS = 0.01
+
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -39,6 +43,7 @@ class Rule:
 
 RULES = (
     Rule("symbols per word", lambda m: m["n_symbols"] / m["n_words"], 0.05, 0.25),
+    Rule("punctuation and symbols per word", lambda m: m["n_marks"] / m["n_words"], 0.4, 0.75),
     Rule("words in repeated windows", lambda m: m["n_repeat_words"] / m["n_words"], 0.05, 0.2),
     Rule("words that repeat the one before", lambda m: m["n_stutters"] / m["n_words"], 0.05, 0.2),
     Rule("capitals per letter", lambda m: m["n_capitals"] / max(1, m["n_letters"]), 0.25, 0.6),
@@ -89,6 +94,7 @@ def measure(text: bytes) -> dict[str, float]:
         "n_stutters": sum(map(bytes.__eq__, words[1:], words)),
         "n_letters": len(letters),
         "n_capitals": len(letters.translate(None, b"abcdefghijklmnopqrstuvwxyz")),
+        "n_marks": len(text) - len(text.translate(None, MARKS)),
         "n_exclamations": text.count(b"!"),
         "n_lines": len(lines),
     }
@@ -124,6 +130,7 @@ def fit_posteriors(patterns: dict[str, int], steps: int = 100) -> dict[str, floa
         held = of * n[:, None]
         # A pseudo-vote each way keeps rules that never fire away from certainty.
         says_bad = (held.T @ bad + [[0.001], [0.25]]) / (held.T @ (good + bad) + 1)
+        says_bad[0] = np.minimum(says_bad[0], MOST_FALSE_ALARMS)
         share = (held.sum(axis=0) + 1) / (n.sum() + 2)
     return dict(zip(keys, of[:, 0].tolist()))
 
