@@ -43,7 +43,7 @@ class Rule:
 
 RULES = (
     Rule("symbols per word", lambda m: m["n_symbols"] / m["n_words"], 0.05, 0.25),
-    Rule("punctuation and symbols per word", lambda m: m["n_marks"] / m["n_words"], 0.4, 0.75),
+    Rule("punctuation and symbols per word", lambda m: m["n_marks"] / m["n_words"], 0.3, 0.45),
     Rule("words in repeated windows", lambda m: m["n_repeat_words"] / m["n_words"], 0.05, 0.2),
     Rule("words that repeat the one before", lambda m: m["n_stutters"] / m["n_words"], 0.05, 0.2),
     Rule("capitals per letter", lambda m: m["n_capitals"] / max(1, m["n_letters"]), 0.25, 0.6),
