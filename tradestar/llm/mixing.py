@@ -100,22 +100,23 @@ def mix_sources(
     ]
     budgets = spark.createDataFrame(plan, "origin string, source_size long, target double, epochs int, rest double")
 
+    # Tables with one row per source are sent to all tasks, as their totals came through the driver.
     # The step in which each source's budget runs out, and the last key that still fits.
     before = F.sum("size").over(Window.partitionBy("origin").orderBy("step")) - F.col("size")
-    running = steps.withColumn("before", before).join(budgets, "origin").where("before <= rest and rest < before + size")
+    running = steps.withColumn("before", before).join(F.broadcast(budgets), "origin").where("before <= rest and rest < before + size")
     last = running.select("origin", F.col("step").alias("last_step"), "before", "rest")
     own = F.sum("size").over(Window.partitionBy("origin").orderBy("key"))
-    inside = small.join(last, "origin").where("step = last_step").withColumn("sum", F.col("before") + own)
+    inside = small.join(F.broadcast(last), "origin").where("step = last_step").withColumn("sum", F.col("before") + own)
     fits = F.col("sum") <= F.col("rest")
     cut = inside.groupBy("origin", "last_step").agg(
         F.coalesce(F.max(F.when(fits, F.col("key"))), F.lit(-1.0)).alias("last_key"),
         (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.first("before"))).alias("gap"),
     ).checkpoint()
     # A few more documents close the gap that is left: each time the largest that still fits.
-    later = small.join(cut.drop("gap"), "origin").where("step > last_step or (step = last_step and key > last_key)")
+    later = small.join(F.broadcast(cut.drop("gap")), "origin").where("step > last_step or (step = last_step and key > last_key)")
     gaps = cut.select("origin", "gap", F.array().cast("array<double>").alias("closing"))
     for _ in range(CLOSING):
-        fitting = later.join(gaps, "origin").where("size > 0 and size <= gap and not array_contains(closing, key)")
+        fitting = later.join(F.broadcast(gaps), "origin").where("size > 0 and size <= gap and not array_contains(closing, key)")
         best = fitting.groupBy("origin").agg(F.max(F.struct("size", "key")).alias("best"))
         left = F.col("gap") - F.coalesce("best.size", F.lit(0))
         closing = F.array_compact(F.concat("closing", F.array("best.key")))
@@ -126,7 +127,7 @@ def mix_sources(
     more = (F.col("step") < F.col("last_step")) | ((F.col("step") == F.col("last_step")) & (F.col("key") <= F.col("last_key")))
     more = F.coalesce(more, F.lit(False)) | F.coalesce(F.array_contains("closing", F.col("key")), F.lit(False))
     times = F.col("epochs") + more.cast("int")
-    mixed = drawn.join(budgets, "origin").withColumn("times", times)
+    mixed = drawn.join(F.broadcast(budgets), "origin").withColumn("times", times)
     return mixed.select(
         "doc_id", "source", "size", "source_size", "target", "times", (F.col("times") * F.col("size")).alias("taken"),
         *(["row", "text"] if keep_rows else []),
