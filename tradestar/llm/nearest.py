@@ -22,15 +22,15 @@ from tradestar.session import ensure_checkpoint_dir
 
 #: Vectors that the centroids are fitted on, and vectors of the sample per centroid.
 SAMPLE = 40_000
-PER_LIST = 40
+PER_LIST = 150
 
 #: Neighbours of a centroid in the graph, and centroids that a walk keeps.
 DEGREE = 24
-KEPT = 48
+KEPT = 80
 
-#: A vector enters, and a query reads, lists up to this many times as far as the nearest; at most so many.
-ENTER_RATIO, ENTER_MOST = 1.08, 4
-READ_RATIO, READ_MOST = 1.35, 32
+#: A vector enters, and a query reads, lists up to this many times as far as the nearest; at least and at most so many.
+ENTER_RATIO, ENTER_LEAST, ENTER_MOST = 1.08, 1, 4
+READ_RATIO, READ_LEAST, READ_MOST = 1.35, 24, 64
 
 #: Vectors of a list, and queries, that are compared in one go; longer lists are cut into blocks.
 BLOCK = 4096
@@ -111,22 +111,25 @@ def valid_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame
     return source.where(usable)
 
 
-def _lists(vectors: DataFrame, graph, ratio: float, most: int, sizes: dict[int, int] | None, least: int) -> DataFrame:
+def _lists(vectors: DataFrame, graph, limits: tuple[float, int, int], sizes: dict[int, int] | None = None, enough: int = 0) -> DataFrame:
     """``vectors`` with the lists they belong to or read: (vec_id, vector, list, place), place 0 for the nearest.
 
-    With ``sizes`` a query goes on to further lists until those hold ``least`` vectors.
+    With ``sizes`` a query goes on to further lists until those hold ``enough`` vectors.
     """
 
+    ratio, least, most = limits
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
                 own = np.stack(batch.column(1).to_numpy(zero_copy_only=False))
                 number, far = graph.value.nearest(own)
-                wanted = (far <= ratio * far[:, :1]) & (np.arange(far.shape[1]) < most)
+                place = np.arange(far.shape[1])
+                wanted = (far <= ratio * far[:, :1]) & (place < most) | (place < least)
                 if sizes is not None:
                     held = np.array([sizes.get(i, 0) for i in range(len(graph.value.centroids))])[number]
-                    wanted |= np.cumsum(held, axis=1) - held < least
+                    wanted |= np.cumsum(held, axis=1) - held < enough
                 row, place = np.nonzero(wanted & np.isfinite(far))
                 picked = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
@@ -177,10 +180,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
     points = np.stack(sample.combine_chunks().to_numpy(zero_copy_only=False))
     graph = spark.sparkContext.broadcast(build_graph(balanced_centroids(points)))
 
-    entered = _lists(rows, graph, ENTER_RATIO, ENTER_MOST, None, 0).checkpoint()
+    entered = _lists(rows, graph, (ENTER_RATIO, ENTER_LEAST, ENTER_MOST)).checkpoint()
     own = F.sum((F.col("place") == 0).cast("long"))
     filled = entered.groupBy("list").agg(F.count(F.lit(1)).alias("n"), own.alias("own")).collect()
-    read = _lists(asked, graph, READ_RATIO, READ_MOST, {r["list"]: r["own"] for r in filled}, k + 1).checkpoint()
+    read = _lists(asked, graph, (READ_RATIO, READ_LEAST, READ_MOST), {r["list"]: r["own"] for r in filled}, k + 1).checkpoint()
     # Long lists, and lists that many queries read, are compared block by block.
     spread = spark.createDataFrame([(r["list"], -(-r["n"] // BLOCK)) for r in filled], "list int, vector_blocks long")
     crowd = read.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("query_blocks"))
