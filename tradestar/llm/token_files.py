@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradestar.llm.binary_files import read_files, remove_own, scratch_path, write_rows
-from tradestar.llm.tokenizing import ID_DTYPE, crc32, default_tokenizer, encoder
+from tradestar.llm.tokenizing import ID_DTYPE, crc32, default_tokenizer, encoder, vocabulary_size
 
 #: Sizes in bytes of the four codes that a control byte stands for.
 CODE_SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
@@ -90,29 +90,32 @@ def decode_file(content: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
             yield (doc if there else None), tokens[start:end]
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, ids): each whole text's ids and the end id, 32-bit little-endian."""
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, stored: np.dtype, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, ids): each whole text's ids and the end id, as little-endian integers of the type ``stored``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_path).encode, np.array([end_id], dtype=ID_DTYPE).tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
-                ids = [x + end for x in encode([t or b"" for t in batch.column(1).to_pylist()])]
+                ids = [
+                    np.frombuffer(x + end, ID_DTYPE).astype(stored).tobytes()
+                    for x in encode([t or b"" for t in batch.column(1).to_pylist()])
+                ]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     source = docs.select(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`").cast("binary"))
     return source.mapInArrow(run, "doc_id long, ids binary")
 
 
-def token_counts(ids: DataFrame) -> list[tuple[int, int]]:
+def token_counts(ids: DataFrame, stored: np.dtype) -> list[tuple[int, int]]:
     """(token, occurrences) over all documents, most frequent first; as long as the vocabulary at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for x in batch.column(0):
-                n = np.bincount(np.frombuffer(x.as_buffer(), ID_DTYPE), minlength=len(total))
+                n = np.bincount(np.frombuffer(x.as_buffer(), stored), minlength=len(total))
                 n[: len(total)] += total
                 total = n
         seen = np.flatnonzero(total)
@@ -129,7 +132,7 @@ def write_token_files(
     end_id: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
-    tokens_per_file: int = 24_000_000,
+    tokens_per_file: int = 12_000_000,
     tokens_per_block: int = 500_000,
 ) -> None:
     """Tokenize whole texts and write them to new files under ``path``, in ascending id order.
@@ -139,9 +142,12 @@ def write_token_files(
     """
     spark = docs.sparkSession
     store = scratch_path(spark, "token-ids")
-    tokenize(docs, tokenizer_path or default_tokenizer(), end_id, id_col, text_col).write.option("compression", "zstd").parquet(store)
+    tokenizer_path = tokenizer_path or default_tokenizer()
+    # Half the bytes to store and to sort wherever the vocabulary allows.
+    stored = np.dtype("<u2") if max(end_id, vocabulary_size(tokenizer_path) - 1) < 1 << 16 else ID_DTYPE
+    tokenize(docs, tokenizer_path, end_id, stored, id_col, text_col).write.option("compression", "zstd").parquet(store)
     ids = spark.read.parquet(store)
-    counts = token_counts(ids)
+    counts = token_counts(ids, stored)
     by_rank = np.array([t for t, _ in counts], dtype=ID_DTYPE)
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, dtype=ID_DTYPE)
     ranks[by_rank] = np.arange(len(by_rank))
@@ -154,7 +160,7 @@ def write_token_files(
                 begun = True
                 yield out(b"TOKV" + struct.pack("<I", len(by_rank)) + by_rank.tobytes())
             for doc, x in zip(batch.column(0).to_pylist(), batch.column(1)):
-                codes = ranks[np.frombuffer(x.as_buffer(), ID_DTYPE)]
+                codes = ranks[np.frombuffer(x.as_buffer(), stored)]
                 held.append((doc, codes))
                 size += len(codes)
                 if size >= tokens_per_block:

@@ -17,7 +17,7 @@ import numpy as np
 ID_DTYPE = np.dtype("<u4")
 
 #: Pieces remembered per worker, about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 _ENCODERS: dict[str, TextEncoder] = {}
 
@@ -34,6 +34,12 @@ def encoder(path: str) -> TextEncoder:
     return _ENCODERS[path]
 
 
+def vocabulary_size(path: str) -> int:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size()
+
+
 def crc32(ids: bytes) -> int:
     return zlib.crc32(ids)
 

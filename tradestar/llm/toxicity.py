@@ -129,6 +129,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(tops @ self.top[:-1] + self.top[-1], -30, 30)))
 
 
+def disguised(word: str) -> list[str]:
+    """The word with a letter inserted and with one doubled, as people write to pass a filter."""
+    half = len(word) // 2
+    return [word[:half] + "x" + word[half:], word[:half] + word[half - 1 :]]
+
+
 def top_scores(scores: list[float]) -> list[float]:
     """The largest scores first, within -2 and 2; -2 stands for words that aren't there."""
     first = sorted(scores, reverse=True)[:TOP]
@@ -160,10 +166,12 @@ def fit_toxicity(sample: list[tuple[bytes, int]], rounds: int = 3) -> ToxicityMo
         tables = kernel_tables(marks)
         values, vectors = np.linalg.eigh(apply_table(tables, marks).astype(float))
         root = vectors @ np.diag(np.where(values > 1e-6, 1 / np.sqrt(np.maximum(values, 1e-6)), 0)) @ vectors.T
-        words = insults + others
+        hidden = [v for w in insults for v in disguised(w)]
+        words = insults + hidden + others
         x = np.concatenate([apply_table(tables, words[i : i + 500]) for i in range(0, len(words), 500)]) @ root
-        y = np.r_[np.ones(len(insults)), -np.ones(len(others))]
-        weight = np.r_[[found[w] / sum(found[v] for v in insults) for w in insults], np.full(len(others), 1 / len(others))]
+        y = np.r_[np.ones(len(insults) + len(hidden)), -np.ones(len(others))]
+        share = np.array([found[w] for w in insults]) / sum(found[w] for w in insults)
+        weight = np.r_[share, np.repeat(share, 2) / 4, np.full(len(others), 1 / max(1, len(others)))]
         w = fit_svm(x, y, weight)
         model = ToxicityModel((tables @ (root @ w[:-1])).astype(np.float32), float(w[-1]), np.zeros(TOP + 1))
         seen = sorted(toxic.keys() | clean.keys())
