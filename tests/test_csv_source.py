@@ -62,7 +62,7 @@ def test_parquet_layouts_align_by_name(spark, tmp_path):
     second = spark.createDataFrame([("2", "B", "note")], "`Item` string, `Despacho Cifrado ` string, Observaciones string")
     first.write.parquet(str(tmp_path / "a"))
     second.write.parquet(str(tmp_path / "b"))
-    df = read_feed_tables(spark, [str(tmp_path / "a"), str(tmp_path / "b")], spread=False)
+    df = read_feed_tables(spark, [str(tmp_path / "a"), str(tmp_path / "b")])
     rows = {r.despacho_cifrado: r.asDict() for r in df.collect()}
     assert rows["A"] == {"despacho_cifrado": "A", "item": "1", "destinacion": "x", "observaciones": None}
     assert rows["B"] == {"despacho_cifrado": "B", "item": "2", "destinacion": None, "observaciones": "note"}

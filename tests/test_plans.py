@@ -51,11 +51,31 @@ def test_label_joins_broadcast_the_dimension(spark, star):
 
 
 def test_fact_build_flags_by_aggregate_and_broadcasts_lookups(spark, star):
-    rows = {name: star.rows(name) for name in star.dims}
-    plan = _plan(spark, build_fact(star.silver, star.dims, DEFAULT_BATCH_ID, dim_rows=rows))
+    plan = _plan(spark, build_fact(star.silver, star.dims, DEFAULT_BATCH_ID))
     assert plan.count("BroadcastHashJoin") >= 11
     # The first-line flag is a combined min per item joined back, not a window
     # that would hold a hot item's lines in one task.
     assert "Window" not in plan
     assert "partial_min" in plan
     assert "_metadata.row_index" in plan or "row_index" in plan
+
+
+def test_lookups_without_broadcast_give_the_same_fact(spark, star):
+    columns = [c for c in star.fact.columns if c.endswith("_key")] + ["despacho_id", "item_nro", "fob_usd"]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = build_fact(star.silver, star.dims, DEFAULT_BATCH_ID).select(columns)
+        assert "BroadcastHashJoin" not in _plan(spark, shuffled)
+        assert shuffled.exceptAll(star.fact.select(columns)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_dashboard_reads_the_fact_once(spark, star):
+    assert _plan(spark, reports.dashboard_dataset(star)).split("== Physical Plan ==")[-1].count("fob_usd:decimal") == 1
+
+
+def test_fact_files_follow_the_months_not_the_tasks(star):
+    months = star.fact.select("periodo").distinct().count()
+    assert len(star.fact.inputFiles()) == months

@@ -13,9 +13,9 @@ from __future__ import annotations
 # Silver type of every decimal measure: exact, wide enough for guaraníes.
 SILVER_DECIMAL = "decimal(28,8)"
 
-# Day/month/year with one or two digits for day and month; a time part
-# after white space is ignored.
-DAY_FIRST_PATTERN = r"^\s*(\d{1,2}/\d{1,2}/\d{4})(\s.*)?$"
+# Day/month/year with one or two digits for day and month; a time of day may
+# follow and is ignored, any other text makes the value unreadable.
+DAY_FIRST_PATTERN = r"^\s*(\d{1,2}/\d{1,2}/\d{4})(\s+\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?\s*$"
 
 # The feed writes the Ñ of ESPAÑA as a backslash; this is the one repair the
 # cleaning applies, as (broken text, repaired text).
@@ -72,7 +72,7 @@ def int_parse_fails(expr: str) -> str:
 
 def strip_code_prefix(expr: str, sep: str = " - ") -> str:
     """Text after the last ``sep``, white space trimmed at both ends; the whole value without one."""
-    return f"regexp_replace(substring_index({expr}, {lit(sep)}, -1), '^\\\\s+|\\\\s+$', '')"
+    return f"regexp_replace(substring_index({expr}, {lit(sep)}, -1), '(?U)^\\\\s+|\\\\s+$', '')"
 
 
 def repair_text(expr: str, repairs=TEXT_REPAIRS) -> str:

@@ -21,9 +21,9 @@ from tradestar.plans import warehouse as wh_mod
 from tradestar.plans.fact import FACT_COLUMNS
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver
 from tradestar.session import checkpoint_root, ensure_checkpoint_dir
-from tradestar.sources.feed import FEED_TABLES, LOOKUP_TABLE, load_lookup, read_feed_tables
+from tradestar.sources.feed import FEED_TABLES, LOOKUP_TABLE, align_by_name, load_lookup, read_csv_records, read_feed_tables
 
-_LOADED: dict[tuple[str, str], str] = {}
+_LOADED: dict[tuple[str, str, str], str] = {}
 _STARS: dict[tuple[int, str], object] = {}
 
 
@@ -45,9 +45,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _root_for(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/tradestar/{purpose}-{tag}"
+def _state_of(spark: SparkSession, data_dir: str) -> str:
+    """A short text that changes whenever a feed file or the dictionary does."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in (*feed_paths(data_dir), lookup_path(data_dir)):
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(conf)
+        if fs.exists(target):
+            found += [f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(target)]
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
 def _fresh_root(spark: SparkSession, purpose: str) -> str:
@@ -55,14 +62,13 @@ def _fresh_root(spark: SparkSession, purpose: str) -> str:
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> wh_mod.Warehouse:
-    """The warehouse loaded from ``data_dir``; the load runs once per process."""
-    key = (shared_root(spark), data_dir)
-    root = _LOADED.get(key)
-    if root is None:
-        root = _root_for(spark, data_dir, "warehouse")
-        wh_mod.full_warehouse_load(wh_mod.Warehouse(spark, root), feed_paths(data_dir), lookup_path(data_dir))
-        _LOADED[key] = root
-    return wh_mod.Warehouse(spark, root)
+    """The warehouse loaded from ``data_dir``; loaded once per process and state of its files."""
+    key = (shared_root(spark), data_dir, _state_of(spark, data_dir))
+    if key not in _LOADED:
+        base = _fresh_root(spark, "warehouse")
+        wh_mod.publish_load(spark, base, feed_paths(data_dir), lookup_path(data_dir))
+        _LOADED[key] = base
+    return wh_mod.current_warehouse(spark, _LOADED[key])
 
 
 def _star(spark: SparkSession, data_dir: str):
@@ -92,6 +98,15 @@ def load_silver_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(wh_mod.SILVER_TABLE)
 
 
+def load_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean a delivery of CSV records, each read under its own file's header, into Silver staging."""
+    wh = wh_mod.Warehouse(spark, _fresh_root(spark, "csv-feed"))
+    headers, records = (spark.read.parquet(f"{data_dir.rstrip('/')}/feed_csv_{t}.parquet") for t in ("headers", "records"))
+    raw = align_by_name([read_csv_records(headers, records)], SILVER_COLUMNS)
+    wh.write(build_silver(raw), wh_mod.SILVER_TABLE)
+    return wh.read(wh_mod.SILVER_TABLE)
+
+
 def load_destination_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the destination dictionary with normalised, renamed headers and return it."""
     wh = wh_mod.Warehouse(spark, _fresh_root(spark, "lookup"))
@@ -204,60 +219,63 @@ def full_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole load again over the shared warehouse root, replacing whatever is there."""
-    root = _root_for(spark, data_dir, "warehouse")
-    _STARS.pop((id(spark), root), None)
-    out = wh_mod.full_warehouse_load(wh_mod.Warehouse(spark, root), feed_paths(data_dir), lookup_path(data_dir))
-    _LOADED[(shared_root(spark), data_dir)] = root
-    return out
+    """Load again over a warehouse that readers use; they keep the earlier tables until the new ones are complete."""
+    loaded_warehouse(spark, data_dir)
+    base = _LOADED[(shared_root(spark), data_dir, _state_of(spark, data_dir))]
+    return wh_mod.publish_load(spark, base, feed_paths(data_dir), lookup_path(data_dir))
+
+
+def publish_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse tables and the item view under their names in the schema ``dw``."""
+    return wh_mod.publish_sql_tables(loaded_warehouse(spark, data_dir))
 
 
 # Reports ------------------------------------------------------------------------
 
 
-def total_fob(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_fob(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Total item FOB of 2025."""
-    return reports.total_fob(_star(spark, data_dir))
+    return reports.total_fob(_star(spark, data_dir), year)
 
 
-def total_vat_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_vat_usd(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Total USD VAT of 2025's items."""
-    return reports.total_vat_usd(_star(spark, data_dir))
+    return reports.total_vat_usd(_star(spark, data_dir), year)
 
 
-def monthly_fob(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_fob(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Item FOB per registration month of 2025."""
-    return reports.monthly_fob(_star(spark, data_dir))
+    return reports.monthly_fob(_star(spark, data_dir), year)
 
 
-def top_origin_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_origin_countries(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """The ten origin countries with the largest item FOB in 2025."""
-    return reports.top_origin_countries(_star(spark, data_dir))
+    return reports.top_origin_countries(_star(spark, data_dir), year)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """The five goods descriptions with the largest item FOB in 2025."""
-    return reports.top_products(_star(spark, data_dir))
+    return reports.top_products(_star(spark, data_dir), year)
 
 
-def customs_office_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def customs_office_share(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """The five largest offices by item FOB in 2025 with shares of those five."""
-    return reports.customs_office_share(_star(spark, data_dir))
+    return reports.customs_office_share(_star(spark, data_dir), year)
 
 
-def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_dataset(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """The six dashboard panels of 2025 as one long table."""
-    return reports.dashboard_dataset(_star(spark, data_dir))
+    return reports.dashboard_dataset(_star(spark, data_dir), year)
 
 
-def import_export_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_export_split(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Item count and FOB per operation in 2025 with shares."""
-    return reports.import_export_split(_star(spark, data_dir))
+    return reports.import_export_split(_star(spark, data_dir), year)
 
 
-def tax_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def tax_composition(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """USD totals and shares of the four taxes on 2025's imports."""
-    return reports.tax_composition(_star(spark, data_dir))
+    return reports.tax_composition(_star(spark, data_dir), year)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,14 +283,14 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_categories(_star(spark, data_dir))
 
 
-def clearance_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def clearance_by_channel(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Clearance-day statistics per inspection channel in 2025."""
-    return reports.clearance_by_channel(_star(spark, data_dir))
+    return reports.clearance_by_channel(_star(spark, data_dir), year)
 
 
-def packaging_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def packaging_by_category(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Packaging weight, ratio, freight per kg and band per category in 2025."""
-    return reports.packaging_by_category(_star(spark, data_dir))
+    return reports.packaging_by_category(_star(spark, data_dir), year)
 
 
 def packaging_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,9 +303,9 @@ def packaging_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.packaging_kpis(reports.packaging_by_category(_star(spark, data_dir)))
 
 
-def fob_by_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def fob_by_agreement(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Item FOB of 2025 per operation and trade agreement."""
-    return reports.fob_by_agreement(_star(spark, data_dir))
+    return reports.fob_by_agreement(_star(spark, data_dir), year)
 
 
 def agreement_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,6 +318,22 @@ def top_origins_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_origins_all_time(reports.item_analysis_view(_star(spark, data_dir)))
 
 
+def clearance_by_office(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Clearance days per office and inspection channel."""
+    return reports.clearance_by_office(_star(spark, data_dir), year)
+
+
+def destination_regime_mix(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Item FOB per regime type of the destination code and operation."""
+    lookup = loaded_warehouse(spark, data_dir).read(wh_mod.LOOKUP_STORE)
+    return reports.destination_regime_mix(_star(spark, data_dir), lookup, year)
+
+
+def trade_balance_by_partner(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Imports, exports and their balance per partner country."""
+    return reports.trade_balance_by_partner(_star(spark, data_dir), year)
+
+
 # Audits -------------------------------------------------------------------------
 
 
@@ -307,7 +341,7 @@ def post_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post-load audit over the stored warehouse."""
     wh = loaded_warehouse(spark, data_dir)
     star = _star(spark, data_dir)
-    return audits.post_load_audit(star.silver, star.dims, star.fact.select(*FACT_COLUMNS), wh.tables(), star._rows)
+    return audits.post_load_audit(star.silver, star.dims, star.fact.select(*FACT_COLUMNS), wh.tables())
 
 
 def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,8 +410,8 @@ def late_filing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed lines sent more than once."""
-    return feed_quality.duplicate_feed_lines(_raw(spark, data_dir))
+    """Feed lines sent more than once, compared in every column that either layout has."""
+    return feed_quality.duplicate_feed_lines(read_feed_tables(spark, feed_paths(data_dir)))
 
 
 def item_amount_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,12 +47,12 @@ def collapse_long_tail(
     ``part, label, value, share_pct, total`` where ``total`` is the part's sum.
     """
     w = Window.partitionBy(part)
-    with_share = df.withColumn("total", F.sum(value).over(w)).withColumn(
-        "__pct", F.when(F.col("total") != 0, F.lit(100.0) * F.col(value).cast("double") / F.col("total").cast("double"))
-    )
-    kept = with_share.where(F.col("__pct") >= min_pct).select(part, label, value, "total")
+    # Compared as decimals, so that a share of exactly min_pct is kept.
+    enough = (F.col("total") > 0) & (F.col(value) * 100 >= F.col("total") * F.lit(Decimal(str(min_pct))))
+    with_share = df.withColumn("total", F.sum(value).over(w)).withColumn("__kept", F.coalesce(enough, F.lit(False)))
+    kept = with_share.where("__kept").select(part, label, value, "total")
     tail = (
-        with_share.where(~(F.col("__pct") >= min_pct) | F.col("__pct").isNull())
+        with_share.where("not __kept")
         .groupBy(part)
         .agg(F.sum(value).alias(value), F.first("total").alias("total"))
         .where(F.col(value) > 0)
@@ -72,13 +73,3 @@ def unpivot_measures(df: DataFrame, columns: dict[str, str], name_col: str, valu
     long = staged.unpivot([], list(columns), name_col, value_col)
     return long.where(F.col(value_col) > 0)
 
-
-def count_duplicate_groups(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One-row frame: the number of distinct ``cols`` values held by more than one row.
-
-    Rows with a null part are ignored. Partial aggregation runs before the shuffle.
-    """
-    present = df
-    for c in cols:
-        present = present.where(F.col(c).isNotNull())
-    return present.groupBy(*cols).count().agg(F.count_if(F.col("count") > 1).alias("duplicates"))

@@ -1,74 +1,21 @@
 """Dimension lookups.
 
-A dimension is broadcast only after its row count has been checked against
-``max_broadcast_rows``; a larger one goes through a shuffle join, where AQE's
-skew-join handling splits hot keys.
+Joins carry no hints: each dimension is joined on its own, so Spark broadcasts
+the small ones by their real size and shuffles a large one, splitting hot keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task (a few MB).
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """``F.broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim``.
-
-    ``rows`` may pass an already known count; otherwise the dimension is
-    counted (cheap for a stored table: Parquet footers).
-    """
-    n = dim.count() if rows is None else rows
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def lookup_key(
-    df: DataFrame,
-    probe: Column,
-    dim: DataFrame,
-    natural_col: str,
-    id_col: str,
-    out_col: str,
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    rows: int | None = None,
-) -> DataFrame:
-    """Left equi-join from a natural key to a surrogate id.
-
-    Keeps every row of ``df``; a null probe or a value with no member gives a
-    null ``out_col``.
-    """
-    side = dim.select(F.col(natural_col).alias("__nk"), F.col(id_col).alias(out_col))
-    side = bounded_broadcast(side, max_rows, rows)
-    return df.withColumn("__probe", probe).join(side, F.col("__probe") == F.col("__nk"), "left").drop("__probe", "__nk")
-
 
 def attach_dimension(
-    fact: DataFrame,
-    key_col: str,
-    dim: DataFrame,
-    id_col: str,
-    columns: dict[str, str],
-    how: str = "left",
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    rows: int | None = None,
+    fact: DataFrame, key_col: str, dim: DataFrame, id_col: str, columns: dict[str, str], how: str = "left"
 ) -> DataFrame:
     """Join dimension attributes onto the fact by surrogate key.
 
     ``columns`` maps output names to dimension columns.
     """
     side = dim.select(F.col(id_col).alias("__id"), *[F.col(src).alias(out) for out, src in columns.items()])
-    side = bounded_broadcast(side, max_rows, rows)
     return fact.join(side, F.col(key_col) == F.col("__id"), how).drop("__id")
-
-
-def count_orphans(fact: DataFrame, key_col: str, dim: DataFrame, id_col: str, rows: int | None = None) -> DataFrame:
-    """One-row frame: fact rows whose non-null key matches no dimension id."""
-    ids = bounded_broadcast(dim.select(F.col(id_col).alias("__id")).distinct(), rows=rows)
-    return (
-        fact.select(key_col)
-        .where(F.col(key_col).isNotNull())
-        .join(ids, F.col(key_col) == F.col("__id"), "left_anti")
-        .agg(F.count(F.lit(1)).alias("orphans"))
-    )

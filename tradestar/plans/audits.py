@@ -4,10 +4,9 @@ Every audit returns rows of (check, subject, value, passed): value is text
 (counts as plain digits, money with two decimals, dates as yyyy-MM-dd) and a
 false ``passed`` marks a finding without stopping the job.
 
-Each table is read once. A fact profile computes, in one pass with the
-twelve dimension id lists broadcast (after a size check), every fact
-figure: rows, null and orphan keys, adjustment sums, positive FOB, flagged
-rows, distinct items and flagged FOB. Silver and the dimensions get one
+A fact profile computes every fact figure: rows, null and orphan keys,
+adjustment sums, positive FOB, flagged rows and flagged FOB in one pass, and
+distinct items in a second over two columns. Silver and the dimensions get one
 profile each. The individual audits explode their rows from these one-row
 profiles, and :func:`post_load_audit` builds every row from one profile of
 each table.
@@ -20,7 +19,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tradestar.functions.sql import lit, quote
-from tradestar.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from tradestar.plans.dimensions import ALL_DIMENSIONS
 from tradestar.plans.fact import KEY_COLUMNS
 from tradestar.session import run_concurrently
@@ -53,42 +51,29 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # Profiles ------------------------------------------------------------------
 
 
-def fact_profile(fact: DataFrame, dims: dict[str, DataFrame] | None = None, dim_rows: dict[str, int] | None = None) -> DataFrame:
+def fact_profile(fact: DataFrame, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row of every fact figure the audits need; orphan counts only when ``dims`` is given.
 
-    The ids of all twelve dimensions form one (key, id) set, broadcast once
-    (after a size check) and reused by the twelve orphan lookups.
+    Distinct items are counted on their own, over two columns, so that the
+    other figures are summed next to the scan instead of item by item.
     """
     frames = {"fact": fact}
-    joins, orphans, hints = [], [], []
-    if dims:
-        parts = [
-            dims[_SPECS_BY_KEY[k].name].selectExpr(
-                f"concat({lit(k)}, ':', CAST({quote(_SPECS_BY_KEY[k].id_col)} AS STRING)) AS id"
-            )
-            for k in KEY_COLUMNS
-        ]
-        frames["ids"] = _union(parts).distinct()
-        total = sum(
-            (dim_rows or {}).get(_SPECS_BY_KEY[k].name) or dims[_SPECS_BY_KEY[k].name].count() for k in KEY_COLUMNS
-        )
-        for i, key in enumerate(KEY_COLUMNS):
-            alias = f"m{i}"
-            if total <= DEFAULT_MAX_BROADCAST_ROWS:
-                hints.append(f"BROADCAST({alias})")
-            joins.append(f"LEFT JOIN {{ids}} AS {alias} ON concat({lit(key)}, ':', CAST(f.{key} AS STRING)) = {alias}.id")
-            orphans.append(f"count_if(f.{key} IS NOT NULL AND {alias}.id IS NULL) AS orphan_{key}")
+    joins, orphans = [], []
+    for i, key in enumerate(KEY_COLUMNS if dims else ()):
+        spec = _SPECS_BY_KEY[key]
+        frames[f"dim{i}"] = dims[spec.name]
+        joins.append(f"LEFT JOIN (SELECT DISTINCT {quote(spec.id_col)} AS id FROM {{dim{i}}}) AS m{i} ON f.{key} = m{i}.id")
+        orphans.append(f"count_if(f.{key} IS NOT NULL AND m{i}.id IS NULL) AS orphan_{key}")
     nulls = [f"count_if(f.{k} IS NULL) AS null_{k}" for k in KEY_COLUMNS]
-    hint = f"/*+ {', '.join(hints)} */" if hints else ""
     query = f"""
-SELECT {hint}
+SELECT
     count(1) AS rows,
     {', '.join(nulls + orphans)},
     sum(f.ajuste_incluir) AS sum_ajuste_incluir,
     sum(f.ajuste_deducir) AS sum_ajuste_deducir,
     count_if(f.fob_usd > 0) AS rows_fob_positive,
     count_if(f.es_primer_subitem) AS flagged_rows,
-    count(DISTINCT f.despacho_id, f.item_nro) AS distinct_items,
+    (SELECT count(DISTINCT despacho_id, item_nro) FROM {{fact}}) AS distinct_items,
     sum(CASE WHEN f.es_primer_subitem THEN f.fob_usd END) AS flagged_fob
 FROM {{fact}} AS f {' '.join(joins)}
 """
@@ -124,7 +109,9 @@ GROUP BY dimension
         "FROM (SELECT dimension, id, count(1) AS n FROM {members} GROUP BY dimension, id) GROUP BY dimension",
         members=members,
     )
-    return natural.join(ids, "dimension", "full_outer")
+    # An empty dimension has no members to group; it must be reported all the same.
+    names = members.sparkSession.createDataFrame([(d.name,) for d in ALL_DIMENSIONS], "dimension string")
+    return names.join(natural, "dimension", "left").join(ids, "dimension", "left").na.fill(0)
 
 
 # Audits -------------------------------------------------------------------
@@ -272,7 +259,6 @@ def post_load_audit(
     dims: dict[str, DataFrame],
     fact: DataFrame,
     tables: dict[str, DataFrame],
-    dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
     """All ten audits as one frame of (check, subject, value, passed).
 
@@ -284,7 +270,7 @@ def post_load_audit(
     spark = fact.sparkSession
     others = {name: df for name, df in tables.items() if name not in ("stg_aduana", "fact_aduana") and name not in dims}
     tasks = {
-        "fact": lambda: fact_profile(fact, dims, dim_rows).collect()[0].asDict(),
+        "fact": lambda: fact_profile(fact, dims).collect()[0].asDict(),
         "silver": lambda: silver_profile(silver).collect()[0].asDict(),
         "dims": lambda: {r.dimension: r.asDict() for r in dimension_profile(dims).collect()},
         "calendar": lambda: audit_calendar(dims["dim_fecha"]).collect(),
@@ -294,15 +280,15 @@ def post_load_audit(
     got = run_concurrently(tasks)
     facts, staged, dim_stats = got["fact"], got["silver"], got["dims"]
     counts = {"stg_aduana": staged["rows"], "fact_aduana": facts["rows"]}
-    counts.update({name: dim_stats[name]["rows"] for name in dims if name in dim_stats})
+    counts.update({name: dim_stats[name]["rows"] for name in dims})
     counts.update({name: got[f"count:{name}"] for name in others})
 
     rows: list[tuple] = []
-    rows += [("row_count", name, str(counts[name]), counts[name] > 0) for name in tables if name in counts]
+    rows += [("row_count", name, str(counts[name]), counts[name] > 0) for name in tables]
     rows += [("null_key", k, str(facts[f"null_{k}"]), facts[f"null_{k}"] == 0) for k in KEY_COLUMNS]
     rows += [("orphan_key", k, str(facts[f"orphan_{k}"]), facts[f"orphan_{k}"] == 0) for k in KEY_COLUMNS]
     for d in ALL_DIMENSIONS:
-        stats = dim_stats.get(d.name, {"duplicate_natural_key": 0, "duplicate_id": 0})
+        stats = dim_stats[d.name]
         rows.append(("duplicate_natural_key", d.name, str(stats["duplicate_natural_key"]), stats["duplicate_natural_key"] == 0))
         rows.append(("duplicate_id", d.name, str(stats["duplicate_id"]), stats["duplicate_id"] == 0))
     rows += [tuple(r) for r in got["calendar"]]

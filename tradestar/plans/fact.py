@@ -3,21 +3,18 @@
 Item amounts (FOB, taxes, weights) repeat on every sub-item line, so each
 row carries ``es_primer_subitem``, true on exactly one row per
 (declaration, item); every total counts only flagged rows. The flag is set
-before any filter. Keys come from broadcast lookups into the (small,
-size-checked) dimensions, so after the one shuffle for the flag the whole
+before any filter. Keys come from lookups into the small
+dimensions, so after the one shuffle for the flag the whole
 row build is a single pipelined stage.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tradestar.functions import sql
 from tradestar.functions.sql import quote
-from tradestar.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from tradestar.operators.keys import flag_first_row
 from tradestar.plans.dimensions import ALL_DIMENSIONS, CALENDAR
 
@@ -99,32 +96,10 @@ def with_line_position(silver: DataFrame) -> DataFrame:
 LOOKUPS = tuple(d for d in ALL_DIMENSIONS if d is not CALENDAR)
 
 
-# Separates a dimension's name from the member value in the shared lookup key.
-_KEY_SEPARATOR = "\\u0001"
-
-
-def lookup_table(dims: dict[str, DataFrame]) -> DataFrame:
-    """Every looked-up dimension as one (key, id) table, key = dimension name + member value.
-
-    Joined once per dimension with the same build side, so a single
-    broadcast serves all eleven lookups.
-    """
-    parts = [
-        dims[spec.name].selectExpr(
-            f"concat({sql.lit(spec.name)}, '{_KEY_SEPARATOR}', CAST({quote(spec.natural)} AS STRING)) AS __k",
-            f"CAST({quote(spec.id_col)} AS INT) AS __id",
-        )
-        for spec in LOOKUPS
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def build_fact(
     silver: DataFrame,
     dims: dict[str, DataFrame],
     batch_id: str,
-    dim_rows: dict[str, int] | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """The 37 fact columns from Silver staging and the twelve dimensions.
 
@@ -132,39 +107,29 @@ def build_fact(
     tuple per (declaration, item) is found with a map-side-combined ``min``,
     then joined back to the lines. A hot item key (say every line with a
     null declaration) is then split by AQE's skew-join handling instead of
-    landing whole in one task. The eleven lookups are
-    left joins against one combined (dimension, member) → id table,
-    broadcast once and reused by every join when its total row count
-    (from ``dim_rows``, counted when not given) is within
-    ``max_broadcast_rows``; otherwise they are shuffle joins. The calendar
+    landing whole in one task. Each of the eleven lookups is a left join of
+    its own, so a dimension that outgrows a broadcast is shuffled without
+    taking the small ones along. The calendar
     key is the registration date as yyyyMMdd, which is the calendar's id,
     so it needs no join.
     """
-    dim_rows = dict(dim_rows or {})
-    total = sum(dim_rows[s.name] if s.name in dim_rows else dims[s.name].count() for s in LOOKUPS)
     lines = with_line_position(silver)
-    probes, joins, hints = [], [], []
-    keys = {}
+    probes, joins, keys, frames = [], [], {}, {}
     for i, spec in enumerate(LOOKUPS):
         alias = f"d{i}"
-        if total <= max_broadcast_rows:
-            hints.append(f"BROADCAST({alias})")
+        frames[f"dim{i}"] = dims[spec.name]
         probes.append(f"{spec.probe} AS __p{i}")
-        joins.append(
-            f"LEFT JOIN {{lookup}} AS {alias} "
-            f"ON concat({sql.lit(spec.name)}, '{_KEY_SEPARATOR}', s.__p{i}) = {alias}.__k"
-        )
-        keys[spec.fact_key] = f"{alias}.__id AS {spec.fact_key}"
+        joins.append(f"LEFT JOIN {{dim{i}}} AS {alias} ON s.__p{i} = {alias}.{quote(spec.natural)}")
+        keys[spec.fact_key] = f"CAST({alias}.{quote(spec.id_col)} AS INT) AS {spec.fact_key}"
     flagged = flag_first_row(
         lines.selectExpr("*", *probes), ITEM_KEYS, (*FIRST_SUBITEM_ORDER, "__file", "__pos"), "es_primer_subitem"
     )
-    frames = {"flagged": flagged, "lookup": lookup_table(dims)}
+    frames["flagged"] = flagged
     measures = [
         f"{sql.round_half_up('s.' + quote(src), 2 if dtype == MONEY else 4, dtype)} AS {name}" for name, src, dtype in MEASURES
     ]
-    hint = f"/*+ {', '.join(hints)} */" if hints else ""
     query = f"""
-SELECT {hint}
+SELECT
     monotonically_increasing_id() AS id_fact,
     {sql.date_key('s.oficializacion')} AS fecha_key,
     {', '.join(keys[k] for k in KEY_COLUMNS if k in keys)},
@@ -183,3 +148,14 @@ FROM {{flagged}} AS s
 {' '.join(joins)}
 """
     return silver.sparkSession.sql(query, **frames)
+
+
+def item_lines(silver: DataFrame, year: int) -> DataFrame:
+    """The flagged Silver line of each item registered in ``year``, with its FOB as the fact stores it.
+
+    For reports on columns that the fact doesn't carry; ``silver`` must be a
+    stored table or a checkpoint, as in :func:`build_fact`.
+    """
+    flagged = flag_first_row(with_line_position(silver), ITEM_KEYS, (*FIRST_SUBITEM_ORDER, "__file", "__pos"), "es_primer_subitem")
+    items = flagged.where(f"es_primer_subitem AND {sql.in_year('oficializacion', year)}")
+    return items.selectExpr("*", f"{sql.round_half_up('fob_dolar', 2, MONEY)} AS fob_usd")

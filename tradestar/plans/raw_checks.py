@@ -21,6 +21,7 @@ from tradestar.functions.sql import convert_currency
 from tradestar.operators.keys import nulls_last_key, pick_survivor
 from tradestar.plans.silver import clean_feed
 from tradestar.plans.star import Star
+from tradestar.session import ensure_checkpoint_dir
 
 ALL_OPERATIONS = "ALL"
 OPERATION_FILTERS = (None, "IMPORTACION", "EXPORTACION")
@@ -45,6 +46,8 @@ def _first_line_order() -> list[Column]:
         nulls_last_key("despacho_cifrado"),
         nulls_last_key("item"),
         nulls_last_key("numero_subitem"),
+        # Lines may tie on all of these; the values themselves then decide, so that reruns agree.
+        *[nulls_last_key(c) for c in ITEM_COLUMNS],
     ]
 
 
@@ -173,14 +176,18 @@ def dashboard_panels(items: DataFrame, grid: DataFrame, year: int, with_descript
         else "CAST(NULL AS STRING)"
     )
     rank = "CAST(row_number() OVER (PARTITION BY mes, operacion ORDER BY fob DESC NULLS LAST, {0}) AS INT)"
-    query = f"""
-WITH g AS (
+    grouped = f"""
     SELECT mes, operacion, pais_origen AS pais, posicion, aduana, grouping_id() AS gid,
            count(1) AS items, sum(fob_dolar) AS fob, sum(iva_usd) AS iva_usd, {first_desc} AS descripcion
     FROM {{items}}
     GROUP BY GROUPING SETS ((mes, operacion), (mes, operacion, pais_origen), (mes, operacion, posicion),
                             (mes, operacion, aduana))
-), kpis AS (
+"""
+    # A few rows per month, stored once so that the panels below don't each repeat the aggregate.
+    ensure_checkpoint_dir(items.sparkSession)
+    grouped = items.sparkSession.sql(grouped, items=items).checkpoint()
+    query = f"""
+WITH g AS (SELECT * FROM {{g}}), kpis AS (
     SELECT x.anio, x.mes, x.operacion, coalesce(g.items, 0) AS items, g.fob, g.iva_usd
     FROM {{grid}} AS x LEFT JOIN (SELECT * FROM g WHERE gid = 7) AS g ON x.mes = g.mes AND x.operacion = g.operacion
 ), countries AS (
@@ -208,7 +215,7 @@ SELECT {year}, mes, operacion, 'top_tariff_codes', label, CAST(fob AS DOUBLE), r
 UNION ALL
 SELECT {year}, mes, operacion, 'office_share', label, share, rank FROM kept_offices
 """
-    out = items.sparkSession.sql(query, items=items, grid=grid)
+    out = items.sparkSession.sql(query, g=grouped, grid=grid)
     return out.selectExpr(
         "CAST(anio AS INT) AS anio", "CAST(mes AS INT) AS mes", "operacion", "panel", "label", "value", "rank"
     )

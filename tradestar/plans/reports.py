@@ -13,17 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestar.functions.numeric import pct, safe_ratio
+from tradestar.functions.numeric import safe_ratio
 from tradestar.functions.text import (
     CHANNEL_NAMES,
     NO_AGREEMENT,
     decode_labels,
     default_label,
     format_money,
-    threshold_band,
     truncate_text,
 )
 from tradestar.operators.aggregates import collapse_long_tail, share_of_total, top_k, unpivot_measures
+from tradestar.plans.fact import item_lines
 from tradestar.plans.star import Star
 
 DEFAULT_YEAR = 2025
@@ -33,6 +33,10 @@ IMPORT = "IMPORTACION"
 EXPORT = "EXPORTACION"
 PRODUCT_LABEL_LENGTH = 45
 
+# Share of the gross weight that packaging makes up, compared as decimals: more than 20 or 10 percent.
+PACKAGING_BAND = """CASE WHEN embalaje * 100 > kilo_bruto * 20 THEN 'intensive'
+                         WHEN embalaje * 100 > kilo_bruto * 10 THEN 'moderate' ELSE 'light' END"""
+
 # Taxes of the composition report: label and fact column (guaraníes).
 TAXES = {"Derecho": "impuesto_derecho", "IVA": "impuesto_iva", "ISC": "impuesto_isc", "Renta": "anticipo_renta"}
 
@@ -109,18 +113,21 @@ def dashboard_dataset(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
     rows = star.attach(rows, "dim_producto", {"mercaderia": "mercaderia"})
     rows = star.attach(rows, "dim_aduana", {"aduana": "aduana_nombre"})
     query = f"""
-WITH g AS (
-    SELECT anio_mes, pais, mercaderia, aduana, grouping_id(anio_mes, pais, mercaderia, aduana) AS gid,
+WITH summed AS (
+    SELECT anio_mes, pais, mercaderia, aduana, fob_usd, impuesto_iva_real_usd FROM {{rows}}
+    -- Gives the totals their row when the year has no items.
+    UNION ALL SELECT NULL, NULL, NULL, NULL, NULL, NULL
+), g AS (
+    SELECT coalesce(anio_mes, pais, mercaderia, aduana) AS label, grouping_id(anio_mes, pais, mercaderia, aduana) AS gid,
            CAST(sum(fob_usd) AS {TOTAL}) AS fob, CAST(sum(impuesto_iva_real_usd) AS {TOTAL}) AS vat
-    FROM {{rows}}
+    FROM summed
     GROUP BY GROUPING SETS ((), (anio_mes), (pais), (mercaderia), (aduana))
 ), panels AS (
-    SELECT 'total_fob' AS panel, CAST(NULL AS STRING) AS label, fob AS value FROM g WHERE gid = 15
-    UNION ALL SELECT 'total_vat_usd', NULL, vat FROM g WHERE gid = 15
-    UNION ALL SELECT 'monthly_fob', anio_mes, fob FROM g WHERE gid = 7 AND anio_mes IS NOT NULL
-    UNION ALL SELECT 'top_origins', pais, fob FROM g WHERE gid = 11 AND pais IS NOT NULL
-    UNION ALL SELECT 'top_products', mercaderia, fob FROM g WHERE gid = 13 AND mercaderia IS NOT NULL
-    UNION ALL SELECT 'office_share', aduana, fob FROM g WHERE gid = 14 AND aduana IS NOT NULL
+    SELECT p.panel, g.label, p.value FROM g LATERAL VIEW inline(CASE gid
+        WHEN 15 THEN array(named_struct('panel', 'total_fob', 'value', fob), named_struct('panel', 'total_vat_usd', 'value', vat))
+        ELSE array(named_struct('panel', CASE gid WHEN 7 THEN 'monthly_fob' WHEN 11 THEN 'top_origins'
+            WHEN 13 THEN 'top_products' ELSE 'office_share' END, 'value', fob)) END) p
+    WHERE gid = 15 OR label IS NOT NULL
 ), ranked AS (
     SELECT *, CAST(CASE
         WHEN panel = 'monthly_fob' THEN row_number() OVER (PARTITION BY panel ORDER BY label)
@@ -194,6 +201,52 @@ def clearance_by_channel(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
     ).orderBy("avg_days", "canal")
 
 
+def clearance_by_office(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Clearance-day statistics per office and channel, with each office's mean over all its items.
+
+    Counts the items that :func:`clearance_by_channel` counts; a missing
+    office or channel is a group of its own.
+    """
+    rows = star.items(year).where(F.col("cancelacion").isNotNull() & (F.col("dias_despacho") > 0))
+    sums = rows.groupBy("aduana_key", "canal_key").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("dias_despacho").alias("days"),
+        F.min("dias_despacho").cast("int").alias("min_days"), F.max("dias_despacho").cast("int").alias("max_days"),
+    )
+    # A few rows per office from here on.
+    office = Window.partitionBy("aduana_key")
+    means = sums.withColumn("avg_days", F.col("days") / F.col("items")).withColumn(
+        "office_avg_days", F.sum("days").over(office) / F.sum("items").over(office)
+    )
+    named = star.attach(star.attach(means, "dim_aduana", {"aduana": "aduana_nombre"}), "dim_canal", {"canal": "canal_cod"})
+    return named.select("aduana", "canal", "items", "avg_days", "min_days", "max_days", "office_avg_days")
+
+
+def destination_regime_mix(star: Star, lookup: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Item FOB per regime type of the destination dictionary and operation, with shares of each operation.
+
+    An item's destination is that of its flagged line. Items without a code,
+    or whose code or type the dictionary lacks, share one row per operation.
+    """
+    items = item_lines(star.silver, year).join(lookup, F.col("destinacion") == F.col("cod_destinacion"), "left")
+    sums = items.groupBy(F.col("tipo_regimen_base").alias("tipo_regimen"), "operacion").agg(
+        F.count(F.lit(1)).alias("items"), _sum("fob_usd", "fob")
+    )
+    return sums.withColumn("share_pct", share_of_total("fob", ["operacion"]))
+
+
+def trade_balance_by_partner(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Import and export items and FOB per partner country: origin of imports, destination of exports."""
+    rows = item_lines(star.silver, year).join(
+        star.dims["dim_operacion"], F.col("operacion") == F.col("operacion_desc")
+    ).where("es_importacion or es_exportacion")
+    rows = rows.withColumn("pais", F.expr("if(es_importacion, pais_origen, pais_procedenciadestino)"))
+    side = lambda flag: F.coalesce(F.sum(F.when(F.col(flag), F.col("fob_usd"))), F.lit(0)).cast(TOTAL)
+    return rows.groupBy("pais").agg(
+        F.count_if("es_importacion").alias("import_items"), side("es_importacion").alias("import_fob"),
+        F.count_if("es_exportacion").alias("export_items"), side("es_exportacion").alias("export_fob"),
+    ).withColumn("balance", (F.col("export_fob") - F.col("import_fob")).cast(TOTAL))
+
+
 def packaging_by_category(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
     """Weights, packaging ratio, freight per kg and band per category over ITEMS(year)."""
     rows = star.items(year).where((F.col("kilo_bruto") > 0) & (F.col("kilo_neto") > 0))
@@ -205,7 +258,9 @@ def packaging_by_category(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
     )
     embalaje = (F.col("kilo_bruto") - F.col("kilo_neto")).cast(TOTAL)
-    out = sums.withColumn("embalaje", embalaje).withColumn("ratio_pct", pct("embalaje", "kilo_bruto"))
+    # In hundredths both weights are whole numbers, so equal ratios give equal doubles.
+    ratio = F.expr("100.0D * (CAST(embalaje * 100 AS DOUBLE) / CAST(kilo_bruto * 100 AS DOUBLE))")
+    out = sums.withColumn("embalaje", embalaje).withColumn("ratio_pct", ratio)
     return out.select(
         "rubro",
         "kilo_bruto",
@@ -215,7 +270,7 @@ def packaging_by_category(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
         "embalaje",
         "ratio_pct",
         safe_ratio("flete_usd", "kilo_bruto").alias("flete_por_kg"),
-        threshold_band("ratio_pct").alias("band"),
+        F.expr(PACKAGING_BAND).alias("band"),
     )
 
 

@@ -7,7 +7,7 @@ audits take it either way.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tradestar.functions.dates import in_year
 from tradestar.operators.joins import attach_dimension
 from tradestar.plans.dimensions import SPECS, build_all_dimensions, dimension_members
 from tradestar.plans.fact import build_fact
-from tradestar.session import ensure_checkpoint_dir, run_concurrently
+from tradestar.session import ensure_checkpoint_dir
 
 DEFAULT_BATCH_ID = "carga_manual"
 
@@ -31,20 +31,11 @@ class Star:
     fact: DataFrame
     dims: dict[str, DataFrame]
     silver: DataFrame | None = None
-    _rows: dict[str, int] = field(default_factory=dict)
-
-    def rows(self, name: str) -> int:
-        """Row count of a dimension, counted once (for broadcast size checks)."""
-        if name not in self._rows:
-            self._rows[name] = self.dims[name].count()
-        return self._rows[name]
 
     def attach(self, df: DataFrame, dim_name: str, columns: dict[str, str], how: str = "left") -> DataFrame:
         """Join dimension attributes onto fact rows by the dimension's key."""
         spec = SPECS[dim_name]
-        return attach_dimension(
-            df, spec.fact_key, self.dims[dim_name], spec.id_col, columns, how=how, rows=self.rows(dim_name)
-        )
+        return attach_dimension(df, spec.fact_key, self.dims[dim_name], spec.id_col, columns, how=how)
 
     def items(self, year: int | None = None) -> DataFrame:
         """Flagged fact rows (one per item), optionally registered in ``year``."""
@@ -74,8 +65,7 @@ def star_from_silver(silver: DataFrame, batch_id: str = DEFAULT_BATCH_ID, cut_li
     dims = build_all_dimensions(silver, members=members)
     if cut_lineage:
         dims = {name: df.checkpoint() for name, df in dims.items()}
-    rows = run_concurrently({name: dims[name].count for name in dims})
-    fact = build_fact(silver, dims, batch_id, dim_rows=rows)
+    fact = build_fact(silver, dims, batch_id)
     if cut_lineage:
         fact = fact.checkpoint()
-    return Star(fact=fact, dims=dims, silver=silver, _rows=rows)
+    return Star(fact=fact, dims=dims, silver=silver)

@@ -8,10 +8,10 @@ Layout under one root folder (a shared file system or object store path)::
     <root>/gold/<table>        Gold Parquet export of the dimensions and fact
     <root>/reports/<name>      job outputs such as the post-load audit
 
-Every step replaces its table in full through Spark's commit protocol: task
-output is staged and only moved into place when the job commits, so readers
-never see half-written files, and a rerun after a stopped run overwrites
-whatever the stopped run left. Each step reads its inputs back from storage,
+:func:`publish_load` loads into a new root under ``<base>/loads`` and switches
+readers to it with one marker folder after the last step, so they see the
+earlier tables, complete, during a load and after a stopped one.
+Each step reads its inputs back from storage,
 which also cuts lineage: a lost executor only recomputes the current step.
 
 The fact is stored partitioned by ``periodo`` (yyyyMM of the registration
@@ -20,6 +20,7 @@ date), so report filters on the year prune whole folders at the scan.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,20 +30,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradestar.plans.audits import post_load_audit
-from tradestar.plans.dimensions import DIMENSION_NAMES, DIMENSION_SCHEMAS, build_all_dimensions, dimension_members
+from tradestar.plans.dimensions import DIMENSION_NAMES, DIMENSION_SCHEMAS, SPECS, build_all_dimensions, dimension_members
 from tradestar.plans.fact import FACT_COLUMNS, FACT_SCHEMA_DDL, build_fact
 from tradestar.plans.reports import item_analysis_view, monthly_revenue_table
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver, silver_schema_ddl
 from tradestar.plans.star import DEFAULT_BATCH_ID, PERIOD_COL, Star
 from tradestar.session import run_concurrently
-from tradestar.sources.feed import FeedError, load_lookup, read_feed_tables
+from tradestar.sources.feed import FeedError, load_lookup, read_feed
 
 SILVER_TABLE = "stg_aduana"
 LOOKUP_STORE = "stg_destinaciones"
 FACT_TABLE = "fact_aduana"
 MONTHLY_TABLE = "agg_recaudacion_por_mes"
 MEMBERS_TABLE = "dimension_members"
-SIZES_TABLE = "dimension_sizes"
 STORED_TABLES = (SILVER_TABLE, LOOKUP_STORE, *DIMENSION_NAMES, FACT_TABLE, MONTHLY_TABLE)
 GOLD_TABLES = (*DIMENSION_NAMES, FACT_TABLE)
 LOOKUP_COLUMNS = ("cod_destinacion", "descripcion_dest", "tipo_regimen_base", "tipo_operacion_base", "observacin")
@@ -82,17 +82,8 @@ class Warehouse:
     def dims(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in DIMENSION_NAMES}
 
-    def dimension_sizes(self) -> dict[str, int]:
-        """Rows per dimension as recorded by the last dimension build (counted if absent)."""
-        if path_exists(self.spark, self.table_path(SIZES_TABLE)):
-            return {r.dimension: r.members for r in self.read(SIZES_TABLE).collect()}
-        dims = self.dims()
-        return run_concurrently({name: dims[name].count for name in DIMENSION_NAMES})
-
     def star(self) -> Star:
-        return Star(
-            fact=self.read_fact(), dims=self.dims(), silver=self.read(SILVER_TABLE), _rows=self.dimension_sizes()
-        )
+        return Star(fact=self.read_fact(), dims=self.dims(), silver=self.read(SILVER_TABLE))
 
     def tables(self) -> dict[str, DataFrame]:
         """Every stored table that exists (the lookup may be absent)."""
@@ -163,10 +154,10 @@ def create_warehouse_tables(wh: Warehouse) -> list[str]:
 
 
 def load_silver_staging(wh: Warehouse, feed_paths: Sequence[str]) -> int:
-    """Read every feed table, align by normalised header, clean and store Silver; rows written."""
+    """Read every feed table, CSV file or folder of CSV files, align by normalised header, clean and store Silver; rows written."""
     if not feed_paths or not all(path_exists(wh.spark, p) for p in feed_paths):
         raise FeedError(f"feed files not found: {list(feed_paths)}")
-    raw = read_feed_tables(wh.spark, feed_paths, SILVER_COLUMNS)
+    raw = read_feed(wh.spark, feed_paths, SILVER_COLUMNS)
     return wh.write(build_silver(raw), SILVER_TABLE)
 
 
@@ -189,10 +180,7 @@ def store_dimensions(wh: Warehouse) -> dict[str, int]:
     silver = wh.read(SILVER_TABLE)
     write_parquet(dimension_members(silver), wh.table_path(MEMBERS_TABLE))
     dims = build_all_dimensions(silver, members=wh.read(MEMBERS_TABLE))
-    sizes = run_concurrently({name: partial(wh.write, df, name) for name, df in dims.items()}, workers=len(dims))
-    # Recorded for the broadcast size checks of later steps and reports.
-    wh.write(wh.spark.createDataFrame(list(sizes.items()), "dimension string, members bigint"), SIZES_TABLE)
-    return sizes
+    return run_concurrently({name: partial(wh.write, df, name) for name, df in dims.items()}, workers=len(dims))
 
 
 def build_dimensions(wh: Warehouse) -> DataFrame:
@@ -201,20 +189,12 @@ def build_dimensions(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(list(counts.items()), "dimension string, members bigint")
 
 
-def build_fact_table(wh: Warehouse, batch_id: str = DEFAULT_BATCH_ID, dim_rows: dict[str, int] | None = None) -> int:
-    """Build and store fact_aduana from stored Silver and dimensions; rows written.
-
-    ``dim_rows`` passes the dimension sizes the dimension step just wrote, for
-    the broadcast size check; without it the stored dimensions are counted.
-    """
-    dims = wh.dims()
-    if dim_rows is None:
-        dim_rows = wh.dimension_sizes()
-    fact = build_fact(wh.read(SILVER_TABLE), dims, batch_id, dim_rows=dim_rows)
-    # Sorting by period inside each task makes every task write one file per
-    # period in sequence instead of keeping one open writer per period.
-    stored = with_period(fact).sortWithinPartitions(PERIOD_COL)
-    return wh.write(stored, FACT_TABLE, [PERIOD_COL])
+def build_fact_table(wh: Warehouse, batch_id: str = DEFAULT_BATCH_ID) -> int:
+    """Build and store fact_aduana from stored Silver and dimensions; rows written."""
+    fact = build_fact(wh.read(SILVER_TABLE), wh.dims(), batch_id)
+    # Rows of a month meet before the write: small months give one file each,
+    # large ones as many as their size asks for, whatever the number of tasks.
+    return wh.write(with_period(fact).hint("rebalance", PERIOD_COL), FACT_TABLE, [PERIOD_COL])
 
 
 def store_monthly_revenue(wh: Warehouse, star: Star | None = None) -> int:
@@ -238,7 +218,7 @@ def run_post_load_audit(wh: Warehouse, star: Star | None = None) -> DataFrame:
     """Run every audit over the stored tables and store the findings; returns them."""
     star = star or wh.star()
     fact = star.fact.select(*FACT_COLUMNS)
-    audit = post_load_audit(star.silver, star.dims, fact, wh.tables(), star._rows)
+    audit = post_load_audit(star.silver, star.dims, fact, wh.tables())
     path = wh.report_path("post_load_audit")
     write_parquet(audit.coalesce(1), path)
     return wh.spark.read.parquet(path)
@@ -259,6 +239,7 @@ def full_warehouse_load(
     feed_paths: Sequence[str],
     lookup_path: str | None,
     batch_id: str = DEFAULT_BATCH_ID,
+    earlier_lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole load in order, stopping at the first failure; (table_name, row_count).
 
@@ -271,13 +252,86 @@ def full_warehouse_load(
     create_warehouse_tables(wh)
     counts = {SILVER_TABLE: load_silver_staging(wh, feed_paths)}
     lookup_rows = load_destination_lookup(wh, lookup_path)
+    if lookup_rows is None and earlier_lookup is not None:
+        lookup_rows = wh.write(earlier_lookup, LOOKUP_STORE)
     if lookup_rows is not None:
         counts[LOOKUP_STORE] = lookup_rows
     dims = store_dimensions(wh)
     counts.update(dims)
-    counts[FACT_TABLE] = build_fact_table(wh, batch_id, dim_rows=dims)
-    star = Star(fact=wh.read_fact(), dims=wh.dims(), silver=wh.read(SILVER_TABLE), _rows=dict(dims))
+    counts[FACT_TABLE] = build_fact_table(wh, batch_id)
+    star = Star(fact=wh.read_fact(), dims=wh.dims(), silver=wh.read(SILVER_TABLE))
     counts[MONTHLY_TABLE] = store_monthly_revenue(wh, star)
     export_star_parquet(wh)
     run_post_load_audit(wh, star)
     return table_row_counts(wh, counts)
+
+
+# Published loads ----------------------------------------------------------------
+
+
+def _published(spark: SparkSession, base: str) -> list[str]:
+    """Markers of the finished loads under ``base``, oldest first: ``<number>-<load>``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/published")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def current_warehouse(spark: SparkSession, base: str) -> Warehouse | None:
+    """The warehouse of the newest finished load under ``base``, if there is one."""
+    done = _published(spark, base.rstrip("/"))
+    return Warehouse(spark, f"{base.rstrip('/')}/loads/{done[-1].split('-')[1]}") if done else None
+
+
+def publish_load(
+    spark: SparkSession, base: str, feed_paths: Sequence[str], lookup_path: str | None, batch_id: str = DEFAULT_BATCH_ID
+) -> DataFrame:
+    """Run the whole load into a new root and then make it the current one; (table_name, row_count).
+
+    Creating the marker folder is the switch, a single step of the file
+    system. Without a destination dictionary the earlier lookup is carried over.
+    """
+    base = base.rstrip("/")
+    before, done, load = current_warehouse(spark, base), _published(spark, base), uuid.uuid4().hex
+    earlier = before and path_exists(spark, before.table_path(LOOKUP_STORE)) and before.read(LOOKUP_STORE)
+    counts = full_warehouse_load(Warehouse(spark, f"{base}/loads/{load}"), feed_paths, lookup_path, batch_id, earlier or None)
+    number = int(done[-1].split("-")[0]) + 1 if done else 1
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/published/{number:09d}-{load}")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(marker):
+        raise LoadError(f"could not publish the load {load}")
+    return counts
+
+
+# Tables by name -----------------------------------------------------------------
+
+ITEM_VIEW = "v_analisis_importaciones"
+
+
+def publish_sql_tables(wh: Warehouse, schema: str = "dw") -> DataFrame:
+    """Make the stored tables and the item view usable in SQL as ``<schema>.<name>``.
+
+    Returns (table_name, kind, columns, row_count). Publishing again replaces
+    what these names stand for and touches no other name.
+    """
+    spark, column_types = wh.spark, table_schemas()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    for name in STORED_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+        names = [part.split()[0] for part in re.sub(r"\([^)]*\)", "", column_types[name]).split(",")]
+        partition = f"PARTITIONED BY ({PERIOD_COL})" if name == FACT_TABLE and PERIOD_COL in names else ""
+        path = wh.table_path(name).replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {schema}.{name} ({column_types[name]}) USING parquet {partition} LOCATION '{path}'")
+        if partition:
+            spark.sql(f"MSCK REPAIR TABLE {schema}.{name}")
+    spark.sql(f"""
+CREATE OR REPLACE VIEW {schema}.{ITEM_VIEW} AS
+SELECT f.id_fact, d.anio, d.mes_nombre, p.pais_nombre AS origen, a.aduana_nombre AS aduana, f.fob_usd, f.impuesto_iva, f.kilo_neto
+FROM {schema}.{FACT_TABLE} f
+JOIN {schema}.dim_fecha d ON f.{SPECS['dim_fecha'].fact_key} = d.{SPECS['dim_fecha'].id_col}
+JOIN {schema}.dim_pais p ON f.{SPECS['dim_pais'].fact_key} = p.{SPECS['dim_pais'].id_col}
+JOIN {schema}.dim_aduana a ON f.{SPECS['dim_aduana'].fact_key} = a.{SPECS['dim_aduana'].id_col}
+WHERE f.es_primer_subitem
+""")
+    kinds = {**dict.fromkeys(STORED_TABLES, "table"), ITEM_VIEW: "view"}
+    counts = run_concurrently({name: spark.table(f"{schema}.{name}").count for name in kinds})
+    rows = [(name, kind, sorted(spark.table(f"{schema}.{name}").columns), counts[name]) for name, kind in kinds.items()]
+    return spark.createDataFrame(rows, "table_name string, kind string, columns array<string>, row_count bigint")

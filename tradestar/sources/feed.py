@@ -7,9 +7,11 @@ and aligns layouts by name, never by position.
 
 from __future__ import annotations
 
+import csv
+import warnings
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestar.functions.parsing import normalize_header
@@ -75,35 +77,14 @@ def align_by_name(frames: Iterable[DataFrame], columns: Sequence[str] | None = N
     return out.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
 
 
-def spread_small_input(df: DataFrame, keys: Sequence[str] = ("despacho_cifrado", "item")) -> DataFrame:
-    """Hash-spread a scan with fewer partitions than task slots over all slots.
-
-    A feed file stored as one Parquet row group is read by a single task;
-    spreading it lets the cleaning use every core. Hashing on the item key
-    (rather than round-robin, which sorts every row first to stay
-    repeatable) keeps an item's lines together. Large inputs already have
-    more splits than slots and are left alone (no shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        present = [k for k in keys if k in df.columns]
-        return df.repartition(slots, *present) if present else df.repartition(slots)
-    return df
-
-
 def read_feed_tables(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None, spread: bool = True
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read feed tables stored as Parquet (one or more layouts), aligned by name.
-
-    With ``spread``, a feed too small to fill the task slots is spread over
-    them (see :func:`spread_small_input`).
-    """
+    """Read feed tables stored as Parquet (one or more layouts), aligned by name."""
     if not paths:
         raise FeedError("no feed file found")
     frames = [normalize_columns(spark.read.parquet(p)) for p in paths]
-    aligned = align_by_name(frames, columns)
-    return spread_small_input(aligned) if spread else aligned
+    return align_by_name(frames, columns)
 
 
 def _cp1252_translation() -> tuple[str, str]:
@@ -144,7 +125,7 @@ def scan_csv_batch(
     for header, files in layouts.items():
         if len(header) == 1:
             raise FeedError(f"one column detected in {files[0]}; is the delimiter a comma?")
-        schema = ", ".join(f"`c{i}` string" for i in range(len(header))) + ", `__extra` string"
+        schema = ", ".join(f"`c{i}` string" for i in range(len(header))) + ", `__odd` string"
         raw = (
             spark.read.schema(schema)
             .option("header", True)
@@ -153,11 +134,14 @@ def scan_csv_batch(
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "__odd")
             .csv(files)
         )
         # The name of the file a line came in is its source_file.
         raw = raw.withColumn("__file", F.col("_metadata.file_name"))
-        raw = raw.where(F.col("__extra").isNull()).drop("__extra").toDF(*header, "__file")
+        # Spark sets aside the text of every record whose number of fields differs from the header's.
+        fits = F.col("__odd").isNull() | _split_record(F.rtrim("__odd", F.lit("\r\n")), len(header)).isNotNull()
+        raw = raw.where(fits).drop("__odd").toDF(*header, "__file")
         cleaned = _clean_text(normalize_columns(raw), encoding, null_tokens, keep=("__file",))
         if "source_file" in cleaned.columns:
             cleaned = cleaned.drop("__file")
@@ -167,6 +151,64 @@ def scan_csv_batch(
     return align_by_name(frames)
 
 
+# Stands behind a record's last field and so shows how many there are.
+_END = "\u0001"
+
+
+def _split_record(record: Column, width: int) -> Column:
+    """The fields of one CSV record as an array of ``width`` texts, nulls for missing ones.
+
+    Null if the record has more fields than that, empty ones included.
+    """
+    schema = ", ".join(f"c{i} string" for i in range(width + 1))
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}
+    parsed = F.from_csv(F.concat(record, F.lit("," + _END)), schema, options)
+    fields = F.array(*[parsed[f"c{i}"] for i in range(width + 1)])
+    at = F.array_position(fields, _END)
+    kept = F.transform(fields, lambda x, i: F.when((i + 1 < at) & (x != ""), x))
+    return F.when(at > 0, F.slice(kept, 1, width))
+
+
+def read_csv_records(headers: DataFrame, records: DataFrame) -> DataFrame:
+    """A CSV delivery held as a table of undivided records, as text columns aligned by normalised header.
+
+    ``headers`` has (source_file, header) and ``records`` (source_file,
+    record). Each record is read under its own file's header: one with more
+    fields is skipped, one with fewer gets nulls at the end, and an empty
+    field is null. Fails when there is no file, and warns of a header with
+    one column. One header per file passes through Spark's driver.
+    """
+    layouts: dict[str, list[str]] = {}
+    for row in headers.collect():
+        layouts.setdefault(row["header"], []).append(row["source_file"])
+    if not layouts:
+        raise FeedError("no feed file found")
+    frames = []
+    for header, files in sorted(layouts.items()):
+        names = next(csv.reader([header]))
+        if len(names) == 1:
+            warnings.warn(f"one column detected in {files[0]}; is the delimiter a comma?", stacklevel=2)
+        split = records.where(F.col("source_file").isin(files)).select("source_file", _split_record(F.col("record"), len(names)).alias("f"))
+        fields = split.where("f is not null").select(*[F.col("f")[i].alias(f"c{i}") for i in range(len(names))], "source_file")
+        frames.append(normalize_columns(fields.toDF(*names, "source_file")))
+    return align_by_name(frames)
+
+
+def csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files of a folder, in name order."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*.csv")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().toString() for s in fs.globStatus(target) or [])
+
+
+def read_feed(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The raw feed from Parquet tables, CSV files or folders of CSV files, with the given columns."""
+    files = [f for p in paths for f in ([p] if p.endswith(".csv") else csv_files(spark, p))]
+    if not files:
+        return read_feed_tables(spark, paths, columns)
+    return align_by_name([scan_csv_batch(spark, files)], columns)
+
+
 def _charset(encoding: str) -> str:
     return "ISO-8859-1" if encoding.lower().replace("-", "") in ("cp1252", "windows1252") else encoding
 
