@@ -16,8 +16,9 @@ import numpy as np
 
 ID_DTYPE = np.dtype("<u4")
 
-#: Pieces remembered per worker, about 200 bytes each.
-REMEMBERED = 700_000
+#: Pieces remembered per worker, about 200 bytes each; when there are more, long ones are forgotten first.
+REMEMBERED = 600_000
+SHORT = 8
 
 _ENCODERS: dict[str, TextEncoder] = {}
 
@@ -78,8 +79,9 @@ class TextEncoder:
     def _learn(self, cut: list[list[str]]) -> None:
         new = set().union(*cut).difference(self.pieces)
         if len(self.pieces) + len(new) > self.remembered:
-            self.pieces = {}
-            new = set().union(*cut)
+            short = {p: ids for p, ids in self.pieces.items() if len(p) <= SHORT}
+            self.pieces = short if 2 * len(short) < self.remembered else {}
+            new = set().union(*cut).difference(self.pieces)
         texts, keys = [], []
         for piece in new:
             body = piece[1:] if piece[0:1] in ("\0", "\n") else piece

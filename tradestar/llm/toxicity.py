@@ -41,7 +41,7 @@ TRAINING_DOCUMENTS = {1: 1000, 0: 2500}
 NEGATIVE_WORDS = 6000
 
 #: Words whose scores a worker remembers, about 150 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 OFFSETS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 NOT_LETTERS = re.compile(r"[\W_]+")
