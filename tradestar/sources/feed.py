@@ -162,11 +162,11 @@ def _split_record(record: Column, width: int) -> Column:
     """
     schema = ", ".join(f"c{i} string" for i in range(width + 1))
     options = {"quote": '"', "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}
-    parsed = F.from_csv(F.concat(record, F.lit("," + _END)), schema, options)
-    fields = F.array(*[parsed[f"c{i}"] for i in range(width + 1)])
-    at = F.array_position(fields, _END)
-    kept = F.transform(fields, lambda x, i: F.when((i + 1 < at) & (x != ""), x))
-    return F.when(at > 0, F.slice(kept, 1, width))
+    parsed = F.array(F.from_csv(F.concat(record, F.lit("," + _END)), schema, options))
+    # As one-element arrays, the record is parsed once however often its fields are named.
+    fields = F.transform(parsed, lambda p: F.array(*[p[f"c{i}"] for i in range(width + 1)]))
+    value = lambda x: F.when(~x.isin("", _END), x)
+    return F.transform(fields, lambda f: F.when(F.array_contains(f, _END), F.slice(F.transform(f, value), 1, width)))[0]
 
 
 def read_csv_records(headers: DataFrame, records: DataFrame) -> DataFrame:
