@@ -17,7 +17,7 @@ import numpy as np
 ID_DTYPE = np.dtype("<u4")
 
 #: Pieces remembered per worker, about 200 bytes each; when there are more, long ones are forgotten first.
-REMEMBERED = 600_000
+REMEMBERED = 750_000
 SHORT = 8
 
 _ENCODERS: dict[str, TextEncoder] = {}
