@@ -156,6 +156,12 @@ def test_simhash_groups_equal_all_pairs(docs, empty, rows):
     assert simhash.simhash_groups(empty).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_not_lost(spark):
+    texts = [(None, prose(1, 90)), (None, prose(2, 90)), (None, prose(2, 90)), (3, prose(3, 90)), (3, prose(4, 90)), (None, prose(3, 90)), (0, prose(5, 90))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter({t: 1 for t in texts if t != texts[5]})
+
+
 def test_trie_join_connects_what_all_pairs_connect():
     rng = np.random.default_rng(2)
     prints = rng.integers(0, 1 << 63, 80).astype(np.uint64)
@@ -273,6 +279,9 @@ def test_neighbours_equal_brute_force_on_small_tables(spark):
         far = np.sqrt(((stored - stored[query]) ** 2).sum(axis=1))
         order = [i for i in np.argsort(far, kind="stable").tolist() if i != query][:10]
         assert hits == [(i, round(float(far[i]), 9)) for i in order]
+    twice = table.union(table.where("vec_id < 200"))
+    again = nearest.nearest_vectors(twice, table.where("vec_id % 25 = 0"), k=10).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in again] == [i for query in sorted(found) for i, _ in found[query]]
     few = table.where("vec_id < 4")
     assert nearest.nearest_vectors(few, few).count() == 12
     none = table.where("vec_id < 0")

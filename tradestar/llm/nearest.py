@@ -147,6 +147,9 @@ def _compare(k: int):
         if len(queries) and len(held):
             held = held.sort_values("vec_id", kind="stable")
             ids, points = held["vec_id"].to_numpy(), np.stack(held["vector"].to_numpy())
+            if len(np.unique(ids)) < len(ids):  # a repeated row is one candidate
+                once = ~pd.DataFrame(points).assign(id=ids).duplicated().to_numpy()
+                ids, points = ids[once], points[once]
             for query, vector in zip(queries["vec_id"].tolist(), queries["vector"]):
                 far = np.sqrt(((points - vector) ** 2).sum(axis=1))
                 far[ids == query] = np.inf
@@ -166,6 +169,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
     in double precision; ties go to the smaller id. Every usable vector is
     indexed. Rows whose vector is null, zero, or holds nulls or non-finite
     numbers take no part, nor do those whose length isn't the most common one.
+    A row that is repeated as a whole is one candidate.
     Fewer than ``k`` candidates are all returned; an empty table gives no rows.
     """
     spark = vectors.sparkSession

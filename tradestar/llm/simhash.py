@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestar.llm.components import connected_components
@@ -185,6 +185,27 @@ def fingerprints(docs: DataFrame, shingle_words: int, text_col: str = "text") ->
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, most_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, row_key, fingerprint, root, component_id) of each row; ``root`` is the group's own fingerprint."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    source = docs.select(
+        F.col(f"`{id_col}`").cast("long").alias("doc_id"), _row_key(id_col, text_col).alias("row_key"), F.col(f"`{text_col}`").alias("text")
+    )
+    marked = fingerprints(source, shingle_words).checkpoint()
+    # Exact copies meet here, before any pair is looked for.
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    roots = connected_components(close_fingerprints(distinct, most_bits)).checkpoint()
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = rooted.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return marked.join(rooted.join(smallest, "root").drop("least"), "fingerprint")
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart whose ids are null or repeated."""
+    return F.xxhash64(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`"))
+
+
 def simhash_groups(
     docs: DataFrame, shingle_words: int = 3, most_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -195,27 +216,20 @@ def simhash_groups(
     have fingerprint zero and are linked like any other. A null id is kept and
     never names a group unless the group has no other. Repeated rows stay.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    source = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    marked = fingerprints(source, shingle_words).checkpoint()
-    # Exact copies meet here, before any pair is looked for.
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
-    roots = connected_components(close_fingerprints(distinct, most_bits)).checkpoint()
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return _grouped(docs, shingle_words, most_bits, id_col, text_col).select("doc_id", digits, "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """``docs`` without near copies: of each group only the row with the smallest id stays.
+def keep_one_per_group(
+    docs: DataFrame, shingle_words: int = 3, most_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` without near copies: one row of each group stays, the one with the smallest id.
 
-    Of rows that repeat an id one stays. A row with a null id stays if no row
-    of its group has one.
+    A row with a null id stays only if its group has no other id. Rows that
+    share an id but not a group are judged apart.
     """
-    groups = simhash_groups(docs, id_col=id_col, text_col=text_col, **settings)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, F.col(f"`{id_col}`").eqNullSafe(F.col("kept_id")), "left_semi")
-    number = F.row_number().over(Window.partitionBy(f"`{id_col}`").orderBy(f"`{id_col}`"))
-    return kept.withColumn("__number", number).where("__number = 1").drop("__number")
+    groups = _grouped(docs, shingle_words, most_bits, id_col, text_col)
+    first = groups.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    kept = first.select(F.coalesce("first.doc_id", F.lit(0)).alias("__id"), F.col("first.row_key").alias("__key"))
+    keyed = docs.withColumns({"__id": F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(0)), "__key": _row_key(id_col, text_col)})
+    return keyed.join(kept, ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"]).drop("__id", "__key")

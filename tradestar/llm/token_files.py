@@ -194,9 +194,10 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
 
     docs = read_files(spark, path).mapInArrow(run, "file string, doc_id long, own_start long, n_tokens long, ids_crc32 long")
     docs = docs.checkpoint()
-    # One row per file: file names are numbered in id order.
+    # One row per file: files are numbered in id order.
     sizes = docs.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    before = F.sum("n").over(Window.orderBy("file")) - F.col("n")
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
+    before = F.sum("n").over(Window.orderBy(number)) - F.col("n")
     files = sizes.select("file", before.alias("before"))
     return docs.join(files, "file").select(
         "doc_id", (F.col("before") + F.col("own_start")).alias("start"), "n_tokens", "ids_crc32"
