@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tradestar import jobs
 from tradestar.functions.parsing import parse_day_first_date
 from tradestar.functions.sql import strip_code_prefix
-from tradestar.operators.aggregates import collapse_long_tail
+from tradestar.operators.aggregates import collapse_long_tail, median_by_key
 from tradestar.plans import audits, reports
 from tradestar.plans import warehouse as W
 from tradestar.plans.star import Star
@@ -129,6 +131,14 @@ def test_offices_regimes_and_partners_add_up(spark, small_dir, wh):
     assert (sums["i"], sums["e"], sums["b"]) == (split["IMPORTACION"], split["EXPORTACION"], split["EXPORTACION"] - split["IMPORTACION"])
 
 
+def test_medians_equal_a_full_sort(spark):
+    rng = random.Random(8)
+    values = {"one": [2.5], "two": [1.0, 900.0], "ties": [3.0] * 7 + [4.0] * 7, "many": [rng.lognormvariate(1, 2) for _ in range(501)]}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "code string, value double")
+    found = {r["code"]: (r["rows"], r["median"]) for r in median_by_key(rows, "code", "value").collect()}
+    assert found == {k: (len(vs), statistics.median(vs)) for k, vs in values.items()}
+
+
 def test_tables_can_be_queried_by_name(spark, wh):
     for _ in range(2):
         names = {r["table_name"]: (r["kind"], r["row_count"]) for r in W.publish_sql_tables(wh, "dw_test").collect()}

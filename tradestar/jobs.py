@@ -288,6 +288,11 @@ def clearance_by_channel(spark: SparkSession, data_dir: str, year: int = reports
     return reports.clearance_by_channel(_star(spark, data_dir), year)
 
 
+def unit_value_vs_median(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Value per kilogram of each import item of 2025 beside the median of its tariff code."""
+    return reports.unit_value_vs_median(_star(spark, data_dir), year)
+
+
 def packaging_by_category(spark: SparkSession, data_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Packaging weight, ratio, freight per kg and band per category in 2025."""
     return reports.packaging_by_category(_star(spark, data_dir), year)

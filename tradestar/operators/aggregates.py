@@ -33,6 +33,30 @@ def share_of_total(value, part: Sequence[str] = ()) -> Column:
     return F.when(total != 0, F.lit(100.0) * v / total)
 
 
+#: Steps per factor of e that values are counted in before a median is looked for.
+MEDIAN_STEPS = 1024
+
+
+def median_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, rows, median): the exact median of positive doubles per key.
+
+    No key's values are gathered in one place. They are counted in narrow
+    logarithmic steps, and only the steps that hold the middle are sorted.
+    """
+    step = F.floor(F.log(value) * MEDIAN_STEPS).alias("step")
+    values = df.groupBy(key, F.col(value).alias("value"), step).agg(F.count(F.lit(1)).alias("n"))
+    steps = values.groupBy(key, "step").agg(F.sum("n").alias("n"))
+    before = F.sum("n").over(Window.partitionBy(key).orderBy("step")) - F.col("n")
+    steps = steps.select("*", before.alias("before"), F.sum("n").over(Window.partitionBy(key)).alias("rows"))
+    # Both ranks are the same for an odd number of rows.
+    steps = steps.selectExpr("*", "(rows + 1) div 2 AS low", "rows div 2 + 1 AS high")
+    middle = steps.where("before < high AND before + n >= low").drop("n")
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy(key, "step").orderBy("value"))
+    ranked = values.join(middle, [key, "step"]).withColumn("reached", reached)
+    ends = [F.min(F.when(F.col("reached") >= F.col(rank), F.col("value"))) for rank in ("low", "high")]
+    return ranked.groupBy(key).agg(F.first("rows").alias("rows"), ((ends[0] + ends[1]) / 2).alias("median"))
+
+
 def collapse_long_tail(
     df: DataFrame,
     part: str,

@@ -149,6 +149,19 @@ FROM (
 )
 """
 
+UNIT_VALUE_VS_MEDIAN_SQL = FEED_CTES + """
+, valued AS (
+    SELECT despacho_cifrado AS despacho_id, item AS item_nro, posicion, pais_origen,
+           CAST(fob_usd AS DOUBLE) / CAST(CAST(kilo_neto AS DECIMAL(18,2)) AS DOUBLE) AS usd_per_kg
+    FROM items
+    WHERE operacion LIKE 'IMPORT%' AND posicion IS NOT NULL AND fob_usd > 0 AND CAST(kilo_neto AS DECIMAL(18,2)) > 0
+)
+SELECT despacho_id, item_nro, posicion, pais_origen, usd_per_kg,
+       count(*) OVER code AS code_items, median(usd_per_kg) OVER code AS code_median,
+       usd_per_kg / median(usd_per_kg) OVER code AS ratio
+FROM valued WINDOW code AS (PARTITION BY posicion)
+"""
+
 TAX_COMPOSITION_SQL = FEED_CTES + """
 , sums AS (
     SELECT
@@ -482,6 +495,7 @@ REFERENCE_SQL = {
     "customs_office_share": CUSTOMS_OFFICE_SHARE_SQL,
     "import_export_split": IMPORT_EXPORT_SPLIT_SQL,
     "tax_composition": TAX_COMPOSITION_SQL,
+    "unit_value_vs_median": UNIT_VALUE_VS_MEDIAN_SQL,
     "top_categories": TOP_CATEGORIES_SQL,
     "clearance_by_channel": CLEARANCE_BY_CHANNEL_SQL,
     "packaging_by_category": PACKAGING_BY_CATEGORY_SQL,

@@ -22,7 +22,7 @@ from tradestar.functions.text import (
     format_money,
     truncate_text,
 )
-from tradestar.operators.aggregates import collapse_long_tail, share_of_total, top_k, unpivot_measures
+from tradestar.operators.aggregates import collapse_long_tail, median_by_key, share_of_total, top_k, unpivot_measures
 from tradestar.plans.fact import item_lines
 from tradestar.plans.star import Star
 
@@ -247,6 +247,23 @@ def trade_balance_by_partner(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
     ).withColumn("balance", (F.col("export_fob") - F.col("import_fob")).cast(TOTAL))
 
 
+def unit_value_vs_median(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Each import item's USD per kilogram beside the median of its tariff code, to find odd valuations.
+
+    Covers ITEMS(year) with a tariff code, a FOB and a net weight above zero.
+    """
+    rows = star.attach(star.items(year).where("fob_usd > 0 AND kilo_neto > 0"), "dim_operacion", {"es_importacion": "es_importacion"})
+    rows = star.attach(rows.where("es_importacion"), "dim_producto", {"posicion": "posicion_ncm"}).where("posicion IS NOT NULL")
+    rows = star.attach(rows, "dim_pais", {"pais_origen": "pais_nombre"})
+    per_kg = F.col("fob_usd").cast("double") / F.col("kilo_neto").cast("double")
+    items = rows.select("despacho_id", "item_nro", "posicion", "pais_origen", per_kg.alias("usd_per_kg"))
+    medians = median_by_key(items, "posicion", "usd_per_kg").select("posicion", F.col("rows").alias("code_items"), F.col("median").alias("code_median"))
+    return items.join(medians, "posicion").select(
+        "despacho_id", "item_nro", "posicion", "pais_origen", "usd_per_kg", "code_items", "code_median",
+        (F.col("usd_per_kg") / F.col("code_median")).alias("ratio"),
+    )
+
+
 def packaging_by_category(star: Star, year: int = DEFAULT_YEAR) -> DataFrame:
     """Weights, packaging ratio, freight per kg and band per category over ITEMS(year)."""
     rows = star.items(year).where((F.col("kilo_bruto") > 0) & (F.col("kilo_neto") > 0))
