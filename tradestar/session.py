@@ -14,17 +14,13 @@ T = TypeVar("T")
 
 # Settings the jobs rely on: AQE re-plans joins and coalesces or splits
 # shuffle partitions at run time (skewed offices, tariff codes and item
-# keys), shuffle partitions aim at ~128 MB, streaming state (one entry per
-# item) lives in RocksDB rather than on the JVM heap, and the session time
-# zone fixes how load timestamps are written.
+# keys), shuffle partitions aim at ~128 MB, and the session time zone fixes
+# how load timestamps are written.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",

@@ -1,8 +1,7 @@
 """Structured Streaming ingestion of the monthly feed files.
 
 Feed files land in a folder as they arrive (Parquet, one file per monthly
-feed file, either layout, headers already normalised). Two jobs read them
-as a file stream:
+feed file, any layout). Two jobs read them as a file stream:
 
 * :func:`start_feed_to_silver` appends each file's cleaned lines to Silver
   staging exactly once. The file source records which files each
@@ -12,45 +11,50 @@ as a file stream:
 * :func:`start_monthly_item_totals` keeps item count and FOB per
   registration month. An item's amount is the FOB of its lowest sub-item
   line among all lines seen so far, so its lines may arrive in different
-  files. A keyed state per item (``applyInPandasWithState``) emits a
-  retraction and an insertion whenever an item's best line changes; a
-  streaming aggregation sums those changes per month, and each micro-batch
-  stores the complete (small) monthly table as a new version.
+  files. Each micro-batch is reduced to the best line per item and appended
+  to a table of best lines; reading reduces that table once more and sums it
+  per month. Taking the best line twice changes nothing, so a batch that is
+  repeated after a restart, or a file that is sent again, does no harm.
 
-Files are read by column name, so both layouts align: a column absent from
-a file is null there. The stream schema is the union of the layouts.
+Columns are matched by normalised header, so all layouts align: a column
+absent from a file is null there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradestar.functions.dates import year_month_label
+from tradestar.functions.parsing import normalize_header
+from tradestar.functions.sql import quote
+from tradestar.operators.keys import nulls_last_key, pick_survivor
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver
 
-# FOB is carried through the item state in units of 1e-8 USD (the Silver
-# scale), as exact integers.
-FOB_UNITS = 100_000_000
-_NO_SUBITEM = 2**31  # orders a missing sub-item number after every real one
+ITEM = ("despacho_cifrado", "item")
+LINE = ("numero_subitem", "source_file", "fob_dolar", "iva", "anio_mes")
+
 
-RAW_SCHEMA = ", ".join(f"`{c}` string" for c in SILVER_COLUMNS)
-ITEM_STATE_SCHEMA = "sub long, source_file string, fob_units long, anio_mes string"
-DELTA_SCHEMA = "anio_mes string, d_items long, d_fob_units long"
-VERSION_COL = "batch"
+def _headers(spark: SparkSession, landing_dir: str) -> list[str]:
+    """Headers that the landing files may use: normalised, with spaces, and those of the files already there."""
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(landing_dir).columns
+    except AnalysisException:  # no file has landed yet
+        found = []
+    known = {c.lower(): c for c in (*found, *(c.replace("_", " ") for c in SILVER_COLUMNS), *SILVER_COLUMNS)}
+    return [c for c in known.values() if normalize_header(c) in SILVER_COLUMNS]
 
 
 def feed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as a stream of landing files, every column as text."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    """The raw feed as a stream of landing files, every column as text under its normalised header."""
+    headers = _headers(spark, landing_dir)
+    reader = spark.readStream.schema(", ".join(f"{quote(c)} string" for c in headers))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    same = {c: [F.col(quote(h)) for h in headers if normalize_header(h) == c] for c in SILVER_COLUMNS}
+    return reader.parquet(landing_dir).select(*[F.coalesce(*columns).alias(c) for c, columns in same.items()])
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -77,41 +81,9 @@ def start_feed_to_silver(
     return _trigger(writer, available_now, interval).start(silver_dir)
 
 
-def _best_line(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an item's best line (lowest sub-item, then file, then FOB); emit changes per month."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ranked = pdf.sort_values(["sub", "source_file", "fob_units"], kind="mergesort", na_position="last")
-        top = ranked.iloc[0]
-        cand = (int(top["sub"]), top["source_file"], int(top["fob_units"]), top["anio_mes"])
-        if best is None or (cand[0], cand[1] or "", cand[2]) < (best[0], best[1] or "", best[2]):
-            best = cand
-    if best is None or best == old:
-        return
-    rows = []
-    if old is not None:
-        rows.append((old[3], -1, -old[2]))
-    rows.append((best[3], 1, best[2]))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["anio_mes", "d_items", "d_fob_units"])
-
-
-def monthly_item_changes(silver_stream: DataFrame) -> DataFrame:
-    """Per-month (items, FOB units) changes as items' best lines change."""
-    lines = silver_stream.select(
-        "despacho_cifrado",
-        "item",
-        F.coalesce(F.col("numero_subitem").cast("long"), F.lit(_NO_SUBITEM)).alias("sub"),
-        "source_file",
-        (F.col("fob_dolar") * F.lit(FOB_UNITS)).cast("long").alias("fob_units"),
-        year_month_label("oficializacion").alias("anio_mes"),
-    )
-    return lines.groupBy("despacho_cifrado", "item").applyInPandasWithState(
-        _best_line, DELTA_SCHEMA, ITEM_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def best_lines(lines: DataFrame) -> DataFrame:
+    """One line per item: lowest sub-item first, then file, FOB and VAT; a null item key is a key."""
+    return pick_survivor(lines, ITEM, [nulls_last_key(c) for c in LINE], LINE, keep_null_keys=True)
 
 
 def start_monthly_item_totals(
@@ -125,29 +97,20 @@ def start_monthly_item_totals(
 ) -> StreamingQuery:
     """Start maintaining item count and FOB per registration month.
 
-    Every micro-batch overwrites ``<output_dir>/batch=<id>`` with the full
-    monthly table, so replaying a batch after a restart rewrites the same
-    version. :func:`read_monthly_item_totals` reads the newest version.
+    Every micro-batch appends its items' best lines to ``output_dir``;
+    :func:`read_monthly_item_totals` gives the totals.
     """
     silver = build_silver(feed_file_stream(spark, landing_dir, max_files_per_trigger))
-    totals = monthly_item_changes(silver).groupBy("anio_mes").agg(
-        F.sum("d_items").alias("items"), F.sum(F.col("d_fob_units").cast("decimal(38,0)")).alias("fob_units")
-    )
+    lines = silver.withColumn("anio_mes", year_month_label("oficializacion")).select(*ITEM, *LINE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{VERSION_COL}={batch_id}")
+        best_lines(batch).write.mode("append").parquet(output_dir)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    writer = lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_monthly_item_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest complete version of the monthly table: (anio_mes, items, fob)."""
-    versions = spark.read.parquet(output_dir)
-    latest = versions.agg(F.max(VERSION_COL).alias(VERSION_COL))
-    current = versions.join(F.broadcast(latest), VERSION_COL, "inner")
-    return current.where(F.col("anio_mes").isNotNull() & (F.col("items") > 0)).select(
-        "anio_mes",
-        F.col("items").cast("bigint").alias("items"),
-        (F.col("fob_units") / F.lit(FOB_UNITS)).cast("decimal(28,2)").alias("fob"),
-    )
+    """The totals of all lines seen so far: (anio_mes, items, fob); items without a date are left out."""
+    items = best_lines(spark.read.parquet(output_dir)).where("anio_mes IS NOT NULL")
+    return items.groupBy("anio_mes").agg(F.count(F.lit(1)).alias("items"), F.sum("fob_dolar").cast("decimal(28,2)").alias("fob"))
