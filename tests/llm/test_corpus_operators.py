@@ -252,6 +252,18 @@ def test_convolution_finds_damage_anywhere(spark, docs, empty):
     assert quality_model.score_quality(empty, model).count() == 0
 
 
+def test_cells_hold_the_counts_of_all_texts(spark):
+    texts = [(i % 3 == 0 or None, np.random.default_rng(i).integers(0, 50, 400).astype("<u2")) for i in range(30)]
+    table = spark.createDataFrame([(t, x.tobytes()) for t, x in texts], "target boolean, ids binary").repartition(4)
+    expected = np.zeros((2, lm_scoring.VOCABULARY + 1 + lm_scoring.CELLS))
+    for target, x in texts:
+        ids = x.astype(np.int64)
+        cells = np.r_[ids, lm_scoring.VOCABULARY + 1 + lm_scoring.pair_cells(np.r_[0, ids])]
+        expected[1] += np.bincount(cells, minlength=expected.shape[1])
+        expected[0] += np.bincount(cells, minlength=expected.shape[1]) * bool(target)
+    assert (lm_scoring.count_cells(table) == expected).all()
+
+
 def test_target_texts_score_lower(spark, empty):
     # Two made-up domains that differ in word order only partly and in vocabulary.
     first, second = (lambda i: prose(i, 80)), (lambda i: prose(i, 80).replace("ba", "qui").replace("ti", "zo"))

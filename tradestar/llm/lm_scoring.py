@@ -9,6 +9,7 @@ model: the lower, the more a document reads like the target.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,6 +27,9 @@ VOCABULARY = 60_000
 #: Word pairs are counted in this many cells, which bounds the models' size.
 CELLS = 1 << 21
 
+#: Parts in which tasks pass their counts on.
+BLOCKS = 256
+
 #: Weight of the single-word estimate within the estimate for a pair.
 BACKOFF = 20.0
 
@@ -62,6 +66,7 @@ def pair_cells(ids: np.ndarray) -> np.ndarray:
 def count_cells(encoded: DataFrame) -> np.ndarray:
     """(2, VOCABULARY + 1 + CELLS) counts of words, then of pairs: of the target rows, then of all."""
     width = VOCABULARY + 1 + CELLS
+    edges = np.linspace(0, width, BLOCKS + 1).astype(int).tolist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, width), dtype=np.int64)
@@ -71,14 +76,25 @@ def count_cells(encoded: DataFrame) -> np.ndarray:
                 cells = np.r_[ids, VOCABULARY + 1 + pair_cells(np.r_[0, ids])]
                 for row in (0, 1) if target else (1,):
                     np.add.at(total[row], cells, 1)
-        seen = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0, seen]), pa.array(total[1, seen])], names=["cell", "target", "whole"])
+        # Counts are small and often zero, so whole blocks of cells take far less room than a row per cell.
+        parts = [total[:, a:b] for a, b in zip(edges, edges[1:])]
+        kinds = [np.min_scalar_type(int(p.max(initial=0))) for p in parts]
+        packed = [zlib.compress(p.astype(k).tobytes(), 1) for p, k in zip(parts, kinds)]
+        columns = [pa.array(range(BLOCKS), pa.int32()), pa.array([k.itemsize for k in kinds], pa.int32()), pa.array(packed, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["block", "bytes", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, size, data in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[block] = np.frombuffer(zlib.decompress(data), f"u{size}").astype(np.int64) + sums.get(block, 0)
+        columns = [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["block", "counts"])
 
-    counted = encoded.select("target", "ids").mapInArrow(run, "cell long, target long, whole long")
-    rows = counted.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("whole").alias("whole")).toArrow()
+    counted = encoded.select("target", "ids").mapInArrow(run, "block int, bytes int, counts binary")
     out = np.zeros((2, width))
-    cells = rows.column("cell").to_numpy()
-    out[0, cells], out[1, cells] = rows.column("target").to_numpy(), rows.column("whole").to_numpy()
+    for r in counted.repartition("block").mapInArrow(add, "block int, counts binary").collect():
+        out[:, edges[r["block"]] : edges[r["block"] + 1]] = np.frombuffer(r["counts"], np.int64).reshape(2, -1)
     return out
 
 
