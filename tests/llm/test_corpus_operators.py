@@ -252,16 +252,26 @@ def test_convolution_finds_damage_anywhere(spark, docs, empty):
     assert quality_model.score_quality(empty, model).count() == 0
 
 
-def test_cells_hold_the_counts_of_all_texts(spark):
-    texts = [(i % 3 == 0 or None, np.random.default_rng(i).integers(0, 50, 400).astype("<u2")) for i in range(30)]
-    table = spark.createDataFrame([(t, x.tobytes()) for t, x in texts], "target boolean, ids binary").repartition(4)
-    expected = np.zeros((2, lm_scoring.VOCABULARY + 1 + lm_scoring.CELLS))
-    for target, x in texts:
-        ids = x.astype(np.int64)
-        cells = np.r_[ids, lm_scoring.VOCABULARY + 1 + lm_scoring.pair_cells(np.r_[0, ids])]
-        expected[1] += np.bincount(cells, minlength=expected.shape[1])
-        expected[0] += np.bincount(cells, minlength=expected.shape[1]) * bool(target)
-    assert (lm_scoring.count_cells(table) == expected).all()
+def test_losses_follow_exact_counts_of_all_words_and_pairs(spark, monkeypatch):
+    # Made-up texts with 70,000 different words, each used twice, in several chunks.
+    monkeypatch.setattr(lm_scoring, "CHUNK_WORDS", 9000)
+    order = np.random.default_rng(3).permutation(np.repeat(np.arange(70_000), 2)).reshape(700, 200)
+    texts = {i: [f"w{n}" for n in line] + ["Same", "same", "END"] * (i % 3) for i, line in enumerate(order.tolist())}
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string").repartition(4)
+    found = lm_scoring.score_documents(table, table.where("doc_id % 5 = 0").select("doc_id")).collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(texts)
+    texts = {i: ["", *(w.lower() for w in t)] for i, t in texts.items()}
+    models = []
+    for chosen in ([t for i, t in texts.items() if i % 5 == 0], texts.values()):
+        models.append((Counter(w for t in chosen for w in t), Counter(p for t in chosen for p in zip(t, t[1:])), sum(len(t) - 1 for t in chosen)))
+    size, different = models[0][2], len(models[1][0]) - 1
+    for r in found:
+        text = texts[r["doc_id"]]
+        for (words, pairs, total), loss in zip(models, (r["target_loss"], r["background_loss"])):
+            k = size / total
+            single = lambda w: (words[w] * k + 1) / (size + different)
+            each = [-np.log((pairs[a, b] * k + 20 * single(b)) / (words[a] * k + 20)) for a, b in zip(text, text[1:])]
+            assert loss == pytest.approx(np.mean(each))
 
 
 def test_target_texts_score_lower(spark, empty):

@@ -1,109 +1,161 @@
 """Score documents by how much better a target language model predicts them than a background model.
 
-Both are bigram models over the same vocabulary, the corpus's most frequent
-words. Counts come from all documents; the background's are scaled to the size
-of the target's, so that neither model is smoother than the other. A score is
-the mean loss per word under the target model less that under the background
+Both are bigram models over all words of the corpus, with exact counts. Counts
+come from all documents; the background's are scaled to the size of the
+target's, so that neither model is smoother than the other. A score is the
+mean loss per word under the target model less that under the background
 model: the lower, the more a document reads like the target.
+
+Documents are scored in chunks. A chunk sends each of its different words and
+word pairs once, with its own counts, to the block that adds them up, and gets
+the corpus's counts back. So no model is ever held in one place, and a word
+that all documents share costs no more than one entry per chunk.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestar.llm.binary_files import scratch_path
-from tradestar.llm.text_columns import add_text_columns
-
-#: Words with an id of their own; all others share id 0.
-VOCABULARY = 60_000
 
-#: Word pairs are counted in this many cells, which bounds the models' size.
-CELLS = 1 << 21
+#: Words after which a chunk ends; a longer text is a chunk of its own.
+CHUNK_WORDS = 1_000_000
 
-#: Parts in which tasks pass their counts on.
-BLOCKS = 256
+#: Counts are added up in at least this many blocks, and in more when a block would serve over BLOCK_WORDS words.
+LEAST_BLOCKS = 256
+BLOCK_WORDS = 2_000_000
 
 #: Weight of the single-word estimate within the estimate for a pair.
 BACKOFF = 20.0
 
-#: Different words a task counts before it passes its counts on.
-COUNTED_AT_ONCE = 300_000
+CHUNK = "doc_ids array<long>, sizes array<long>, vocabulary binary, ids binary"
+COUNTS = "chunk long, block long, target binary, everything binary"
+SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed; all lowest bytes come first, so that small numbers take little room."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
 
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
-def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(word, n) over all texts: lower-case words between ASCII white space, as bytes."""
+
+def number_words(docs: DataFrame) -> DataFrame:
+    """Chunks of the texts in (doc_id, text): lower-case words between ASCII white space, numbered within the chunk.
+
+    Number 0 is the empty word, which stands before each text's first.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[bytes, int] = {b"": 0}
+        doc_ids: list[int | None] = []
+        texts: list[np.ndarray] = []
+        held = 0
+
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+            columns = [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([list(map(len, texts))], pa.list_(pa.int64()))]
+            columns += [pa.array([x], pa.binary()) for x in (zlib.compress(b"\n".join(numbers), 1), pack(np.concatenate(texts)))]
+            return pa.RecordBatch.from_arrays(columns, names=["doc_ids", "sizes", "vocabulary", "ids"])
 
-        counts: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update((text.as_py() or b"").lower().split())
-                if len(counts) > COUNTED_AT_ONCE:
+            for doc_id, text in zip(*batch.columns):
+                words = (text.as_py() or b"").lower().split()
+                if texts and held + len(words) > CHUNK_WORDS:
                     yield out()
-                    counts.clear()
-        yield out()
+                    numbers, doc_ids, texts, held = {b"": 0}, [], [], 0
+                doc_ids.append(doc_id.as_py())
+                texts.append(np.array([numbers.setdefault(w, len(numbers)) for w in words], "<u4"))
+                held += len(words)
+        if texts:
+            yield out()
 
-    counted = docs.select(F.col(f"`{text_col}`").cast("binary")).mapInArrow(run, "word binary, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    # The ids outlive a repeated task, as chunks are stored before they are used.
+    return docs.mapInArrow(run, CHUNK).withColumn("chunk", F.monotonically_increasing_id())
 
 
-def pair_cells(ids: np.ndarray) -> np.ndarray:
-    """The cell of each word with the one before it; ``ids`` start with what precedes the first word."""
-    mixed = ids[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + ids[1:].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return ((mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(43)).astype(np.int64) % CELLS
+class Entries(NamedTuple):
+    """A chunk's different words, then its different pairs, and where its texts use them."""
 
+    words: list[bytes]
+    ids: np.ndarray  # of each word of the texts
+    before: np.ndarray  # the id of the word before it
+    pairs: np.ndarray  # different pairs, as before * len(words) + id
+    pair: np.ndarray  # each word's place among them
+    order: np.ndarray  # of all entries by block
+    ends: np.ndarray  # of each block within that order
 
-def count_cells(encoded: DataFrame) -> np.ndarray:
-    """(2, VOCABULARY + 1 + CELLS) counts of words, then of pairs: of the target rows, then of all."""
-    width = VOCABULARY + 1 + CELLS
-    edges = np.linspace(0, width, BLOCKS + 1).astype(int).tolist()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, width), dtype=np.int64)
-        for batch in batches:
-            for target, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.frombuffer(data.as_buffer(), "<u2").astype(np.int64)
-                cells = np.r_[ids, VOCABULARY + 1 + pair_cells(np.r_[0, ids])]
-                for row in (0, 1) if target else (1,):
-                    np.add.at(total[row], cells, 1)
-        # Counts are small and often zero, so whole blocks of cells take far less room than a row per cell.
-        parts = [total[:, a:b] for a, b in zip(edges, edges[1:])]
-        kinds = [np.min_scalar_type(int(p.max(initial=0))) for p in parts]
-        packed = [zlib.compress(p.astype(k).tobytes(), 1) for p, k in zip(parts, kinds)]
-        columns = [pa.array(range(BLOCKS), pa.int32()), pa.array([k.itemsize for k in kinds], pa.int32()), pa.array(packed, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["block", "bytes", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, size, data in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[block] = np.frombuffer(zlib.decompress(data), f"u{size}").astype(np.int64) + sums.get(block, 0)
-        columns = [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["block", "counts"])
+def entries(vocabulary: bytes, ids: bytes, sizes: np.ndarray, blocks: int) -> Entries:
+    words = zlib.decompress(vocabulary).split(b"\n")
+    numbers = unpack(ids)
+    before = np.r_[0, numbers][:-1]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    pairs, pair = np.unique(before * len(words) + numbers, return_inverse=True)
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    mixed = hashes[pairs // len(words)] * np.uint64(0x9E3779B97F4A7C15) + hashes[pairs % len(words)] * np.uint64(0xC2B2AE3D27D4EB4F)
+    block = np.r_[hashes, mixed >> np.uint64(32)] % np.uint64(blocks)
+    order = np.argsort(block, kind="stable")
+    return Entries(words, numbers, before, pairs, pair, order, np.cumsum(np.bincount(block.astype(np.int64), minlength=blocks)))
 
-    counted = encoded.select("target", "ids").mapInArrow(run, "block int, bytes int, counts binary")
-    out = np.zeros((2, width))
-    for r in counted.repartition("block").mapInArrow(add, "block int, counts binary").collect():
-        out[:, edges[r["block"]] : edges[r["block"] + 1]] = np.frombuffer(r["counts"], np.int64).reshape(2, -1)
-    return out
 
+def count_entries(chunks: DataFrame, blocks: int) -> DataFrame:
+    """Each chunk's own counts of its words and pairs, among the texts in ``targets`` and among all, one row per block."""
 
-def losses(counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The loss (in nats) of each word of a text, under one model's counts."""
-    words, pairs = counts[: VOCABULARY + 1], counts[VOCABULARY + 1 :]
-    before = np.r_[0, ids]
-    single = (words[ids] + 1) / (words.sum() + VOCABULARY + 1)
-    return -np.log((pairs[pair_cells(before)] + BACKOFF * single) / (np.maximum(words[before[:-1]], pairs[pair_cells(before)]) + BACKOFF))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, doc_ids, sizes, vocabulary, ids, targets in zip(*batch.columns):
+                lengths = sizes.values.to_numpy()
+                e = entries(vocabulary.as_py(), ids.as_py(), lengths, blocks)
+                known = pa.array(targets.as_py() or [], pa.int64())
+                chosen = np.repeat(pc.is_in(doc_ids.values, value_set=known).to_numpy(zero_copy_only=False), lengths)
+                counts = []
+                for used in (chosen, slice(None)):
+                    single = np.bincount(e.ids[used], minlength=len(e.words))
+                    single[0] = np.count_nonzero(e.before[used] == 0)
+                    counts.append(np.r_[single, np.bincount(e.pair[used], minlength=len(e.pairs))][e.order])
+                words = pa.array(e.words, pa.binary())
+                first, second = (words.take(pa.array(x)) for x in (e.pairs // len(e.words), e.pairs % len(e.words)))
+                keys = pa.concat_arrays([words, pc.binary_join_element_wise(first, second, b" ")]).take(pa.array(e.order))
+                sent = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(np.r_[0, e.ends], e.ends)) if a < b]
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, e.ends], pa.int32()), keys), b"\n")
+                columns = [pa.array([chunk.as_py()] * len(sent), pa.int64()), pa.array([i for i, _ in sent], pa.int64())]
+                columns += [pa.array([pack(c[part]) for _, part in sent], pa.binary()) for c in counts]
+                columns.append(pa.array([zlib.compress(texts[i].as_buffer(), 1) for i, _ in sent], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=["chunk", "block", "target", "everything", "keys"])
+
+    return chunks.select("chunk", "doc_ids", "sizes", "vocabulary", "ids", "targets").mapInArrow(run, f"{COUNTS}, keys binary")
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """The corpus's counts of a block's words and pairs, laid out as each chunk sent them.
+
+    The first row also has how many different words the block holds, and how
+    often they occur in the target and in all texts.
+    """
+    keys = pc.split_pattern(pa.array([zlib.decompress(k) for k in table["keys"].to_pylist()], pa.binary()), b"\n")
+    coded = keys.flatten().dictionary_encode()
+    codes = np.split(coded.indices.to_numpy(), np.cumsum(pc.list_value_length(keys).to_numpy())[:-1])
+    # A pair has a space in it; the empty word only marks where texts start.
+    word = pc.and_(pc.invert(pc.match_substring(coded.dictionary, b" ")), pc.not_equal(coded.dictionary, b"")).to_numpy(zero_copy_only=False)
+    columns, totals = [table["chunk"], table["block"]], [int(word.sum())]
+    for name in ("target", "everything"):
+        sums = np.zeros(len(word), np.int64)
+        for places, counts in zip(codes, table[name].to_pylist()):
+            sums[places] += unpack(counts)  # a chunk names each entry once
+        columns.append(pa.array([pack(sums[places]) for places in codes], pa.binary()))
+        totals.append(int(sums[word].sum()))
+    columns += [pa.array([x] + [0] * (len(table) - 1), pa.int64()) for x in totals]
+    return pa.table(columns, names=["chunk", "block", "target", "everything", "words", "target_size", "size"])
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,31 +167,40 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     target model knows nothing and all words are equally likely under it.
     """
     spark = docs.sparkSession
-    known = word_counts(docs, text_col).orderBy(F.col("n").desc(), "word").limit(VOCABULARY).collect()
-    vocabulary = spark.sparkContext.broadcast({bytes(r["word"]): i + 1 for i, r in enumerate(known)})
-
-    def encode():
-        number = vocabulary.value.get
-        return lambda texts: {"ids": [np.array([number(w, 0) for w in t.lower().split()], "<u2").tobytes() for t in texts]}
-
-    store = scratch_path(spark, "word-ids")
-    source = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    add_text_columns(source, "text", "ids binary", encode, keep_text=False).write.parquet(store)
-    encoded = spark.read.parquet(store)
-    marks = target_ids.select(F.col(target_ids.columns[0]).cast("long").alias("doc_id"), F.lit(True).alias("target")).distinct()
-    counts = count_cells(encoded.join(marks, "doc_id", "left"))
+    store, targets, sums = (scratch_path(spark, f"word-{x}") for x in ("chunks", "targets", "counts"))
+    number_words(docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))).write.parquet(store)
+    chunks = spark.read.parquet(store)
+    n_words = chunks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, n_words // BLOCK_WORDS)
+
+    wanted = target_ids.select(F.col(target_ids.columns[0]).cast("long").alias("doc_id"))
+    marked = chunks.select("chunk", F.explode("doc_ids").alias("doc_id")).join(wanted, "doc_id", "left_semi")
+    # Read from storage, their size is known, and the chunks stay in place if the targets are few.
+    marked.groupBy("chunk").agg(F.collect_set("doc_id").alias("targets")).write.parquet(targets)
+    marked = chunks.join(spark.read.parquet(targets), "chunk", "left")
+    added = count_entries(marked, blocks).groupBy("block").applyInArrow(add_up, f"{COUNTS}, words long, target_size long, size long")
+    added.write.parquet(sums)
+    counts = spark.read.parquet(sums)
+    different, target_size, size = (x or 0 for x in counts.agg(F.sum("words"), F.sum("target_size"), F.sum("size")).first())
     # Matched models: the background counts as many words as the target.
-    size = counts[:, : VOCABULARY + 1].sum(axis=1)
-    counts[1] *= size[0] / max(1.0, size[1])
-    models = spark.sparkContext.broadcast(counts.astype(np.float32))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = models.value
-        for batch in batches:
-            texts = [np.frombuffer(x.as_buffer(), "<u2").astype(np.int64) for x in batch.column(1)]
-            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            found = [[float(losses(m, t).mean()) if len(t) else 0.0 for t in texts] for m in (target, background)]
-            a, b = map(np.array, found)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (sizes, a, b, a - b))], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    scales = {"target": 1.0, "everything": target_size / max(1, size)}
+
+    def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        row = chunk.combine_chunks()
+        doc_ids, sizes = (row[c].chunk(0).flatten() for c in ("doc_ids", "sizes"))
+        lengths = sizes.to_numpy()
+        e = entries(row["vocabulary"][0].as_py(), row["ids"][0].as_py(), lengths, blocks)
+        found = found.sort_by("block")
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        means = []
+        for name, scale in scales.items():
+            n = np.empty(len(e.order))
+            n[e.order] = np.concatenate([unpack(x) for x in found[name].to_pylist()]) * scale
+            single = (n[e.ids] + 1) / (target_size + different)
+            losses = -np.log((n[len(e.words) + e.pair] + BACKOFF * single) / (n[e.before] + BACKOFF))
+            means.append(np.bincount(text, losses, minlength=len(lengths)) / np.maximum(1, lengths))
+        a, b = means
+        return pa.table([doc_ids, sizes, *map(pa.array, (a, b, a - b))], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    asked = counts.select("chunk", "block", "target", "everything").groupBy("chunk")
+    return chunks.select("chunk", "doc_ids", "sizes", "vocabulary", "ids").groupBy("chunk").cogroup(asked).applyInArrow(score, SCORES)
