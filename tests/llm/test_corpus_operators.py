@@ -224,6 +224,20 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_leaves_out_no_document_that_fits(spark, monkeypatch):
+    # Made-up sources of short texts with very long ones among them.
+    texts = [(i, "w " * (20_000 if i % 150 == 7 else 5 + i * 37 % 60), "abc"[i % 3]) for i in range(900)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, source string").cache()
+    for seed, at_once in ((1, 10_000), (2, 10_000), (3, 5)):
+        monkeypatch.setattr(mixing, "SORTED_AT_ONCE", at_once)
+        mixed = mixing.mix_sources(table, seed=seed).collect()
+        for source in "abc":
+            own = [r for r in mixed if r["source"] == source]
+            gap = own[0]["target"] - sum(r["taken"] for r in own)
+            epochs = own[0]["target"] // own[0]["source_size"]
+            assert gap >= 0 and all(r["size"] > gap for r in own if r["times"] == epochs)
+
+
 def test_string_kernel_finds_unseen_forms(spark, docs, empty):
     # Made-up insults: two stems with changing ends, never the same end in training and test.
     ends = [a + b for a in ("ka", "po", "mi", "du", "fe", "ga", "hi", "ju") for b in ("", "st", "m", "lek", "or")]

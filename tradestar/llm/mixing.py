@@ -1,27 +1,32 @@
 """Mix sources to target weights: whole epochs first, then a weighted sample without replacement.
 
 Within a source each document draws an exponential key scaled by its quality
-weight, and documents are taken in key order until the source's budget is
-spent (Efraimidis-Spirakis sampling). The order is never laid out in one
-place: keys are summed in narrow steps, and only the step in which the budget
-runs out is sorted.
+weight, and documents are taken in key order (Efraimidis-Spirakis sampling).
+One that is larger than what is left of the source's budget is passed over,
+until none of the rest fits. The order is never laid out in one place: keys
+are summed in narrow steps, and only steps in which the budget runs out are
+sorted.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestar.llm.text_columns import add_text_columns, fold, unfold
 from tradestar.session import ensure_checkpoint_dir
 
-#: Steps per unit of the sampling key; a source's last step holds about this fraction of its documents.
+#: Steps per unit of the sampling key; a step holds about this fraction of a source's documents.
 STEPS = 4096
 
-#: Documents picked by size to close the gap between a source's sample and its budget.
-CLOSING = 3
+#: Documents of a source that are sorted at once where its budget runs out, up to the end of a step.
+SORTED_AT_ONCE = 10_000
+
+RUN = "after double, until double, most double"
 
 ALPHANUMERIC = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 PLAIN = ALPHANUMERIC + b" \t\n\v\f\r" + bytes(range(128, 256))
@@ -66,6 +71,58 @@ def _drawn(docs: DataFrame, id_col: str, source_col: str, text_col: str, seed: i
     return keyed if keep_rows else keyed.drop("row")
 
 
+def take_fitting(table: pa.Table) -> pa.Table:
+    """Go through a source's documents in key order and take each that fits what is left of the budget.
+
+    What is taken is told in runs: all documents with ``after <= key < until``
+    and at most ``most`` words. ``left`` is the budget left behind a run.
+    """
+    table = table.sort_by("key")
+    origin, after, most, before = (table[c][0].as_py() for c in ("origin", "after", "gap", "before"))
+    left, runs = most - before, []
+    sizes: dict[float, list[int]] = {}
+    for key, size in zip(table["key"].to_pylist(), table["size"].to_pylist()):
+        sizes.setdefault(key, []).append(size)  # repeated rows go together
+    for key, rows in sizes.items():
+        if sum(rows) <= left:
+            left -= sum(rows)
+        elif min(rows) <= most:  # the run's own limit leaves out larger ones
+            runs.append((origin, after, key, most, left))
+            after, most = math.nextafter(key, math.inf), left
+    runs.append((origin, after, math.nextafter(key, math.inf), most, left))
+    return pa.table(list(map(pa.array, zip(*runs))), names=["origin", "after", "until", "most", "left"])
+
+
+def sample_runs(small: DataFrame, budgets: dict[str, float]) -> dict[str, list[tuple[float, float, float]]]:
+    """The runs of documents that each origin's budget takes, until no document behind them fits."""
+    spark = small.sparkSession
+    runs: dict[str, list[tuple[float, float, float]]] = {origin: [] for origin in budgets}
+    unspent = [(origin, 0.0, float(budget)) for origin, budget in budgets.items() if budget > 0]
+    while unspent:
+        state = spark.createDataFrame(unspent, "origin string, after double, gap double")
+        fitting = small.join(F.broadcast(state), "origin").where("key >= after and size > 0 and size <= gap")
+        steps = fitting.groupBy("origin", "gap", "step").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+        so_far = Window.partitionBy("origin").orderBy("step")
+        steps = steps.withColumns({"before": F.sum("size").over(so_far) - F.col("size"), "seen": F.sum("n").over(so_far) - F.col("n")})
+        over = steps.where("before + size > gap").withColumn("first_seen", F.min("seen").over(Window.partitionBy("origin")))
+        ends = over.where(F.col("seen") - F.col("first_seen") < SORTED_AT_ONCE).groupBy("origin").agg(
+            F.min("step").alias("first_step"), F.max("step").alias("last_step"), F.min("before").alias("before")
+        )
+        inside = fitting.join(F.broadcast(ends), "origin").where("step between first_step and last_step")
+        inside = inside.select("origin", "after", "gap", "before", "key", "size")
+        found = inside.groupBy("origin").applyInArrow(take_fitting, f"origin string, {RUN}, left double").collect()
+        last = {}
+        for r in sorted(found, key=lambda r: r["until"]):
+            runs[r["origin"]].append((r["after"], r["until"], r["most"]))
+            last[r["origin"]] = (r["origin"], r["until"], r["left"])
+        # Where the budget doesn't run out, all that fit are taken.
+        for origin, after, gap in unspent:
+            if origin not in last:
+                runs[origin].append((after, math.inf, gap))
+        unspent = [x for x in last.values() if x[2] > 0]
+    return runs
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[int, ...] = (1, 2, 3),
@@ -82,50 +139,26 @@ def mix_sources(
     (of the source), times and taken (words); with ``keep_rows`` also the
     document itself, for :func:`repeat_documents`.
     All documents are taken ``target // source_size`` times; the rest of the
-    target is filled in key order while documents fit, and a few more close
-    the gap. The same input and seed give the same mix. A null source is a
-    source; repeated rows draw the same key and go together; an empty table
-    stays empty. One total per source passes through Spark's driver.
+    target is filled in key order, passing over documents that don't fit,
+    until none does. The same input and seed give the same mix. A null source
+    is a source; repeated rows draw the same key and go together; an empty
+    table stays empty. Totals and a few runs of keys per source pass through
+    Spark's driver.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     small = _drawn(docs, id_col, source_col, text_col, seed, keep_rows=False).checkpoint()
-    steps = small.groupBy("origin", "source", "step").agg(F.sum("size").alias("size")).checkpoint()
-    totals = steps.groupBy("origin", "source").agg(F.sum("size").alias("size")).collect()
+    totals = small.groupBy("origin", "source").agg(F.sum("size").alias("size")).collect()
     sizes, origins = {r["source"]: r["size"] for r in totals}, {r["source"]: r["origin"] for r in totals}
     targets = target_sizes(sizes, weights, most_epochs)
-    plan = [
-        (origins[s], sizes[s], float(t), int(t // sizes[s]) if sizes[s] else 1, float(t % sizes[s]) if sizes[s] else 0.0)
-        for s, t in targets.items()
-    ]
-    budgets = spark.createDataFrame(plan, "origin string, source_size long, target double, epochs int, rest double")
-
-    # Tables with one row per source are sent to all tasks, as their totals came through the driver.
-    # The step in which each source's budget runs out, and the last key that still fits.
-    before = F.sum("size").over(Window.partitionBy("origin").orderBy("step")) - F.col("size")
-    running = steps.withColumn("before", before).join(F.broadcast(budgets), "origin").where("before <= rest and rest < before + size")
-    last = running.select("origin", F.col("step").alias("last_step"), "before", "rest")
-    own = F.sum("size").over(Window.partitionBy("origin").orderBy("key"))
-    inside = small.join(F.broadcast(last), "origin").where("step = last_step").withColumn("sum", F.col("before") + own)
-    fits = F.col("sum") <= F.col("rest")
-    cut = inside.groupBy("origin", "last_step").agg(
-        F.coalesce(F.max(F.when(fits, F.col("key"))), F.lit(-1.0)).alias("last_key"),
-        (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.first("before"))).alias("gap"),
-    ).checkpoint()
-    # A few more documents close the gap that is left: each time the largest that still fits.
-    later = small.join(F.broadcast(cut.drop("gap")), "origin").where("step > last_step or (step = last_step and key > last_key)")
-    gaps = cut.select("origin", "gap", F.array().cast("array<double>").alias("closing"))
-    for _ in range(CLOSING):
-        fitting = later.join(F.broadcast(gaps), "origin").where("size > 0 and size <= gap and not array_contains(closing, key)")
-        best = fitting.groupBy("origin").agg(F.max(F.struct("size", "key")).alias("best"))
-        left = F.col("gap") - F.coalesce("best.size", F.lit(0))
-        closing = F.array_compact(F.concat("closing", F.array("best.key")))
-        gaps = gaps.join(best, "origin", "left").select("origin", left.alias("gap"), closing.alias("closing")).checkpoint()
-    budgets = budgets.join(cut.drop("gap"), "origin", "left").join(gaps.drop("gap"), "origin", "left").checkpoint()
+    rests = {origins[s]: float(t % sizes[s]) if sizes[s] else 0.0 for s, t in targets.items()}
+    runs = sample_runs(small, rests)
+    plan = [(origins[s], sizes[s], float(t), int(t // sizes[s]) if sizes[s] else 1, runs[origins[s]]) for s, t in targets.items()]
+    # One row per source is sent to all tasks, as their totals came through the driver.
+    budgets = spark.createDataFrame(plan, f"origin string, source_size long, target double, epochs int, runs array<struct<{RUN.replace(' double', ': double')}>>")
 
     drawn = _drawn(docs, id_col, source_col, text_col, seed, keep_rows=True) if keep_rows else small
-    more = (F.col("step") < F.col("last_step")) | ((F.col("step") == F.col("last_step")) & (F.col("key") <= F.col("last_key")))
-    more = F.coalesce(more, F.lit(False)) | F.coalesce(F.array_contains("closing", F.col("key")), F.lit(False))
+    more = F.exists("runs", lambda r: (F.col("key") >= r["after"]) & (F.col("key") < r["until"]) & (F.col("size") <= r["most"]))
     times = F.col("epochs") + more.cast("int")
     mixed = drawn.join(F.broadcast(budgets), "origin").withColumn("times", times)
     return mixed.select(
