@@ -57,6 +57,15 @@ def crc(tokens: list[int]) -> int:
     return zlib.crc32(np.array(tokens, dtype="<u4").tobytes())
 
 
+def test_texts_with_nul_characters_keep_all_their_ids():
+    # Made-up texts with NUL characters at the start, within and at the end of words.
+    texts = ["red \0blue", "\0red blue", "red\0 blue", "red \0", "\0", "red blue"]
+    path = tokenizing.default_tokenizer()
+    plain = Tokenizer.from_file(path)
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in tokenizing.TextEncoder(path).encode([t.encode() for t in texts])] == expected
+
+
 def test_packing_places_every_token_once(docs, empty, rows, ids):
     found = packing.pack_documents(docs, capacity=512).collect()
     by_doc, by_sequence = Counter(), {}

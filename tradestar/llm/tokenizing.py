@@ -4,7 +4,8 @@ A byte-level tokenizer first cuts a text into words that carry their leading
 space, and merges inside each word alone. Text is therefore cut here at single
 spaces and line breaks, each different piece goes through the tokenizer once
 per worker, and a text's ids are its pieces' ids joined. A text with any other
-white space at a cut (runs of spaces, blank lines, tabs) is encoded whole.
+white space at a cut (runs of spaces, blank lines, tabs) is encoded whole, and
+so is one with a NUL character, which marks first pieces here.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""
-        cut = [t.decode("utf-8").replace("\n", " \n").split(" ") for t in texts]
+        # No piece holds a space, so a lone one stands for a text that isn't cut.
+        cut = [[" "] if b"\0" in t else t.decode("utf-8").replace("\n", " \n").split(" ") for t in texts]
         # A first piece has no space before it; the mark keeps it apart from the others.
         for pieces in cut:
             pieces[0] = "\0" + pieces[0]
