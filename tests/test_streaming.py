@@ -31,3 +31,18 @@ def test_items_count_once_across_files_restarts_and_layouts(stream):
     assert stream(first, plain) == {"2025-01": (3, 15.5)}
     # A lower sub-item of a known item, registered in another month, under the source's own headers.
     assert stream([("20", "01/02/2025", "A", "1", "1"), ("7", "01/02/2025", None, None, "3")], source) == {"2025-01": (2, 5.0), "2025-02": (1, 20.0)}
+
+
+def test_a_running_stream_reads_headers_it_has_not_seen(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    os.mkdir(landing)
+    query = start_monthly_item_totals(spark, landing, out, checkpoint, available_now=False, interval="1 second")
+    try:
+        # Made-up lines; the first header ends in a space.
+        headers = ["Despacho Cifrado ", "Item", "Numero Subitem", "Fob Dolar", "Oficializacion"]
+        rows = [("A", "1", "1", "10", "05/01/2025"), ("B", "1", "1", "5", "05/01/2025")]
+        spark.createDataFrame(rows, ", ".join(f"`{h}` string" for h in headers)).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(r["items"], float(r["fob"])) for r in read_monthly_item_totals(spark, out).collect()] == [(2, 15.0)]

@@ -16,12 +16,17 @@ feed file, any layout). Two jobs read them as a file stream:
   per month. Taking the best line twice changes nothing, so a batch that is
   repeated after a restart, or a file that is sent again, does no harm.
 
-Columns are matched by normalised header, so all layouts align: a column
-absent from a file is null there.
+Columns are matched by normalised header, so layouts align: a column absent
+from a file is null there. The item totals read each file under its own
+headers. The Silver job knows the headers of the files that have landed when it
+starts, and the plain spellings; restart it before a file with others is taken,
+or those columns are null.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +37,7 @@ from tradestar.functions.parsing import normalize_header
 from tradestar.functions.sql import quote
 from tradestar.operators.keys import nulls_last_key, pick_survivor
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver
+from tradestar.sources.feed import align_by_name, normalize_columns
 
 ITEM = ("despacho_cifrado", "item")
 LINE = ("numero_subitem", "source_file", "fob_dolar", "iva", "anio_mes")
@@ -57,6 +63,14 @@ def feed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return reader.parquet(landing_dir).select(*[F.coalesce(*columns).alias(c) for c, columns in same.items()])
 
 
+def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Landed files, each read under its own headers; files with the same headers are read together."""
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        layouts.setdefault(tuple(spark.read.parquet(path).columns), []).append(path)
+    return align_by_name([normalize_columns(spark.read.parquet(*files)) for files in layouts.values()], SILVER_COLUMNS)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -100,13 +114,20 @@ def start_monthly_item_totals(
     Every micro-batch appends its items' best lines to ``output_dir``;
     :func:`read_monthly_item_totals` gives the totals.
     """
-    silver = build_silver(feed_file_stream(spark, landing_dir, max_files_per_trigger))
-    lines = silver.withColumn("anio_mes", year_month_label("oficializacion")).select(*ITEM, *LINE)
+    # The stream tells which files have landed; their headers are known only then.
+    reader = spark.readStream.schema("despacho_cifrado string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    landed = reader.parquet(landing_dir).select(F.col("_metadata.file_path").alias("path"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        best_lines(batch).write.mode("append").parquet(output_dir)
+        paths = sorted(unquote(r["path"]) for r in batch.distinct().collect())
+        if paths:
+            silver = build_silver(read_landed_files(batch.sparkSession, paths))
+            lines = silver.withColumn("anio_mes", year_month_label("oficializacion")).select(*ITEM, *LINE)
+            best_lines(lines).write.mode("append").parquet(output_dir)
 
-    writer = lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    writer = landed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
