@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.llm import lm_scoring, mixing, nearest, packing, quality_model, quality_rules, simhash, token_files, toxicity, warc
+from tradestar.llm import (
+    fill_middle, lm_scoring, mixing, nearest, packing, quality_model, quality_rules, repeats, simhash, token_files, toxicity,
+    vector_groups, warc,
+)
 from tradestar.llm.binary_files import scratch_path
 
 
@@ -81,3 +84,35 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth id."""
     vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding")
     return nearest.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def digest_runs(docs: DataFrame) -> DataFrame:
+    """How often words repeat in a row in each document: its longest run, and digests of all runs and of the collapsed text."""
+    found = repeats.collapse_runs(docs.select("doc_id", "text"), least_length=6, least_periods=4)
+    # The longest run; among equally long ones the first, and of those the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    told = found.select(
+        "doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    length, start, period = (F.col("longest").getField(name) for name in ("length", "start", "period"))
+    return told.select(
+        "doc_id", "n_runs", (-start).alias("start"), length.alias("length"), (-period).alias("period"),
+        F.floor(1000 * length / -period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256", "n_words",
+    )
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document's fill-in-the-middle form, and of the text restored from it."""
+    made = fill_middle.fill_in_middle(_table(spark, data_dir, "documents", "doc_id", "text"), seed=42, fim_percent=50, spm_percent=80)
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"),
+    )
+
+
+def group_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors of the same label: links of each, and the group it belongs to."""
+    return vector_groups.group_vectors(_table(spark, data_dir, "embeddings", "vec_id", "embedding", "label"), least_cosine=0.93)

@@ -26,7 +26,7 @@ def struct_of(ddl: str) -> T.StructType:
     return T.StructType([T.StructField(name, kinds[kind]) for name, kind in fields])
 
 
-def add_text_columns(df: DataFrame, text_col: str, ddl: str, make: Callable[[], Compute], keep_text: bool = True) -> DataFrame:
+def add_text_columns(df: DataFrame, text_col: str, ddl: str | T.StructType, make: Callable[[], Compute], keep_text: bool = True) -> DataFrame:
     """Append columns computed from the UTF-8 bytes of each row's text.
 
     ``make`` is called once per task and returns the computation, which maps
@@ -35,7 +35,7 @@ def add_text_columns(df: DataFrame, text_col: str, ddl: str, make: Callable[[],
     others pass through unchanged. ``keep_text=False`` leaves the text behind,
     so that it isn't sent back from the Python worker.
     """
-    new = struct_of(ddl)
+    new = ddl if isinstance(ddl, T.StructType) else struct_of(ddl)
     kept = [f for f in df.schema.fields if f.name not in new.names and f.name != text_col]
     fields = kept + [f for f in df.schema.fields if f.name == text_col and keep_text]
     source = df.select(*[F.col(f"`{f.name}`") for f in kept], F.col(f"`{text_col}`"))
