@@ -114,12 +114,14 @@ def _hashed(distinct: DataFrame, signs: int, tables: int) -> DataFrame:
 def _found_links(hashed: DataFrame, least_cosine: float, block: int) -> DataFrame:
     """(node, parent, links): what each vector hangs on and how many vectors a table links it to."""
     key = ["part", "dims", "table", "hash"]
-    placed = hashed.select("part", "dims", F.posexplode("hashes").alias("table", "hash"))
-    # Only hashes that more than a block shares; Spark sends them to all tasks or shuffles them, by their real size.
+    placed = hashed.select("node", "part", "dims", F.posexplode("hashes").alias("table", "hash"))
     crowded = placed.groupBy(*key).count().where(F.col("count") > block)
     crowded = crowded.select(*key, F.ceil(F.col("count") / block).cast("int").alias("blocks"))
-    rows = hashed.select("*", F.posexplode("hashes").alias("table", "hash")).join(crowded, key, "left")
-    rows = rows.withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    # Numbers of blocks go to the vectors before these are repeated per table, so each repeat is shuffled once, by hash and blocks.
+    split = placed.join(crowded, key).groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("table", "blocks"))).alias("split"))
+    rows = hashed.join(split, "node", "left").select("*", F.posexplode("hashes").alias("table", "hash"))
+    rows = rows.withColumn("blocks", F.coalesce(F.try_element_at("split", "table"), F.lit(1)))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     meets = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     meets = meets.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
