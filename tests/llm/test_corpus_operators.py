@@ -331,3 +331,18 @@ def test_neighbours_equal_brute_force_on_small_tables(spark):
     assert nearest.nearest_vectors(few, few).count() == 12
     none = table.where("vec_id < 0")
     assert nearest.nearest_vectors(none, none).count() == 0
+
+
+def test_kernel_equals_its_definition():
+    def sequences(word: str) -> list[tuple[str, float]]:
+        """All triples of letters within the span, each with its weight."""
+        places = [(i, j, k) for i in range(len(word)) for j in range(i + 1, len(word)) for k in range(j + 1, min(len(word), i + toxicity.SPAN))]
+        return [(word[i] + word[j] + word[k], toxicity.DECAY ** (k - i + 1)) for i, j, k in places]
+
+    words = ["kruxtzka", "krutzka", "banana", "abc", "ab", "aaaaaaaaaaaa", "zyxwvutsrqponm"]
+    found = toxicity.apply_table(toxicity.kernel_tables(words), words)
+    for i, u in enumerate(words):
+        for j, v in enumerate(words):
+            a, b = sequences(u), sequences(v)
+            size = sum(x * x for _, x in a) ** 0.5 * sum(y * y for _, y in b) ** 0.5
+            assert found[i, j] == pytest.approx(sum(x * y for s, x in a for t, y in b if s == t) / size if size else 0, abs=1e-5)

@@ -141,8 +141,29 @@ def top_scores(scores: list[float]) -> list[float]:
     return [min(2.0, max(-2.0, s)) for s in first] + [-2.0] * (TOP - len(first))
 
 
+def fit_words(insults: dict[str, int], others: list[str]) -> tuple[np.ndarray, float]:
+    """The machine that tells insults (with their numbers of documents) from other words: its table and bias."""
+    marks = list(insults)[: LANDMARKS // 2] + others[: LANDMARKS // 2]
+    tables = kernel_tables(marks)
+    values, vectors = np.linalg.eigh(apply_table(tables, marks).astype(float))
+    root = vectors @ np.diag(np.where(values > 1e-6, 1 / np.sqrt(np.maximum(values, 1e-6)), 0)) @ vectors.T
+    hidden = [v for w in insults for v in disguised(w)]
+    words = [*insults, *hidden, *others]
+    x = np.concatenate([apply_table(tables, words[i : i + 500]) for i in range(0, len(words), 500)]) @ root
+    y = np.r_[np.ones(len(insults) + len(hidden)), -np.ones(len(others))]
+    share = np.array(list(insults.values())) / max(1, sum(insults.values()))
+    weight = np.r_[share, np.repeat(share, 2) / 4, np.full(len(others), 1 / max(1, len(others)))]
+    w = fit_svm(x, y, weight)
+    return (tables @ (root @ w[:-1])).astype(np.float32), float(w[-1])
+
+
 def fit_toxicity(sample: list[tuple[bytes, int]], rounds: int = 3) -> ToxicityModel:
-    """Train on texts labelled 1 (toxic) or 0. Without both labels every text gets the same low score."""
+    """Train on texts labelled 1 (toxic) or 0. Without both labels every text gets the same low score.
+
+    Which words of a toxic text insult isn't labelled. Each round asks a machine
+    that was trained without the word in question, so that a word by chance in
+    toxic texts alone finds no support, while an insult finds it in its kin.
+    """
     bags = [(sorted({w for w in map(letters, set(text.lower().split())) if len(w) > 2}), label) for text, label in sample]
     n = Counter(label for _, label in bags)
     if not n[0] or not n[1]:
@@ -152,36 +173,34 @@ def fit_toxicity(sample: list[tuple[bytes, int]], rounds: int = 3) -> ToxicityMo
     stands_out = {
         w: (t / n[1] - clean[w] / n[0]) / ((t + clean[w] + 1) / (n[0] + n[1]) / n[1]) ** 0.5 for w, t in toxic.items()
     }
-    order = {w: i for i, w in enumerate(np.random.default_rng(5).permutation(sorted(clean)).tolist())}
+    shuffled = np.random.default_rng(5).permutation(sorted(toxic.keys() | clean.keys())).tolist()
+    order = {w: i for i, w in enumerate(shuffled)}
     plain = [w for w, _ in clean.most_common(NEGATIVE_WORDS // 2)]
     plain = list(dict.fromkeys(plain + sorted(clean, key=order.get)[: NEGATIVE_WORDS // 2]))
-    worth, hard, model = stands_out, [], None
-    for _ in range(rounds):
-        found = Counter(w for words, label in bags if label for w in sorted(words, key=lambda w: -worth.get(w, -9))[:3])
+
+    def scores(table: np.ndarray, bias: float, words: list[str]) -> dict[str, float]:
+        return dict(zip(words, np.concatenate([apply_table(table, words[i : i + 5000]) for i in range(0, len(words), 5000)] + [[]]) + bias))
+
+    worth, least, hard = stands_out, -np.inf, []
+    for step in range(rounds + 1):
+        found = Counter(w for words, label in bags if label for w in sorted(words, key=lambda w: -worth[w])[:3] if worth[w] > least)
         # Chance syllables may spell an insult in a few clean documents too.
-        insults = [w for w, _ in found.most_common(1500) if toxic[w] / n[1] > 5 * clean[w] / n[0]] or list(found)
-        ours = set(insults)
-        others = [w for w in dict.fromkeys(hard + plain) if w not in ours]
-        marks = insults[: LANDMARKS // 2] + others[: LANDMARKS // 2]
-        tables = kernel_tables(marks)
-        values, vectors = np.linalg.eigh(apply_table(tables, marks).astype(float))
-        root = vectors @ np.diag(np.where(values > 1e-6, 1 / np.sqrt(np.maximum(values, 1e-6)), 0)) @ vectors.T
-        hidden = [v for w in insults for v in disguised(w)]
-        words = insults + hidden + others
-        x = np.concatenate([apply_table(tables, words[i : i + 500]) for i in range(0, len(words), 500)]) @ root
-        y = np.r_[np.ones(len(insults) + len(hidden)), -np.ones(len(others))]
-        share = np.array([found[w] for w in insults]) / sum(found[w] for w in insults)
-        weight = np.r_[share, np.repeat(share, 2) / 4, np.full(len(others), 1 / max(1, len(others)))]
-        w = fit_svm(x, y, weight)
-        model = ToxicityModel((tables @ (root @ w[:-1])).astype(np.float32), float(w[-1]), np.zeros(TOP + 1))
-        seen = sorted(toxic.keys() | clean.keys())
-        scores = dict(zip(seen, np.concatenate([model.words(seen[i : i + 5000]) for i in range(0, len(seen), 5000)]).tolist()))
-        # A word counts as found by the machine only where the labels don't speak against it.
-        worth = {v: scores[v] + min(2.0, stands_out[v] / 3) for v in toxic}
-        hard = sorted(clean, key=lambda v: -scores[v])[:1000]
-    tops = np.array([top_scores([scores[w] for w in words]) for words, _ in bags])
+        insults = {w: k for w, k in found.most_common(1500) if toxic[w] / n[1] > 5 * clean[w] / n[0]} or dict(found)
+        others = [w for w in dict.fromkeys(hard + plain) if w not in insults]
+        if step == rounds:
+            break
+        alone: dict[str, float] = {}
+        for half in (0, 1):
+            seen = {w: k for w, k in insults.items() if order[w] % 2 != half}
+            alone |= scores(*fit_words(seen or insults, others), [w for w in shuffled if order[w] % 2 == half])
+        # A word counts as found only where the labels don't speak against it.
+        worth, least = {v: alone[v] + min(2.0, stands_out[v] / 3) for v in toxic}, 0.0
+        hard = sorted(clean, key=lambda v: -alone[v])[:1000]
+    table, bias = fit_words(insults, others)
+    all_scores = scores(table, bias, shuffled)
+    tops = np.array([top_scores([all_scores[w] for w in words]) for words, _ in bags])
     y = np.array([label for _, label in bags], dtype=float)
-    return ToxicityModel(model.table, model.bias, fit_logistic(tops, y, np.ones(len(y))))
+    return ToxicityModel(table, bias, fit_logistic(tops, y, np.ones(len(y))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep_text: bool = True) -> DataFrame:
