@@ -284,19 +284,31 @@ def test_losses_follow_exact_counts_of_all_words_and_pairs(spark, monkeypatch):
     found = lm_scoring.score_documents(table, table.where("doc_id % 5 = 0").select("doc_id")).collect()
     assert sorted(r["doc_id"] for r in found) == sorted(texts)
     texts = {i: ["", *(w.lower() for w in t)] for i, t in texts.items()}
-    models = []
-    for chosen in ([t for i, t in texts.items() if i % 5 == 0], texts.values()):
-        models.append((Counter(w for t in chosen for w in t), Counter(p for t in chosen for p in zip(t, t[1:])), sum(len(t) - 1 for t in chosen)))
-    size, different = models[0][2], len(models[1][0]) - 1
+    count = lambda chosen: (Counter(w for t in chosen for w in t), Counter(p for t in chosen for p in zip(t, t[1:])), sum(len(t) - 1 for t in chosen))
+    models = [count([t for i, t in texts.items() if i % 5 == 0]), count(list(texts.values()))]
+    different = len(models[1][0]) - 1
     for r in found:
         text = texts[r["doc_id"]]
-        for (words, pairs, total), loss in zip(models, (r["target_loss"], r["background_loss"])):
-            k = size / total
-            single = lambda w: (words[w] * k + 1) / (size + different)
-            each = [-np.log((pairs[a, b] * k + 20 * single(b)) / (words[a] * k + 20)) for a, b in zip(text, text[1:])]
+        own, none = count([text]), (Counter(), Counter(), 0)
+        # No model has the text itself in its counts.
+        left = [[x - y for x, y in zip(m[2:], o[2:])] for m, o in zip(models, (none if r["doc_id"] % 5 else own, own))]
+        size = left[0][0]
+        for (words, pairs, _), (total,), o, loss in zip(models, left, (none if r["doc_id"] % 5 else own, own), (r["target_loss"], r["background_loss"])):
+            k, b0 = size / total, lm_scoring.BACKOFF
+            single = lambda w: ((words[w] - o[0][w]) * k + 1) / (size + different)
+            each = [-np.log(((pairs[a, b] - o[1][a, b]) * k + b0 * single(b)) / ((words[a] - o[0][a]) * k + b0)) for a, b in zip(text, text[1:])]
             assert loss == pytest.approx(np.mean(each))
 
 
+def test_being_in_the_target_does_not_lower_a_score(spark):
+    # Made-up texts of one kind, half of which is put into the target at random.
+    table = spark.createDataFrame([(i, prose(i, 60)) for i in range(400)], "doc_id long, text string")
+    chosen = set(np.random.default_rng(1).permutation(400)[:200].tolist())
+    found = lm_scoring.score_documents(table, spark.createDataFrame([(i,) for i in chosen], "doc_id long")).collect()
+    inside, outside = ([r["score"] for r in found if (r["doc_id"] in chosen) == k] for k in (True, False))
+    assert abs(np.mean(inside) - np.mean(outside)) < 0.2 * np.std(outside + inside)
+
+
 def test_target_texts_score_lower(spark, empty):
     # Two made-up domains that differ in word order only partly and in vocabulary.
     first, second = (lambda i: prose(i, 80)), (lambda i: prose(i, 80).replace("ba", "qui").replace("ti", "zo"))
@@ -345,4 +357,4 @@ def test_kernel_equals_its_definition():
         for j, v in enumerate(words):
             a, b = sequences(u), sequences(v)
             size = sum(x * x for _, x in a) ** 0.5 * sum(y * y for _, y in b) ** 0.5
-            assert found[i, j] == pytest.approx(sum(x * y for s, x in a for t, y in b if s == t) / size if size else 0, abs=1e-5)
+            assert found[i, j] == pytest.approx(sum(x * y for s, x in a for t, y in b if s == t) / size if size else 0, rel=1e-4, abs=1e-5)

@@ -1,7 +1,8 @@
 """Score documents by how much better a target language model predicts them than a background model.
 
 Both are bigram models over all words of the corpus, with exact counts. Counts
-come from all documents; the background's are scaled to the size of the
+come from all documents but the one that is scored, so a target document gets no
+credit for being there; the background's are scaled to the size of the
 target's, so that neither model is smoother than the other. A score is the
 mean loss per word under the target model less that under the background
 model: the lower, the more a document reads like the target.
@@ -34,10 +35,10 @@ LEAST_BLOCKS = 256
 BLOCK_WORDS = 2_000_000
 
 #: Weight of the single-word estimate within the estimate for a pair.
-BACKOFF = 20.0
+BACKOFF = 1000.0
 
 CHUNK = "doc_ids array<long>, sizes array<long>, vocabulary binary, ids binary"
-COUNTS = "chunk long, block long, target binary, everything binary"
+COUNTS = "chunk long, block long, target binary, everything binary, chosen binary"
 SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
 
@@ -109,15 +110,19 @@ def entries(vocabulary: bytes, ids: bytes, sizes: np.ndarray, blocks: int) -> En
 
 
 def count_entries(chunks: DataFrame, blocks: int) -> DataFrame:
-    """Each chunk's own counts of its words and pairs, among the texts in ``targets`` and among all, one row per block."""
+    """Each chunk's own counts of its words and pairs, among the texts at the places ``targets`` and among all, one row per block.
+
+    The first row also tells which of the chunk's texts are in the target.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, doc_ids, sizes, vocabulary, ids, targets in zip(*batch.columns):
+            for chunk, sizes, vocabulary, ids, targets in zip(*batch.columns):
                 lengths = sizes.values.to_numpy()
                 e = entries(vocabulary.as_py(), ids.as_py(), lengths, blocks)
-                known = pa.array(targets.as_py() or [], pa.int64())
-                chosen = np.repeat(pc.is_in(doc_ids.values, value_set=known).to_numpy(zero_copy_only=False), lengths)
+                in_target = np.zeros(len(lengths), bool)
+                in_target[targets.as_py() or []] = True
+                chosen = np.repeat(in_target, lengths)
                 counts = []
                 for used in (chosen, slice(None)):
                     single = np.bincount(e.ids[used], minlength=len(e.words))
@@ -130,10 +135,12 @@ def count_entries(chunks: DataFrame, blocks: int) -> DataFrame:
                 texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, e.ends], pa.int32()), keys), b"\n")
                 columns = [pa.array([chunk.as_py()] * len(sent), pa.int64()), pa.array([i for i, _ in sent], pa.int64())]
                 columns += [pa.array([pack(c[part]) for _, part in sent], pa.binary()) for c in counts]
+                flags = np.packbits(in_target).tobytes()
+                columns.append(pa.array([flags] + [b""] * (len(sent) - 1), pa.binary()))
                 columns.append(pa.array([zlib.compress(texts[i].as_buffer(), 1) for i, _ in sent], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=["chunk", "block", "target", "everything", "keys"])
+                yield pa.RecordBatch.from_arrays(columns, names=["chunk", "block", "target", "everything", "chosen", "keys"])
 
-    return chunks.select("chunk", "doc_ids", "sizes", "vocabulary", "ids", "targets").mapInArrow(run, f"{COUNTS}, keys binary")
+    return chunks.select("chunk", "sizes", "vocabulary", "ids", "targets").mapInArrow(run, f"{COUNTS}, keys binary")
 
 
 def add_up(table: pa.Table) -> pa.Table:
@@ -154,11 +161,20 @@ def add_up(table: pa.Table) -> pa.Table:
             sums[places] += unpack(counts)  # a chunk names each entry once
         columns.append(pa.array([pack(sums[places]) for places in codes], pa.binary()))
         totals.append(int(sums[word].sum()))
-    columns += [pa.array([x] + [0] * (len(table) - 1), pa.int64()) for x in totals]
-    return pa.table(columns, names=["chunk", "block", "target", "everything", "words", "target_size", "size"])
+    columns += [table["chosen"], *(pa.array([x] + [0] * (len(table) - 1), pa.int64()) for x in totals)]
+    return pa.table(columns, names=["chunk", "block", "target", "everything", "chosen", "words", "target_size", "size"])
+
 
+def own_counts(text: np.ndarray, *numbers: np.ndarray) -> list[np.ndarray]:
+    """How often each number of the first array occurs in its own text; for the others, how often the first array has it there."""
+    width = int(max(n.max(initial=0) for n in numbers)) + 1
+    keys, inverse, counts = np.unique(text * width + numbers[0], return_inverse=True, return_counts=True)
+    return [counts[inverse], *(counts[np.minimum(np.searchsorted(keys, text * width + n), len(keys) - 1)] for n in numbers[1:])]
 
-def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def score_documents(
+    docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = BACKOFF
+) -> DataFrame:
     """Cross-entropy difference of every document; ``target_ids`` has the ids of the target's documents.
 
     Returns doc_id, n_words, target_loss, background_loss and score (means per
@@ -174,17 +190,15 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     blocks = max(LEAST_BLOCKS, n_words // BLOCK_WORDS)
 
     wanted = target_ids.select(F.col(target_ids.columns[0]).cast("long").alias("doc_id"))
-    marked = chunks.select("chunk", F.explode("doc_ids").alias("doc_id")).join(wanted, "doc_id", "left_semi")
-    # Read from storage, their size is known, and the chunks stay in place if the targets are few.
-    marked.groupBy("chunk").agg(F.collect_set("doc_id").alias("targets")).write.parquet(targets)
+    marked = chunks.select("chunk", F.posexplode("doc_ids").alias("place", "doc_id")).join(wanted, "doc_id", "left_semi")
+    # Places within the chunk take a byte or two, and their size is known once stored: the chunks stay where they are
+    # unless the targets are very many.
+    marked.groupBy("chunk").agg(F.array_sort(F.collect_set("place")).alias("targets")).write.parquet(targets)
     marked = chunks.join(spark.read.parquet(targets), "chunk", "left")
     added = count_entries(marked, blocks).groupBy("block").applyInArrow(add_up, f"{COUNTS}, words long, target_size long, size long")
     added.write.parquet(sums)
     counts = spark.read.parquet(sums)
     different, target_size, size = (x or 0 for x in counts.agg(F.sum("words"), F.sum("target_size"), F.sum("size")).first())
-    # Matched models: the background counts as many words as the target.
-    scales = {"target": 1.0, "everything": target_size / max(1, size)}
-
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
         row = chunk.combine_chunks()
         doc_ids, sizes = (row[c].chunk(0).flatten() for c in ("doc_ids", "sizes"))
@@ -192,15 +206,24 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
         e = entries(row["vocabulary"][0].as_py(), row["ids"][0].as_py(), lengths, blocks)
         found = found.sort_by("block")
         text = np.repeat(np.arange(len(lengths)), lengths)
+        flags = np.frombuffer(b"".join(found["chosen"].to_pylist()), np.uint8)
+        in_target = np.unpackbits(flags, count=len(lengths)).astype(np.int64)
+        own, own_before = own_counts(text, e.ids, e.before) if len(text) else (text, text)
+        own_before = np.where(e.before == 0, 1, own_before)
+        (own_pair,) = own_counts(text, e.pair) if len(text) else (text,)
+        # Matched models: the background counts as many words as the target. Neither counts the text itself.
+        sizes_left = target_size - in_target * lengths
         means = []
-        for name, scale in scales.items():
+        for name, counted, scale in (("target", in_target, np.ones(len(lengths))), ("everything", 1, sizes_left / np.maximum(1, size - lengths))):
             n = np.empty(len(e.order))
-            n[e.order] = np.concatenate([unpack(x) for x in found[name].to_pylist()]) * scale
-            single = (n[e.ids] + 1) / (target_size + different)
-            losses = -np.log((n[len(e.words) + e.pair] + BACKOFF * single) / (n[e.before] + BACKOFF))
+            n[e.order] = np.concatenate([unpack(x) for x in found[name].to_pylist()])
+            counted, scale = np.broadcast_to(counted, len(lengths))[text], scale[text]
+            left = lambda total, mine: (total - counted * mine) * scale
+            single = (left(n[e.ids], own) + 1) / (sizes_left[text] + different)
+            losses = -np.log((left(n[len(e.words) + e.pair], own_pair) + backoff * single) / (left(n[e.before], own_before) + backoff))
             means.append(np.bincount(text, losses, minlength=len(lengths)) / np.maximum(1, lengths))
         a, b = means
         return pa.table([doc_ids, sizes, *map(pa.array, (a, b, a - b))], names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    asked = counts.select("chunk", "block", "target", "everything").groupBy("chunk")
+    asked = counts.select("chunk", "block", "target", "everything", "chosen").groupBy("chunk")
     return chunks.select("chunk", "doc_ids", "sizes", "vocabulary", "ids").groupBy("chunk").cogroup(asked).applyInArrow(score, SCORES)
