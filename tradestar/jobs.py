@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.plans import audits, dedup, feed_quality, raw_checks, reports
+from tradestar.plans import audits, dedup, feed_quality, incremental, raw_checks, reports
 from tradestar.plans import warehouse as wh_mod
 from tradestar.plans.fact import FACT_COLUMNS
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver
@@ -107,6 +107,17 @@ def load_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(wh_mod.SILVER_TABLE)
 
 
+def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first feed table, add the files of the second, and return all fact rows with their names.
+
+    The files are sent twice, as feeds are; the second time adds nothing.
+    """
+    base, (first, later) = _fresh_root(spark, "incremental"), feed_paths(data_dir)
+    wh_mod.publish_load(spark, base, [first], lookup_path(data_dir))
+    incremental.add_feed_files(spark, base, [later])
+    return incremental.described_rows(incremental.add_feed_files(spark, base, [later]))
+
+
 def load_destination_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the destination dictionary with normalised, renamed headers and return it."""
     wh = wh_mod.Warehouse(spark, _fresh_root(spark, "lookup"))

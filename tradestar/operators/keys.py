@@ -57,6 +57,14 @@ def assign_surrogate_key(df: DataFrame, key_col: str, id_col: str, buckets: int
     return out.drop("__bucket", "__rn")
 
 
+def order_tuple_sql(order: Sequence[str], prefix: str = "") -> str:
+    """SQL for a struct that compares like ``order``: each column ascending, nulls last."""
+    fields = []
+    for i, c in enumerate(order):
+        fields += [f"'n{i}', {prefix}{quote(c)} IS NULL", f"'v{i}', {prefix}{quote(c)}"]
+    return "named_struct(" + ", ".join(fields) + ")"
+
+
 def flag_first_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag_col: str) -> DataFrame:
     """Mark exactly one row per ``keys`` group: the first by ``order``; every row is kept.
 
@@ -69,17 +77,13 @@ def flag_first_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], fla
     ``df`` must read the same rows each time it is evaluated (a stored table
     or a checkpoint).
     """
-    fields = []
-    for i, c in enumerate(order):
-        fields += [f"'n{i}', {{p}}{quote(c)} IS NULL", f"'v{i}', {{p}}{quote(c)}"]
-    tuple_sql = "named_struct(" + ", ".join(fields) + ")"
     group = ", ".join(quote(k) for k in keys)
     firsts = ", ".join(f"{quote(k)} AS __k{i}" for i, k in enumerate(keys))
     on = " AND ".join(f"b.{quote(k)} <=> f.__k{i}" for i, k in enumerate(keys))
     query = f"""
-SELECT b.*, coalesce({tuple_sql.format(p='b.')} <=> f.__first, false) AS {quote(flag_col)}
+SELECT b.*, coalesce({order_tuple_sql(order, 'b.')} <=> f.__first, false) AS {quote(flag_col)}
 FROM {{df}} AS b
-LEFT JOIN (SELECT {firsts}, min({tuple_sql.format(p='')}) AS __first FROM {{df}} GROUP BY {group}) AS f
+LEFT JOIN (SELECT {firsts}, min({order_tuple_sql(order)}) AS __first FROM {{df}} GROUP BY {group}) AS f
 ON {on}
 """
     return df.sparkSession.sql(query, df=df)

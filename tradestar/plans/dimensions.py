@@ -103,6 +103,13 @@ def members_of(members: DataFrame, spec: DimensionSpec) -> DataFrame:
     return dim
 
 
+# Which row gives a tariff code its attributes: the one with the smallest of these.
+PRODUCT_ORDER = ", ".join(
+    ["-coalesce(char_length(mercaderia), -1)"]
+    + [f"{c} IS NULL, {c}" for c in ("mercaderia", "rubro", "desc_capitulo", "desc_partida", "desc_posicion")]
+)
+
+
 def build_product_dimension(silver: DataFrame) -> DataFrame:
     """One member per tariff code; every attribute from the longest-description row.
 
@@ -111,12 +118,8 @@ def build_product_dimension(silver: DataFrame) -> DataFrame:
     code (a tenth of all rows) reaches the reducer as one row per task.
     """
     attrs = ", ".join(PRODUCT_ATTRIBUTES)
-    order = ", ".join(
-        ["-coalesce(char_length(mercaderia), -1)"]
-        + [f"{c} IS NULL, {c}" for c in ("mercaderia", "rubro", "desc_capitulo", "desc_partida", "desc_posicion")]
-    )
     survivors = (
-        f"(SELECT posicion AS posicion_ncm, min_by(struct({attrs}), struct({order})) AS best "
+        f"(SELECT posicion AS posicion_ncm, min_by(struct({attrs}), struct({PRODUCT_ORDER})) AS best "
         "FROM {silver} WHERE posicion IS NOT NULL GROUP BY posicion)"
     )
     numbered = surrogate_key_sql(survivors, "posicion_ncm", PRODUCT.id_col)

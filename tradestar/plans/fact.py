@@ -96,10 +96,22 @@ def with_line_position(silver: DataFrame) -> DataFrame:
 LOOKUPS = tuple(d for d in ALL_DIMENSIONS if d is not CALENDAR)
 
 
+# Room for the lines of one Silver file, and for the lines of one load.
+FILE_LINES = 2**28
+LOAD_LINES = 2**48
+
+# A line's number within its load: Spark numbers the files of a write, and a file's lines keep their places.
+# Lines that are in no such file get negative numbers.
+LINE_NUMBER = f"""coalesce(
+    try_cast(regexp_extract(s.__file, 'part-([0-9]+)[^/]*$', 1) AS BIGINT) * {FILE_LINES} + s.__pos,
+    -1 - monotonically_increasing_id())"""
+
+
 def build_fact(
     silver: DataFrame,
     dims: dict[str, DataFrame],
     batch_id: str,
+    first_id: int = 0,
 ) -> DataFrame:
     """The 37 fact columns from Silver staging and the twelve dimensions.
 
@@ -111,7 +123,9 @@ def build_fact(
     its own, so a dimension that outgrows a broadcast is shuffled without
     taking the small ones along. The calendar
     key is the registration date as yyyyMMdd, which is the calendar's id,
-    so it needs no join.
+    so it needs no join. ``id_fact`` follows from the line's place in stored
+    Silver, so a repeated task gives its rows the same ids; ``first_id`` sets the
+    ids of several loads apart.
     """
     lines = with_line_position(silver)
     probes, joins, keys, frames = [], [], {}, {}
@@ -130,7 +144,7 @@ def build_fact(
     ]
     query = f"""
 SELECT
-    monotonically_increasing_id() AS id_fact,
+    {first_id} + {LINE_NUMBER} AS id_fact,
     {sql.date_key('s.oficializacion')} AS fecha_key,
     {', '.join(keys[k] for k in KEY_COLUMNS if k in keys)},
     s.despacho_cifrado AS despacho_id,

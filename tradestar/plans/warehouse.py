@@ -23,8 +23,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,8 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    #: Folders of the tables that this load shares with earlier ones; of the fact, one per month.
+    folders: dict[str, list[str]] = field(default_factory=dict, compare=False)
 
     def table_path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/warehouse/{name}"
@@ -73,7 +75,18 @@ class Warehouse:
         return write_parquet(df, self.table_path(name), partition_by)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        if name not in self.folders:
+            return self.spark.read.parquet(self.table_path(name))
+        if name != FACT_TABLE:
+            return self.spark.read.parquet(*self.folders[name])
+        tables: dict[str, list[str]] = {}
+        for folder in self.folders[name]:
+            tables.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+        reader = self.spark.read.schema(table_schemas()[FACT_TABLE])
+        return reduce(DataFrame.unionAll, [reader.option("basePath", top).parquet(*months) for top, months in tables.items()])
+
+    def holds(self, name: str) -> bool:
+        return name in self.folders or path_exists(self.spark, self.table_path(name))
 
     def read_fact(self) -> DataFrame:
         """The fact with its partition column, which reports use for pruning."""
@@ -89,7 +102,7 @@ class Warehouse:
         """Every stored table that exists (the lookup may be absent)."""
         out = {}
         for name in STORED_TABLES:
-            if name == LOOKUP_STORE and not path_exists(self.spark, self.table_path(name)):
+            if name == LOOKUP_STORE and not self.holds(name):
                 continue
             out[name] = self.read(name)
         return out
@@ -110,7 +123,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     reads the table back.
     """
     observed = Observation(f"rows-{uuid.uuid4().hex}")
-    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    # One file per task: ids of lines rest on the file's number.
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("maxRecordsPerFile", 0)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
@@ -227,7 +241,7 @@ def run_post_load_audit(wh: Warehouse, star: Star | None = None) -> DataFrame:
 def table_row_counts(wh: Warehouse, known: dict[str, int] | None = None) -> DataFrame:
     """(table_name, row_count) of every stored table; ``known`` counts skip a recount."""
     known = dict(known or {})
-    names = [n for n in STORED_TABLES if n in known or path_exists(wh.spark, wh.table_path(n))]
+    names = [n for n in STORED_TABLES if n in known or wh.holds(n)]
     missing = {name: wh.read(name).count for name in names if name not in known}
     known.update(run_concurrently(missing))
     counts = [(name, known[name]) for name in names]
@@ -268,6 +282,9 @@ def full_warehouse_load(
 
 # Published loads ----------------------------------------------------------------
 
+# Lists the folders that a load shares with earlier ones.
+SHARED_FOLDERS = "shared_folders"
+
 
 def _published(spark: SparkSession, base: str) -> list[str]:
     """Markers of the finished loads under ``base``, oldest first: ``<number>-<load>``."""
@@ -279,7 +296,22 @@ def _published(spark: SparkSession, base: str) -> list[str]:
 def current_warehouse(spark: SparkSession, base: str) -> Warehouse | None:
     """The warehouse of the newest finished load under ``base``, if there is one."""
     done = _published(spark, base.rstrip("/"))
-    return Warehouse(spark, f"{base.rstrip('/')}/loads/{done[-1].split('-')[1]}") if done else None
+    if not done:
+        return None
+    root, folders = f"{base.rstrip('/')}/loads/{done[-1].split('-')[1]}", {}
+    if path_exists(spark, f"{root}/{SHARED_FOLDERS}"):
+        for row in spark.read.parquet(f"{root}/{SHARED_FOLDERS}").orderBy("table_name", "place").collect():
+            folders.setdefault(row["table_name"], []).append(row["folder"])
+    return Warehouse(spark, root, folders)
+
+
+def publish(spark: SparkSession, base: str, load: str) -> None:
+    """Make a finished load the current one; a marker folder is the switch, a single step of the file system."""
+    done = _published(spark, base)
+    number = int(done[-1].split("-")[0]) + 1 if done else 1
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/published/{number:09d}-{load}")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(marker):
+        raise LoadError(f"could not publish the load {load}")
 
 
 def publish_load(
@@ -287,17 +319,13 @@ def publish_load(
 ) -> DataFrame:
     """Run the whole load into a new root and then make it the current one; (table_name, row_count).
 
-    Creating the marker folder is the switch, a single step of the file
-    system. Without a destination dictionary the earlier lookup is carried over.
+    Without a destination dictionary the earlier lookup is carried over.
     """
     base = base.rstrip("/")
-    before, done, load = current_warehouse(spark, base), _published(spark, base), uuid.uuid4().hex
-    earlier = before and path_exists(spark, before.table_path(LOOKUP_STORE)) and before.read(LOOKUP_STORE)
+    before, load = current_warehouse(spark, base), uuid.uuid4().hex
+    earlier = before and before.holds(LOOKUP_STORE) and before.read(LOOKUP_STORE)
     counts = full_warehouse_load(Warehouse(spark, f"{base}/loads/{load}"), feed_paths, lookup_path, batch_id, earlier or None)
-    number = int(done[-1].split("-")[0]) + 1 if done else 1
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/published/{number:09d}-{load}")
-    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(marker):
-        raise LoadError(f"could not publish the load {load}")
+    publish(spark, base, load)
     return counts
 
 
@@ -305,6 +333,9 @@ def publish_load(
 
 ITEM_VIEW = "v_analisis_importaciones"
 
+# Folder name of the fact rows without a registration date.
+NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+
 
 def publish_sql_tables(wh: Warehouse, schema: str = "dw") -> DataFrame:
     """Make the stored tables and the item view usable in SQL as ``<schema>.<name>``.
@@ -314,13 +345,25 @@ def publish_sql_tables(wh: Warehouse, schema: str = "dw") -> DataFrame:
     """
     spark, column_types = wh.spark, table_schemas()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    kinds = {**dict.fromkeys(STORED_TABLES, "table"), ITEM_VIEW: "view"}
+    views = {(schema, r["viewName"]) for r in spark.sql(f"SHOW VIEWS IN {schema}").collect()}
     for name in STORED_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+        spark.sql(f"DROP {'VIEW' if (schema, name) in views else 'TABLE'} IF EXISTS {schema}.{name}")
+        if name != FACT_TABLE and name in wh.folders:
+            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in wh.folders[name])
+            spark.sql(f"CREATE VIEW {schema}.{name} AS {parts}")
+            kinds[name] = "view"
+            continue
         names = [part.split()[0] for part in re.sub(r"\([^)]*\)", "", column_types[name]).split(",")]
         partition = f"PARTITIONED BY ({PERIOD_COL})" if name == FACT_TABLE and PERIOD_COL in names else ""
         path = wh.table_path(name).replace("'", "\\'")
         spark.sql(f"CREATE TABLE {schema}.{name} ({column_types[name]}) USING parquet {partition} LOCATION '{path}'")
-        if partition:
+        if partition and name in wh.folders:
+            for folder in wh.folders[name]:
+                month = folder.rsplit("=", 1)[1]
+                spec = "null" if month == NO_PERIOD else month
+                spark.sql(f"ALTER TABLE {schema}.{name} ADD PARTITION ({PERIOD_COL}={spec}) LOCATION '{folder}'")
+        elif partition:
             spark.sql(f"MSCK REPAIR TABLE {schema}.{name}")
     spark.sql(f"""
 CREATE OR REPLACE VIEW {schema}.{ITEM_VIEW} AS
@@ -331,7 +374,6 @@ JOIN {schema}.dim_pais p ON f.{SPECS['dim_pais'].fact_key} = p.{SPECS['dim_pais'
 JOIN {schema}.dim_aduana a ON f.{SPECS['dim_aduana'].fact_key} = a.{SPECS['dim_aduana'].id_col}
 WHERE f.es_primer_subitem
 """)
-    kinds = {**dict.fromkeys(STORED_TABLES, "table"), ITEM_VIEW: "view"}
     counts = run_concurrently({name: spark.table(f"{schema}.{name}").count for name in kinds})
     rows = [(name, kind, sorted(spark.table(f"{schema}.{name}").columns), counts[name]) for name, kind in kinds.items()]
     return spark.createDataFrame(rows, "table_name string, kind string, columns array<string>, row_count bigint")
