@@ -5,12 +5,13 @@ All rows are made up for the test.
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 import pytest
 
 from tradestar.plans.feed_quality import normalize_feed_headers
-from tradestar.sources.feed import FeedError, read_feed_tables, scan_csv_batch
+from tradestar.sources.feed import FeedError, csv_lines, read_feed_tables, scan_csv_batch
 
 
 def _write(folder: Path, name: str, text: str) -> str:
@@ -76,3 +77,40 @@ def test_header_listing_flags_collisions(spark):
         ("t", 2, "FOB DOLAR ", "fob_dolar", True),
         ("t", 3, "DESCRIPCIÓN", "descripcin", False),
     ]
+
+
+def _made_up_csv(rng: random.Random, rows: int) -> tuple[str, list[list[str | None]]]:
+    """CSV text and its values, full of commas, quotes, backslashes and line breaks."""
+    values, lines = [], []
+    for i in range(rows):
+        text = "".join(rng.choice(["a", "é", "€", ",", '"', "\n", "\r\n", "\\", " ", "long words "]) for _ in range(rng.choice([1, 3, 9, 60])))
+        values.append([str(i), text, rng.choice(["x", None])])
+        quoted = '"' + text.replace('"', '""') + '"'
+        lines.append(f"{i},{quoted},{values[-1][2] or ''}" + rng.choice(["", "", ",,one field too many"] if i % 7 == 0 else [""]))
+        if lines[-1].endswith("many"):
+            values.pop()
+    return "ITEM,MERCADERIA,USO\r\n" + "\r\n".join(lines) + "\r\n", values
+
+
+def test_one_file_is_read_by_several_tasks_and_loses_nothing(spark, tmp_path):
+    text, values = _made_up_csv(random.Random(1), 400)
+    long = "\n".join(f"line {i}" for i in range(900))
+    path = _write(tmp_path, "2025_01.csv", text + f'last,"{long}",x\r\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    expected = sorted(map(repr, [*values, ["last", long, "x"]]))
+    for block in (700, 2999, 1_000_000):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+        try:
+            lines = csv_lines(spark, [path])
+            assert lines.select("block").distinct().count() == -(-Path(path).stat().st_size // block)
+            found = scan_csv_batch(spark, [path]).select("item", "mercaderia", "uso").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        assert sorted(repr(list(r)) for r in found) == expected
+
+
+def test_a_file_with_stray_quotes_is_read_whole(spark, tmp_path):
+    stray = _write(tmp_path, "2025_01.csv", 'ITEM,MERCADERIA\r\n1,12" pipe\r\n2,"two\nlines"\r\n3,7" nail\r\n')
+    clean = _write(tmp_path, "2025_02.csv", "ITEM,MERCADERIA\r\n\r\n4,x\r\n")
+    rows = {r.item: r.mercaderia for r in scan_csv_batch(spark, [stray, clean]).collect()}
+    assert rows == {"1": '12" pipe', "2": "two\nlines", "3": '7" nail', "4": "x"}

@@ -11,7 +11,7 @@ import csv
 import warnings
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradestar.functions.parsing import normalize_header
@@ -109,22 +109,99 @@ def scan_csv_batch(
     """Read CSV feed files as text columns, aligned by normalised header.
 
     Header row, comma delimiter, double quotes doubled inside quoted values,
-    values may span lines. Files are grouped by header so each layout is
-    scanned once with its own column names. A row with more fields than the
-    header is dropped; a short row is kept with nulls. ``cp1252`` is read as
-    ISO-8859-1 and the 27 characters where the two differ are mapped back.
-    Fails when no file matches.
+    values may span lines. A row with more fields than the header is dropped; a
+    short row is kept with nulls. ``cp1252`` is read as ISO-8859-1 and the 27
+    characters where the two differ are mapped back. A large file is read by
+    several tasks (:func:`csv_records`); only one whose quotes don't pair up is
+    read whole, by a single task. Fails when no file matches.
     """
     if not paths:
         raise FeedError("no feed file found")
+    headers = {p: spark.read.option("header", True).option("encoding", _charset(encoding)).csv(p).columns for p in paths}
+    for path, header in headers.items():
+        if len(header) == 1:
+            raise FeedError(f"one column detected in {path}; is the delimiter a comma?")
+    lines = csv_lines(spark, paths, encoding)
+    irregular = {r["file"] for r in _blocks(lines).groupBy("file").agg(F.sum("quotes").alias("q"), F.max("odd").alias("odd")).where("odd OR q % 2 = 1").collect()}
+    # Spark writes some characters of a path as codes, so files are told by name.
+    whole = [p for p in paths if p.rsplit("/", 1)[-1] in irregular]
+    split = [p for p in paths if p not in whole]
+    frames = []
+    if split:
+        layouts: dict[tuple[str, ...], list[str]] = {}
+        for p in split:
+            layouts.setdefault(tuple(headers[p]), []).append(p.rsplit("/", 1)[-1])
+        records = csv_records(lines.where(~F.col("file").isin(sorted(irregular))) if irregular else lines)
+        frames.append(_clean_text(_under_headers(records, layouts), encoding, null_tokens, keep=("source_file",)))
+    if whole:
+        frames.append(_scan_whole_files(spark, {p: headers[p] for p in whole}, encoding, null_tokens))
+    return align_by_name(frames)
+
+
+def csv_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "cp1252") -> DataFrame:
+    """The lines of text files: (file, block, n, line); ``n`` grows within a block, and blocks grow within a file.
+
+    A block is what one task reads of a file.
+    """
+    text = F.col("value") if encoding.lower().replace("-", "") == "utf8" else F.decode(F.col("value").cast("binary"), _charset(encoding))
+    return spark.read.option("lineSep", "\n").text(list(paths)).select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("n"), text.alias("line"),
+    )
+
+
+def _quotes(line: Column) -> Column:
+    return F.length(line) - F.length(F.translate(line, '"', ""))
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """(file, block, quotes, odd): how many quotes a block has, and whether one stands where CSV has none."""
+    odd = F.col("line").rlike(r'[^,"]"[^,"\r]')
+    return lines.groupBy("file", "block").agg(F.sum(_quotes(F.col("line"))).alias("quotes"), F.max(odd).alias("odd"))
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """CSV records as (source_file, record), without header records and blank lines.
+
+    A record starts at a line with an even number of quotes before it in its
+    file. That number is the sum over earlier blocks, of which each has one row,
+    and a running count within the line's own block. So each block is a task of
+    its own, and the few records that span lines meet by where they start.
+    """
+    in_file = Window.partitionBy("file").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    before = _blocks(lines).select("file", "block", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("quotes_before"))
+    in_block = Window.partitionBy("file", "block").orderBy("n")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    own = _quotes(F.col("line"))
+    counted = lines.join(before, ["file", "block"]).withColumn("quotes", F.col("quotes_before") + F.sum(own).over(so_far))
+    starts = (F.col("quotes") - own) % 2 == 0
+    # Where the record of each line starts; null if that is in an earlier block.
+    placed = counted.select(
+        "file", "block", "n", "line", starts.alias("starts"), (F.col("quotes") % 2 == 0).alias("ends"),
+        F.max(F.when(starts, F.col("n"))).over(so_far).alias("start"),
+    )
+    complete = placed.where("starts AND ends")
+    parts = placed.where("NOT (starts AND ends)")
+    last = parts.groupBy("file", "block").agg(F.max("start").alias("open"))
+    last = last.select("file", "block", F.last("open", ignorenulls=True).over(earlier).alias("open"))
+    parts = parts.join(last, ["file", "block"]).withColumn("start", F.coalesce("start", "open"))
+    joined = parts.groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("block", "n", "line"))).alias("lines"))
+    joined = joined.select("file", F.col("lines")[0]["block"].alias("block"), F.col("start").alias("n"), F.array_join("lines.line", "\n").alias("line"))
+    records = complete.select("file", "block", "n", "line").unionByName(joined)
+    # The header is the first record of its file.
+    first = lines.where("block = 0").groupBy("file").agg(F.min("n").alias("first"))
+    records = records.join(first, "file").where("n <> first").select(F.col("file").alias("source_file"), F.rtrim("line", F.lit("\r")).alias("record"))
+    return records.where("record <> ''")
+
+
+def _scan_whole_files(spark: SparkSession, headers: dict[str, list[str]], encoding: str, null_tokens: Sequence[str]) -> DataFrame:
+    """CSV files as Spark's own reader takes them, one task per file."""
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        header = spark.read.option("header", True).option("encoding", _charset(encoding)).csv(p).columns
-        layouts.setdefault(tuple(header), []).append(p)
+    for path, header in headers.items():
+        layouts.setdefault(tuple(header), []).append(path)
     frames = []
     for header, files in layouts.items():
-        if len(header) == 1:
-            raise FeedError(f"one column detected in {files[0]}; is the delimiter a comma?")
         schema = ", ".join(f"`c{i}` string" for i in range(len(header))) + ", `__odd` string"
         raw = (
             spark.read.schema(schema)
@@ -137,28 +214,27 @@ def scan_csv_batch(
             .option("columnNameOfCorruptRecord", "__odd")
             .csv(files)
         )
-        # The name of the file a line came in is its source_file.
         raw = raw.withColumn("__file", F.col("_metadata.file_name"))
         # Spark sets aside the text of every record whose number of fields differs from the header's.
         fits = F.col("__odd").isNull() | _split_record(F.rtrim("__odd", F.lit("\r\n")), len(header)).isNotNull()
         raw = raw.where(fits).drop("__odd").toDF(*header, "__file")
-        cleaned = _clean_text(normalize_columns(raw), encoding, null_tokens, keep=("__file",))
-        if "source_file" in cleaned.columns:
-            cleaned = cleaned.drop("__file")
-        else:
-            cleaned = cleaned.withColumnRenamed("__file", "source_file")
-        frames.append(cleaned)
+        frames.append(_name_source(_clean_text(normalize_columns(raw), encoding, null_tokens, keep=("__file",))))
     return align_by_name(frames)
 
 
+def _name_source(df: DataFrame) -> DataFrame:
+    """The name of the file a line came in is its ``source_file``, unless the file has such a column."""
+    return df.drop("__file") if "source_file" in df.columns else df.withColumnRenamed("__file", "source_file")
+
+
 # Stands behind a record's last field and so shows how many there are.
 _END = "\u0001"
 
 
 def _split_record(record: Column, width: int) -> Column:
-    """The fields of one CSV record as an array of ``width`` texts, nulls for missing ones.
+    """The fields of one CSV record as an array of texts, empty ones as null.
 
-    Null if the record has more fields than that, empty ones included.
+    Null if the record has more than ``width`` fields, empty ones included.
     """
     schema = ", ".join(f"c{i} string" for i in range(width + 1))
     options = {"quote": '"', "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}
@@ -166,7 +242,29 @@ def _split_record(record: Column, width: int) -> Column:
     # As one-element arrays, the record is parsed once however often its fields are named.
     fields = F.transform(parsed, lambda p: F.array(*[p[f"c{i}"] for i in range(width + 1)]))
     value = lambda x: F.when(~x.isin("", _END), x)
-    return F.transform(fields, lambda f: F.when(F.array_contains(f, _END), F.slice(F.transform(f, value), 1, width)))[0]
+    own = lambda f: F.slice(F.transform(f, value), F.lit(1), (F.array_position(f, _END) - 1).cast("int"))
+    return F.transform(fields, lambda f: F.when(F.array_contains(f, _END), own(f)))[0]
+
+
+def _under_headers(records: DataFrame, layouts: dict[tuple[str, ...], list[str]]) -> DataFrame:
+    """(source_file, record) as text columns by normalised header, in one pass over the records.
+
+    ``layouts`` maps each header to the files that have it.
+    """
+    places: dict[str, Column] = {}
+    layout = width = F.lit(None).cast("int")
+    for i, (names, files) in enumerate(layouts.items()):
+        entries = normalized_names(names)
+        if clashes := sorted({n for _, _, n, clash in entries if clash}):
+            raise FeedError(f"headers collide after normalisation: {clashes}")
+        own = F.col("source_file").isin(files)
+        layout, width = F.when(own, i).otherwise(layout), F.when(own, len(names)).otherwise(width)
+        for position, _, name, _ in entries:
+            value = F.when(F.col("layout") == i, F.get("fields", F.lit(position - 1)))
+            places[name] = F.coalesce(places[name], value) if name in places else value
+    split = records.select("source_file", layout.alias("layout"), width.alias("width"), _split_record(F.col("record"), max(map(len, layouts))).alias("fields"))
+    fitting = split.where("size(fields) <= width AND fields IS NOT NULL")
+    return _name_source(fitting.select(F.col("source_file").alias("__file"), *[value.alias(name) for name, value in places.items()]))
 
 
 def read_csv_records(headers: DataFrame, records: DataFrame) -> DataFrame:
@@ -183,15 +281,13 @@ def read_csv_records(headers: DataFrame, records: DataFrame) -> DataFrame:
         layouts.setdefault(row["header"], []).append(row["source_file"])
     if not layouts:
         raise FeedError("no feed file found")
-    frames = []
+    split = {}
     for header, files in sorted(layouts.items()):
-        names = next(csv.reader([header]))
+        names = tuple(next(csv.reader([header])))
         if len(names) == 1:
             warnings.warn(f"one column detected in {files[0]}; is the delimiter a comma?", stacklevel=2)
-        split = records.where(F.col("source_file").isin(files)).select("source_file", _split_record(F.col("record"), len(names)).alias("f"))
-        fields = split.where("f is not null").select(*[F.col("f")[i].alias(f"c{i}") for i in range(len(names))], "source_file")
-        frames.append(normalize_columns(fields.toDF(*names, "source_file")))
-    return align_by_name(frames)
+        split.setdefault(names, []).extend(files)
+    return _under_headers(records, split)
 
 
 def csv_files(spark: SparkSession, folder: str) -> list[str]:
