@@ -5,7 +5,8 @@
 Jobs that need the loaded warehouse load it once per process into a folder
 under the session's ``spark.checkpoint.dir`` (the cluster's shared folder)
 and read the stored tables back; jobs that store tables write there too.
-Every job returns a DataFrame; nothing is collected to the driver.
+Every job returns a DataFrame. Loads and the audit collect small results, such
+as row counts and the months that new lines touch; no job collects lines.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.plans import audits, dedup, feed_quality, incremental, raw_checks, reports
+from tradestar.plans import audits, clearance, dedup, feed_quality, incremental, period_counts, rates, raw_checks, reports
 from tradestar.plans import warehouse as wh_mod
 from tradestar.plans.fact import FACT_COLUMNS
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver
@@ -412,6 +413,31 @@ def audit_item_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_item_grain(_star(spark, data_dir).fact)
 
 
+# Clearance, exchange rates and price levels ----------------------------------------
+
+
+def vat_with_repaired_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD VAT of 2025's items, with missing exchange rates replaced by the latest known one."""
+    return rates.vat_with_repaired_rates(_star(spark, data_dir))
+
+
+def open_declarations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items, declarations and FOB that wait for clearance at each office on each day of 2025."""
+    return clearance.open_declarations_by_day(_star(spark, data_dir))
+
+
+def late_clearance_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declarations of 2025 without a clearance date, by office and age."""
+    return clearance.late_clearance_watchlist(_star(spark, data_dir))
+
+
+def distinct_items_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct items and tariff codes per office for every range of months of 2025."""
+    path = f"{_fresh_root(spark, 'period-counts')}/monthly_summaries"
+    wh_mod.write_parquet(period_counts.monthly_summaries(_star(spark, data_dir).silver), path)
+    return period_counts.distinct_items_by_period(spark.read.parquet(path))
+
+
 # Feed diagnostics and raw-feed verification ------------------------------------
 
 
@@ -430,6 +456,11 @@ def duplicate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.duplicate_feed_lines(read_feed_tables(spark, feed_paths(data_dir)))
 
 
+def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed when a line was sent again in a later file."""
+    return feed_quality.feed_corrections([spark.read.parquet(p) for p in feed_paths(data_dir)])
+
+
 def item_amount_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose lines disagree on an item-level amount."""
     return feed_quality.item_amount_conflicts(build_silver(_raw(spark, data_dir)))

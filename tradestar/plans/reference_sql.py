@@ -485,6 +485,76 @@ SELECT 'operation_flags', 'exportacion', CAST(count(*) FILTER (WHERE starts_with
 FROM ops
 """
 
+INCREMENTAL_WAREHOUSE_LOAD_SQL = FEED_CTES + """
+SELECT despacho_cifrado AS despacho_id, item AS item_nro, numero_subitem AS sub_item_nro, es_primer_subitem, oficializacion, fob_usd,
+       impuesto_iva_real_usd, operacion, aduana, pais_origen, f.posicion, p.rubro, p.mercaderia
+FROM fact f LEFT JOIN product p ON f.posicion = p.posicion
+"""
+
+VAT_WITH_REPAIRED_RATES_SQL = FEED_CTES + """,
+rates AS (
+    SELECT oficializacion AS fecha, quantile_disc(tasa_valoracion, 0.5) AS rate
+    FROM fact WHERE es_primer_subitem AND tasa_valoracion > 0 AND oficializacion IS NOT NULL GROUP BY 1
+),
+rated AS (
+    SELECT *, coalesce(tasa_valoracion, 0) <= 0 AS repaired,
+           (SELECT max(fecha) FROM rates WHERE fecha <= i.oficializacion) AS latest
+    FROM items i
+)
+SELECT despacho_cifrado AS despacho_id, item AS item_nro, oficializacion, repaired,
+       CASE WHEN repaired THEN latest ELSE oficializacion END AS rate_date,
+       CASE WHEN repaired THEN rate ELSE tasa_valoracion END AS rate_used, impuesto_iva_real_usd AS vat_usd,
+       CASE WHEN repaired THEN CAST(round(CAST(impuesto_iva AS DOUBLE) / CAST(rate AS DOUBLE), 2) AS DECIMAL(18,2)) ELSE impuesto_iva_real_usd END
+           AS vat_usd_repaired
+FROM rated LEFT JOIN rates ON latest = fecha
+"""
+
+# Every day against every item, which the job avoids.
+OPEN_DECLARATIONS_BY_DAY_SQL = FEED_CTES + f""",
+counted AS (SELECT * FROM fact WHERE es_primer_subitem AND oficializacion IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(DATE '{REPORT_YEAR}-01-01', DATE '{REPORT_YEAR}-12-31', INTERVAL 1 DAY)) AS DATE) AS dia)
+SELECT o.aduana, dia, count(fob_usd) AS open_items, count(DISTINCT despacho_cifrado) AS open_declarations,
+       CAST(coalesce(sum(fob_usd), 0) AS DECIMAL(28,2)) AS open_fob
+FROM (SELECT DISTINCT aduana FROM counted) o CROSS JOIN days
+LEFT JOIN counted c ON c.aduana IS NOT DISTINCT FROM o.aduana AND oficializacion <= dia AND (cancelacion IS NULL OR cancelacion > dia)
+GROUP BY 1, 2
+"""
+
+LATE_CLEARANCE_WATCHLIST_SQL = FEED_CTES + f"""
+SELECT aduana, despacho_cifrado AS despacho_id, min(oficializacion) AS oficializacion,
+       CAST(date_diff('day', min(oficializacion), DATE '{REPORT_YEAR}-12-31') AS INTEGER) AS age_days,
+       count(*) AS items, CAST(sum(fob_usd) AS DECIMAL(28,2)) AS fob_usd
+FROM items
+WHERE despacho_cifrado IN (SELECT despacho_cifrado FROM fact WHERE despacho_cifrado IS NOT NULL GROUP BY 1 HAVING count(cancelacion) = 0)
+GROUP BY 1, 2
+"""
+
+# Columns of both layouts that a line sent again is compared in.
+_COMPARED = (
+    "operacion", "regimen", "oficializacion", "cancelacion", "aduana", "cotizacion", "medio_transporte", "canal", "pais_origen",
+    "pais_procedenciadestino", "uso", "unidad_medida_estadistica", "cantidad_estadistica", "kilo_neto", "kilo_bruto", "fob_dolar",
+    "flete_dolar", "seguro_dolar", "imponible_dolar", "imponible_gs", "ajuste_a_incluir", "ajuste_a_deducir", "posicion", "rubro",
+    "desc_capitulo", "desc_partida", "desc_posicion", "mercaderia", "marca_item", "acuerdo", "cantidad_subitem",
+    "precion_unitario_subitem", "derecho", "isc", "servicio", "renta", "iva", "total",
+)
+_EACH_COLUMN = " UNION ALL ".join(
+    f"SELECT d, i, s, source_file, '{c}' AS column_name, list_sort(list(DISTINCT {c}), 'ASC', 'NULLS LAST') AS found FROM lines GROUP BY 1, 2, 3, 4"
+    for c in _COMPARED
+)
+FEED_CORRECTIONS_SQL = FEED_CTES + f""",
+lines AS (
+    SELECT *, despacho_cifrado AS d, try_cast(item AS INTEGER) AS i, try_cast(numero_subitem AS INTEGER) AS s FROM feed
+    WHERE despacho_cifrado IS NOT NULL AND try_cast(item AS INTEGER) IS NOT NULL AND try_cast(numero_subitem AS INTEGER) IS NOT NULL
+),
+sets AS ({_EACH_COLUMN}),
+pairs AS (
+    SELECT *, lag(source_file) OVER w AS earlier_file, lag(found) OVER w AS old_values FROM sets
+    WINDOW w AS (PARTITION BY d, i, s, column_name ORDER BY source_file)
+)
+SELECT d AS despacho_cifrado, i AS item, s AS numero_subitem, column_name, earlier_file, source_file AS later_file, old_values, found AS new_values
+FROM pairs WHERE earlier_file IS NOT NULL AND old_values IS DISTINCT FROM found
+"""
+
 # Job name → reference SQL.
 REFERENCE_SQL = {
     "total_fob": TOTAL_FOB_SQL,
@@ -521,4 +591,9 @@ REFERENCE_SQL = {
     "coercion_report": COERCION_REPORT_SQL,
     "audit_calendar": AUDIT_CALENDAR_SQL,
     "audit_operation_flags": AUDIT_OPERATION_FLAGS_SQL,
+    "incremental_warehouse_load": INCREMENTAL_WAREHOUSE_LOAD_SQL,
+    "vat_with_repaired_rates": VAT_WITH_REPAIRED_RATES_SQL,
+    "open_declarations_by_day": OPEN_DECLARATIONS_BY_DAY_SQL,
+    "late_clearance_watchlist": LATE_CLEARANCE_WATCHLIST_SQL,
+    "feed_corrections": FEED_CORRECTIONS_SQL,
 }
