@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from tradestar.streaming.feed_stream import read_monthly_item_totals, start_monthly_item_totals
+from tradestar.streaming.feed_stream import (
+    read_monthly_item_totals, read_streamed_silver, start_feed_to_silver, start_monthly_item_totals,
+)
 
 
 @pytest.fixture
@@ -46,3 +48,31 @@ def test_a_running_stream_reads_headers_it_has_not_seen(spark, tmp_path):
     finally:
         query.stop()
     assert [(r["items"], float(r["fob"])) for r in read_monthly_item_totals(spark, out).collect()] == [(2, 15.0)]
+
+
+def test_silver_takes_new_headers_while_running_and_no_batch_twice(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    os.mkdir(landing)
+
+    def land(headers: list[str], *rows: tuple) -> None:
+        spark.createDataFrame(list(rows), ", ".join(f"`{h}` string" for h in headers)).write.mode("append").parquet(landing)
+
+    found = lambda: sorted((r["despacho_cifrado"], r["item"], float(r["fob_dolar"])) for r in read_streamed_silver(spark, out).collect())
+    assert found() == []
+    query = start_feed_to_silver(spark, landing, out, checkpoint, available_now=False, interval="1 second")
+    try:
+        # Made-up lines under two spellings of the headers, one line repeated.
+        land(["DESPACHO CIFRADO", "ITEM", "FOB DOLAR"], ("A", "1", "10,5"), ("A", "1", "10,5"))
+        query.processAllAvailable()
+        land(["Fob Dolar", "Despacho Cifrado ", "Item"], ("7", "B", "2"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = [("A", 1, 10.5), ("A", 1, 10.5), ("B", 2, 7.0)]
+    assert found() == expected
+    # As if the job had stopped before it noted its last batch as done.
+    last = max((tmp_path / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+    start_feed_to_silver(spark, landing, out, checkpoint).awaitTermination()
+    assert found() == expected

@@ -17,7 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.plans import audits, clearance, dedup, feed_quality, incremental, period_counts, rates, raw_checks, reports
+from tradestar.plans import (
+    audits, baskets, brands, clearance, dedup, feed_quality, incremental, period_counts, price_levels, rates, raw_checks, reports,
+)
 from tradestar.plans import warehouse as wh_mod
 from tradestar.plans.fact import FACT_COLUMNS
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver
@@ -431,6 +433,21 @@ def late_clearance_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return clearance.late_clearance_watchlist(_star(spark, data_dir))
 
 
+def price_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a tariff code's import price per kilogram moved to a new level."""
+    return price_levels.price_level_shifts(_star(spark, data_dir))
+
+
+def codes_declared_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of tariff codes that often occur in one declaration."""
+    return baskets.codes_declared_together(_star(spark, data_dir))
+
+
+def brand_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand names grouped by likeness of spelling."""
+    return brands.brand_name_groups(_star(spark, data_dir).silver)
+
+
 def distinct_items_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct items and tariff codes per office for every range of months of 2025."""
     path = f"{_fresh_root(spark, 'period-counts')}/monthly_summaries"

@@ -4,10 +4,10 @@ Feed files land in a folder as they arrive (Parquet, one file per monthly
 feed file, any layout). Two jobs read them as a file stream:
 
 * :func:`start_feed_to_silver` appends each file's cleaned lines to Silver
-  staging exactly once. The file source records which files each
-  micro-batch took in the checkpoint, and the Parquet file sink commits each
-  batch in its metadata log, so a restart resumes after the last committed
-  batch and a half-written batch is never visible to readers.
+  staging exactly once. The checkpoint records which files each micro-batch
+  took. A batch is stored in a folder of its own, so one that is repeated after
+  a stop replaces itself, and :func:`read_streamed_silver` passes over a
+  half-written one.
 * :func:`start_monthly_item_totals` keeps item count and FOB per
   registration month. An item's amount is the FOB of its lowest sub-item
   line among all lines seen so far, so its lines may arrive in different
@@ -16,51 +16,37 @@ feed file, any layout). Two jobs read them as a file stream:
   per month. Taking the best line twice changes nothing, so a batch that is
   repeated after a restart, or a file that is sent again, does no harm.
 
-Columns are matched by normalised header, so layouts align: a column absent
-from a file is null there. The item totals read each file under its own
-headers. The Silver job knows the headers of the files that have landed when it
-starts, and the plain spellings; restart it before a file with others is taken,
-or those columns are null.
+Every file is read under its own headers, matched by their normalised form, so
+layouts align whenever they arrive: a column absent from a file is null there.
 """
 
 from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradestar.functions.dates import year_month_label
-from tradestar.functions.parsing import normalize_header
-from tradestar.functions.sql import quote
 from tradestar.operators.keys import nulls_last_key, pick_survivor
-from tradestar.plans.silver import SILVER_COLUMNS, build_silver
+from tradestar.plans.silver import SILVER_COLUMNS, build_silver, silver_schema_ddl
 from tradestar.sources.feed import align_by_name, normalize_columns
 
 ITEM = ("despacho_cifrado", "item")
 LINE = ("numero_subitem", "source_file", "fob_dolar", "iva", "anio_mes")
 
 
-def _headers(spark: SparkSession, landing_dir: str) -> list[str]:
-    """Headers that the landing files may use: normalised, with spaces, and those of the files already there."""
-    try:
-        found = spark.read.option("mergeSchema", "true").parquet(landing_dir).columns
-    except AnalysisException:  # no file has landed yet
-        found = []
-    known = {c.lower(): c for c in (*found, *(c.replace("_", " ") for c in SILVER_COLUMNS), *SILVER_COLUMNS)}
-    return [c for c in known.values() if normalize_header(c) in SILVER_COLUMNS]
-
-
-def feed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as a stream of landing files, every column as text under its normalised header."""
-    headers = _headers(spark, landing_dir)
-    reader = spark.readStream.schema(", ".join(f"{quote(c)} string" for c in headers))
+def landed_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream that tells which files have landed (``path``, one row per line); their headers are known only then."""
+    reader = spark.readStream.schema("despacho_cifrado string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    same = {c: [F.col(quote(h)) for h in headers if normalize_header(h) == c] for c in SILVER_COLUMNS}
-    return reader.parquet(landing_dir).select(*[F.coalesce(*columns).alias(c) for c, columns in same.items()])
+    return reader.parquet(landing_dir).select(F.col("_metadata.file_path").alias("path"))
+
+
+def _paths(batch: DataFrame) -> list[str]:
+    return sorted(unquote(r["path"]) for r in batch.distinct().collect())
 
 
 def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -88,11 +74,24 @@ def start_feed_to_silver(
 
     With ``available_now`` the query takes every file present and stops;
     otherwise it polls every ``interval``. Read the result with
-    ``spark.read.parquet(silver_dir)``, which honours the sink's commit log.
+    :func:`read_streamed_silver`.
     """
-    silver = build_silver(feed_file_stream(spark, landing_dir, max_files_per_trigger))
-    writer = silver.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now, interval).start(silver_dir)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if paths := _paths(batch):
+            silver = build_silver(read_landed_files(batch.sparkSession, paths))
+            silver.write.mode("overwrite").parquet(f"{silver_dir.rstrip('/')}/batch-{batch_id:09d}")
+
+    writer = landed_files(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(store)
+    return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, interval).start()
+
+
+def read_streamed_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Silver staging as the stream has stored it so far, finished batches only."""
+    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{silver_dir.rstrip('/')}/batch-*/_SUCCESS")
+    fs = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = sorted(s.getPath().getParent().toString() for s in fs.globStatus(finished) or [])
+    return spark.read.schema(silver_schema_ddl()).parquet(*batches) if batches else spark.createDataFrame([], silver_schema_ddl())
 
 
 def best_lines(lines: DataFrame) -> DataFrame:
@@ -114,20 +113,13 @@ def start_monthly_item_totals(
     Every micro-batch appends its items' best lines to ``output_dir``;
     :func:`read_monthly_item_totals` gives the totals.
     """
-    # The stream tells which files have landed; their headers are known only then.
-    reader = spark.readStream.schema("despacho_cifrado string")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    landed = reader.parquet(landing_dir).select(F.col("_metadata.file_path").alias("path"))
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(unquote(r["path"]) for r in batch.distinct().collect())
-        if paths:
+        if paths := _paths(batch):
             silver = build_silver(read_landed_files(batch.sparkSession, paths))
             lines = silver.withColumn("anio_mes", year_month_label("oficializacion")).select(*ITEM, *LINE)
             best_lines(lines).write.mode("append").parquet(output_dir)
 
-    writer = landed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    writer = landed_files(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
