@@ -49,7 +49,6 @@ def empty(spark):
 @pytest.fixture(scope="module")
 def ids(rows) -> dict[int, list[int]]:
     plain = Tokenizer.from_file(tokenizing.default_tokenizer())
-    plain.encode_special_tokens = True
     return {r[0]: plain.encode(r[1] or "", add_special_tokens=False).ids for r in rows}
 
 
@@ -60,6 +59,8 @@ def crc(tokens: list[int]) -> int:
 def test_texts_with_nul_characters_keep_all_their_ids():
     # Made-up texts with NUL characters at the start, within and at the end of words.
     texts = ["red \0blue", "\0red blue", "red\0 blue", "red \0", "\0", "red blue"]
+    # A special token within, before and after other text.
+    texts += ["red<|endoftext|>blue", " <|endoftext|> red", "red <|endoftext|>"]
     path = tokenizing.default_tokenizer()
     plain = Tokenizer.from_file(path)
     expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]

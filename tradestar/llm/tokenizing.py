@@ -5,7 +5,8 @@ space, and merges inside each word alone. Text is therefore cut here at single
 spaces and line breaks, each different piece goes through the tokenizer once
 per worker, and a text's ids are its pieces' ids joined. A text with any other
 white space at a cut (runs of spaces, blank lines, tabs) is encoded whole, and
-so is one with a NUL character, which marks first pieces here.
+so is one that spells a special token, or has a NUL character, which marks first
+pieces here.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ ID_DTYPE = np.dtype("<u4")
 REMEMBERED = 750_000
 SHORT = 8
 
+#: Pieces that are encoded as one text.
+PIECES_AT_ONCE = 20_000
+
 _ENCODERS: dict[str, TextEncoder] = {}
 
 
@@ -47,22 +51,24 @@ def crc32(ids: bytes) -> int:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids; no special tokens are added to a text's own."""
 
     def __init__(self, path: str, remembered: int = REMEMBERED) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Text that spells a special token stays ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        self.whole = [b"\0", *(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())]
+        # Tokens that start with a space or line break, as byte-level vocabularies write these.
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in "\u0120\u010a"]] = True
         self.remembered = remembered
         self.pieces: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""
         # No piece holds a space, so a lone one stands for a text that isn't cut.
-        cut = [[" "] if b"\0" in t else t.decode("utf-8").replace("\n", " \n").split(" ") for t in texts]
+        cut = [[" "] if any(x in t for x in self.whole) else t.decode("utf-8").replace("\n", " \n").split(" ") for t in texts]
         # A first piece has no space before it; the mark keeps it apart from the others.
         for pieces in cut:
             pieces[0] = "\0" + pieces[0]
@@ -84,22 +90,33 @@ class TextEncoder:
             short = {p: ids for p, ids in self.pieces.items() if len(p) <= SHORT}
             self.pieces = short if 2 * len(short) < self.remembered else {}
             new = set().union(*cut).difference(self.pieces)
-        texts, keys = [], []
-        for piece in new:
-            body = piece[1:] if piece[0:1] in ("\0", "\n") else piece
+        # Pieces that carry their white space in front are encoded as one text, and cut where a token starts with it.
+        firsts, others = [], [p for p in new if p and p.strip() == p and p[0] != "\0"]
+        for piece in new.difference(others):
+            body = piece[1:]
             if piece == "\0":
                 self.pieces[piece] = b""
-            elif not body or body[0].isspace() or body[-1].isspace():
+            elif piece[0:1] not in ("\0", "\n") or not body or body.strip() != body:
                 self.pieces[piece] = None
             else:
-                keys.append(piece)
-                texts.append(body if piece[0] == "\0" else piece if piece[0] == "\n" else " " + piece)
-        if not keys:
-            return
-        found = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, dtype=ID_DTYPE).tobytes()
-        ends = np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(keys))) * ID_DTYPE.itemsize
-        start = 0
-        for key, end in zip(keys, ends.tolist()):
-            self.pieces[key] = ids[start:end]
+                (firsts if piece[0] == "\0" else others).append(piece)
+        for at in range(0, len(others), PIECES_AT_ONCE):
+            part = others[at : at + PIECES_AT_ONCE]
+            joined = (" " + " ".join(part)).replace(" \n", "\n")
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=ID_DTYPE)
+            starts = np.flatnonzero(self.opens[ids])
+            if len(starts) == len(part):
+                self._remember(part, ids, np.r_[starts[1:], len(ids)])
+            else:
+                firsts += part
+        if firsts:
+            texts = [p[1:] if p[0] == "\0" else p if p[0] == "\n" else " " + p for p in firsts]
+            found = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            counts = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(firsts))
+            self._remember(firsts, np.array(found.ids, dtype=ID_DTYPE), np.cumsum(counts))
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, (ends * ID_DTYPE.itemsize).tolist()):
+            self.pieces[piece] = data[start:end]
             start = end
