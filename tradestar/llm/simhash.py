@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestar.llm.components import connected_components
-from tradestar.llm.text_columns import add_text_columns
+from tradestar.llm.text_columns import add_text_columns, fold, unfold
 from tradestar.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -230,6 +230,8 @@ def keep_one_per_group(
     """
     groups = _grouped(docs, shingle_words, most_bits, id_col, text_col)
     first = groups.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first"))
-    kept = first.select(F.coalesce("first.doc_id", F.lit(0)).alias("__id"), F.col("first.row_key").alias("__key"))
-    keyed = docs.withColumns({"__id": F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(0)), "__key": _row_key(id_col, text_col)})
-    return keyed.join(kept, ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"]).drop("__id", "__key")
+    kept = first.select(F.coalesce("first.doc_id", F.lit(0)).alias("id"), F.col("first.row_key").alias("key"))
+    folded = fold(docs, text_col)
+    own = F.col("row").getField(id_col).cast("long")
+    keyed = folded.select("row", "text", F.coalesce(own, F.lit(0)).alias("id"), F.xxhash64(own, F.col("text")).alias("key"))
+    return unfold(keyed.join(kept, ["id", "key"], "left_semi").dropDuplicates(["id", "key"]), docs, text_col)

@@ -33,6 +33,9 @@ SEPARATOR = struct.pack("<II", SKIPPABLE[0], 0).decode("ascii")
 DICTIONARY_PAGES = 400
 DICTIONARY_BYTES = 64 * 1024
 
+#: Characters of each of these pages that the dictionary is trained on.
+SAMPLE_CHARACTERS = 65_536
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -128,10 +131,15 @@ def read_archive(content: bytes) -> Iterator[Record]:
 
 
 def train_dictionary(pages: DataFrame, html_col: str) -> bytes:
-    """A dictionary from a bounded sample of pages; from their plain text if they are too few to train on."""
+    """A dictionary from the starts of a bounded sample of different pages; from their plain text if they are too few to train on.
+
+    The sample is settled by the pages' hashes, so no task sends more than its share of it.
+    """
     html = F.coalesce(F.col(f"`{html_col}`"), F.lit(""))
-    sample = pages.select(html.alias("html")).orderBy(F.xxhash64("html"), "html").limit(DICTIONARY_PAGES)
-    texts = [r["html"].encode("utf-8") for r in sample.collect()]
+    hashed = pages.select(F.xxhash64(html).alias("hash"), F.substring(html, 1, SAMPLE_CHARACTERS).alias("html"))
+    chosen = [r["hash"] for r in hashed.select("hash").distinct().orderBy("hash").limit(DICTIONARY_PAGES).collect()]
+    sample = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).collect()
+    texts = [r["html"].encode("utf-8") for r in sorted(sample, key=lambda r: r["hash"])]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
     except zstandard.ZstdError:
