@@ -36,6 +36,9 @@ ENTER_RATIO, ENTER_MOST = 1.03, 3
 RECALL = 0.96
 TRIALS = 512
 
+#: A search reads lists that hold at least so many vectors, so that small tables are searched whole.
+LEAST_READ = 1000
+
 #: Centroids that a hub leads to, hubs where a search begins, and hubs that each centroid leads on to.
 HUB_SIZE, STARTS, EXITS = 512, 4, 4
 
@@ -282,7 +285,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
     filled = entered.groupBy("list").agg(F.count(F.lit(1)).alias("n"), own.alias("own")).collect()
     held = np.zeros(len(built.centroids), dtype=np.int64)
     held[[r["list"] for r in filled]] = [r["own"] for r in filled]
-    read = _lists(asked, graph, ratio, most, held, k + 1).checkpoint()
+    read = _lists(asked, graph, ratio, most, held, max(LEAST_READ, k + 1)).checkpoint()
     # Long lists, and lists that many queries read, are compared block by block.
     spread = spark.createDataFrame([(r["list"], -(-r["n"] // BLOCK)) for r in filled], "list int, vector_blocks long")
     crowd = read.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("query_blocks"))
