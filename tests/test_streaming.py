@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tradestar.streaming import feed_stream
 from tradestar.streaming.feed_stream import (
     read_monthly_item_totals, read_streamed_silver, start_feed_to_silver, start_monthly_item_totals,
 )
@@ -76,3 +77,28 @@ def test_silver_takes_new_headers_while_running_and_no_batch_twice(spark, tmp_pa
     last.with_name(f".{last.name}.crc").unlink()
     start_feed_to_silver(spark, landing, out, checkpoint).awaitTermination()
     assert found() == expected
+
+
+def test_merged_batches_cover_each_batch_once():
+    for last in (0, 6, 7, 8, 63, 64, 600):
+        finished = {n: str(n) for n in range(last + 1)}
+        used = [int(n) for n in feed_stream.current_batches(finished, last)]
+        covered = [n - i for n in used for i in range(feed_stream.batches_within(n))]
+        assert sorted(covered) == list(range(last + 1))
+        assert len(used) <= 7 * 4
+
+
+def test_totals_over_many_batches_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_stream, "MERGED", 2)
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    os.mkdir(landing)
+    assert read_monthly_item_totals(spark, out).count() == 0
+    # Made-up lines: one item sent five times with ever lower sub-items, and a new one in each file.
+    for n in range(5):
+        rows = [("A", "1", str(9 - n), str(100 + n), "05/01/2025"), ("B", str(n), "1", "1", "05/01/2025")]
+        spark.createDataFrame(rows, "despacho_cifrado string, item string, numero_subitem string, fob_dolar string, oficializacion string").coalesce(1).write.mode("append").parquet(landing)
+    start_monthly_item_totals(spark, landing, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+    finished = feed_stream.finished_batches(spark, out)
+    assert sorted(finished) == [0, 1, 2, 3, 4]
+    assert feed_stream.current_batches(finished, 4) == [finished[4], finished[3]]
+    assert [(r["items"], float(r["fob"])) for r in read_monthly_item_totals(spark, out).collect()] == [(6, 109.0)]

@@ -11,10 +11,14 @@ feed file, any layout). Two jobs read them as a file stream:
 * :func:`start_monthly_item_totals` keeps item count and FOB per
   registration month. An item's amount is the FOB of its lowest sub-item
   line among all lines seen so far, so its lines may arrive in different
-  files. Each micro-batch is reduced to the best line per item and appended
-  to a table of best lines; reading reduces that table once more and sums it
-  per month. Taking the best line twice changes nothing, so a batch that is
-  repeated after a restart, or a file that is sent again, does no harm.
+  files. Each micro-batch is reduced to the best line per item and stored in a
+  folder of its own. Every eighth batch also takes in the seven before it,
+  every 64th the 63 before it, and so on, so totals are read from few folders
+  however long the stream has run, and a line is rewritten only as often as
+  the number of batches has digits to base eight. Taking the best line twice
+  changes nothing, so a batch that is repeated after a restart, or a file that
+  is sent again, does no harm. Folders taken into later ones stay until you
+  delete them; :func:`current_batches` tells which are in use.
 
 Every file is read under its own headers, matched by their normalised form, so
 layouts align whenever they arrive: a column absent from a file is null there.
@@ -22,6 +26,7 @@ layouts align whenever they arrive: a column absent from a file is null there.
 
 from __future__ import annotations
 
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +41,9 @@ from tradestar.sources.feed import align_by_name, normalize_columns
 ITEM = ("despacho_cifrado", "item")
 LINE = ("numero_subitem", "source_file", "fob_dolar", "iva", "anio_mes")
 
+#: Stored batches of best lines that are merged into one.
+MERGED = 8
+
 
 def landed_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream that tells which files have landed (``path``, one row per line); their headers are known only then."""
@@ -57,6 +65,36 @@ def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return align_by_name([normalize_columns(spark.read.parquet(*files)) for files in layouts.values()], SILVER_COLUMNS)
 
 
+def _batch_path(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/batch-{batch_id:09d}"
+
+
+def finished_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Completely written batches by their number."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/batch-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    paths = sorted(s.getPath().getParent().toString() for s in found)
+    return {int(path.rsplit("-", 1)[1]): path for path in paths}
+
+
+def batches_within(batch_id: int) -> int:
+    """How many batches, up to and including this one, a stored batch of best lines covers."""
+    covered = 1
+    while (batch_id + 1) % (covered * MERGED) == 0:
+        covered *= MERGED
+    return covered
+
+
+def current_batches(finished: dict[int, str], last: int, first: int = 0) -> list[str]:
+    """The stored batches that together cover numbers ``first`` to ``last``."""
+    paths = []
+    while last >= first:
+        if last in finished:
+            paths.append(finished[last])
+        last -= batches_within(last)
+    return paths
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -80,7 +118,7 @@ def start_feed_to_silver(
     def store(batch: DataFrame, batch_id: int) -> None:
         if paths := _paths(batch):
             silver = build_silver(read_landed_files(batch.sparkSession, paths))
-            silver.write.mode("overwrite").parquet(f"{silver_dir.rstrip('/')}/batch-{batch_id:09d}")
+            silver.write.mode("overwrite").parquet(_batch_path(silver_dir, batch_id))
 
     writer = landed_files(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(store)
     return _trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, interval).start()
@@ -88,9 +126,7 @@ def start_feed_to_silver(
 
 def read_streamed_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
     """Silver staging as the stream has stored it so far, finished batches only."""
-    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{silver_dir.rstrip('/')}/batch-*/_SUCCESS")
-    fs = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = sorted(s.getPath().getParent().toString() for s in fs.globStatus(finished) or [])
+    batches = finished_batches(spark, silver_dir).values()
     return spark.read.schema(silver_schema_ddl()).parquet(*batches) if batches else spark.createDataFrame([], silver_schema_ddl())
 
 
@@ -99,6 +135,10 @@ def best_lines(lines: DataFrame) -> DataFrame:
     return pick_survivor(lines, ITEM, [nulls_last_key(c) for c in LINE], LINE, keep_null_keys=True)
 
 
+def _item_lines(silver: DataFrame) -> DataFrame:
+    return silver.withColumn("anio_mes", year_month_label("oficializacion")).select(*ITEM, *LINE)
+
+
 def start_monthly_item_totals(
     spark: SparkSession,
     landing_dir: str,
@@ -110,14 +150,18 @@ def start_monthly_item_totals(
 ) -> StreamingQuery:
     """Start maintaining item count and FOB per registration month.
 
-    Every micro-batch appends its items' best lines to ``output_dir``;
+    Every micro-batch stores its items' best lines under ``output_dir``;
     :func:`read_monthly_item_totals` gives the totals.
     """
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        if paths := _paths(batch):
-            silver = build_silver(read_landed_files(batch.sparkSession, paths))
-            lines = silver.withColumn("anio_mes", year_month_label("oficializacion")).select(*ITEM, *LINE)
-            best_lines(lines).write.mode("append").parquet(output_dir)
+        session, paths = batch.sparkSession, _paths(batch)
+        earlier = current_batches(finished_batches(session, output_dir), batch_id - 1, batch_id - batches_within(batch_id) + 1)
+        parts = [session.read.parquet(*earlier)] if earlier else []
+        if paths:
+            parts.append(_item_lines(build_silver(read_landed_files(session, paths))))
+        if parts:
+            best_lines(reduce(DataFrame.unionByName, parts)).write.mode("overwrite").parquet(_batch_path(output_dir, batch_id))
 
     writer = landed_files(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
@@ -125,5 +169,8 @@ def start_monthly_item_totals(
 
 def read_monthly_item_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The totals of all lines seen so far: (anio_mes, items, fob); items without a date are left out."""
-    items = best_lines(spark.read.parquet(output_dir)).where("anio_mes IS NOT NULL")
+    finished = finished_batches(spark, output_dir)
+    stored = current_batches(finished, max(finished, default=-1))
+    lines = spark.read.parquet(*stored) if stored else _item_lines(spark.createDataFrame([], silver_schema_ddl()))
+    items = best_lines(lines).where("anio_mes IS NOT NULL")
     return items.groupBy("anio_mes").agg(F.count(F.lit(1)).alias("items"), F.sum("fob_dolar").cast("decimal(28,2)").alias("fob"))
