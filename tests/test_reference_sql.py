@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import math
 
 import duckdb
 import pytest
@@ -14,6 +15,8 @@ from tradestar.sources.feed import FEED_TABLES, LOOKUP_TABLE
 
 
 def _norm(v):
+    if isinstance(v, float) and abs(v) >= 1e8:  # sums of doubles agree in some 14 digits, whatever their order
+        return round(v, 13 - int(math.log10(abs(v))))
     if isinstance(v, (float, decimal.Decimal)):
         return round(float(v), 6)
     if isinstance(v, datetime.datetime):

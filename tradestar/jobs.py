@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestar.plans import (
-    audits, baskets, brands, clearance, dedup, feed_quality, incremental, period_counts, price_levels, rates, raw_checks, reports,
+    audits, baskets, brands, clearance, dedup, duties, feed_quality, incremental, period_counts, price_levels, rates, raw_checks, reports,
 )
 from tradestar.plans import warehouse as wh_mod
 from tradestar.plans.fact import FACT_COLUMNS
@@ -423,6 +423,11 @@ def vat_with_repaired_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.vat_with_repaired_rates(_star(spark, data_dir))
 
 
+def duty_forgone_by_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import duty of 2025 forgone under each trade agreement."""
+    return duties.duty_forgone_by_agreement(_star(spark, data_dir))
+
+
 def open_declarations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, declarations and FOB that wait for clearance at each office on each day of 2025."""
     return clearance.open_declarations_by_day(_star(spark, data_dir))
@@ -478,6 +483,11 @@ def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.feed_corrections([spark.read.parquet(p) for p in feed_paths(data_dir)])
 
 
+def month_completeness_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each registration month's figures were after each feed file arrived."""
+    return feed_quality.month_completeness_by_file(build_silver(_raw(spark, data_dir)))
+
+
 def item_amount_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose lines disagree on an item-level amount."""
     return feed_quality.item_amount_conflicts(build_silver(_raw(spark, data_dir)))

@@ -555,6 +555,37 @@ SELECT d AS despacho_cifrado, i AS item, s AS numero_subitem, column_name, earli
 FROM pairs WHERE earlier_file IS NOT NULL AND old_values IS DISTINCT FROM found
 """
 
+DUTY_FORGONE_BY_AGREEMENT_SQL = FEED_CTES + """,
+covered AS (
+    SELECT posicion, coalesce(acuerdo_canon, 'Sin Acuerdo') AS acuerdo, impuesto_derecho AS duty, imponible_gs AS base
+    FROM items WHERE starts_with(operacion, 'IMPORT') AND posicion IS NOT NULL
+),
+normal AS (
+    SELECT posicion, CAST(sum(duty) AS DOUBLE) / nullif(CAST(sum(base) AS DOUBLE), 0) AS rate
+    FROM covered WHERE acuerdo = 'Sin Acuerdo' GROUP BY 1
+)
+SELECT acuerdo, count(*) AS items, count(*) - count(rate) AS unrated_items,
+       CAST(coalesce(sum(duty) FILTER (rate IS NOT NULL), 0) AS DECIMAL(28,2)) AS duty_gs,
+       coalesce(sum(CAST(base AS DOUBLE) * rate), 0) AS normal_duty_gs,
+       coalesce(sum(CAST(base AS DOUBLE) * rate - CAST(duty AS DOUBLE)), 0) AS duty_forgone_gs
+FROM covered LEFT JOIN normal USING (posicion) WHERE acuerdo <> 'Sin Acuerdo' GROUP BY 1
+"""
+
+MONTH_COMPLETENESS_BY_FILE_SQL = FEED_CTES + """,
+known AS (
+    SELECT strftime(oficializacion, '%Y-%m') AS anio_mes, source_file AS since, fob_dolar AS fob FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY despacho_cifrado, item
+            ORDER BY source_file, numero_subitem NULLS LAST, oficializacion NULLS FIRST, fob_dolar NULLS FIRST
+        ) AS n FROM silver WHERE despacho_cifrado IS NOT NULL AND item IS NOT NULL
+    ) WHERE n = 1 AND oficializacion IS NOT NULL
+)
+SELECT anio_mes, source_file, count(*) FILTER (since = source_file) AS new_items, count(*) FILTER (since <= source_file) AS known_items,
+       CAST(coalesce(sum(fob) FILTER (since <= source_file), 0) AS DECIMAL(38,8)) AS known_fob,
+       100 * CAST(coalesce(sum(fob) FILTER (since <= source_file), 0) AS DOUBLE) / nullif(CAST(sum(fob) AS DOUBLE), 0) AS complete_pct
+FROM known CROSS JOIN (SELECT DISTINCT source_file FROM silver) GROUP BY 1, 2
+"""
+
 # Job name → reference SQL.
 REFERENCE_SQL = {
     "total_fob": TOTAL_FOB_SQL,
@@ -596,4 +627,6 @@ REFERENCE_SQL = {
     "open_declarations_by_day": OPEN_DECLARATIONS_BY_DAY_SQL,
     "late_clearance_watchlist": LATE_CLEARANCE_WATCHLIST_SQL,
     "feed_corrections": FEED_CORRECTIONS_SQL,
+    "duty_forgone_by_agreement": DUTY_FORGONE_BY_AGREEMENT_SQL,
+    "month_completeness_by_file": MONTH_COMPLETENESS_BY_FILE_SQL,
 }
