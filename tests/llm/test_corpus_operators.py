@@ -67,6 +67,15 @@ def test_texts_with_nul_characters_keep_all_their_ids():
     assert [np.frombuffer(x, "<u4").tolist() for x in tokenizing.TextEncoder(path).encode([t.encode() for t in texts])] == expected
 
 
+def test_forgotten_pieces_are_encoded_anew(rows, ids):
+    encode = tokenizing.TextEncoder(tokenizing.default_tokenizer(), remembered=40)
+    for _ in range(2):
+        for r in rows:
+            assert np.frombuffer(encode.encode([(r[1] or "").encode()])[0], "<u4").tolist() == ids[r[0]]
+            encode.encode([b"red blue red"])
+    assert len(encode.pieces) < 3000 and " red" not in encode.pieces and "red" in encode.pieces
+
+
 def test_packing_places_every_token_once(docs, empty, rows, ids):
     found = packing.pack_documents(docs, capacity=512).collect()
     by_doc, by_sequence = Counter(), {}

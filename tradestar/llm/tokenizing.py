@@ -18,9 +18,8 @@ import numpy as np
 
 ID_DTYPE = np.dtype("<u4")
 
-#: Pieces remembered per worker, about 200 bytes each; when there are more, long ones are forgotten first.
-REMEMBERED = 750_000
-SHORT = 8
+#: Pieces remembered per worker, about 270 bytes each; when there are more, those met only once are forgotten.
+REMEMBERED = 300_000
 
 #: Pieces that are encoded as one text.
 PIECES_AT_ONCE = 20_000
@@ -64,6 +63,7 @@ class TextEncoder:
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in "\u0120\u010a"]] = True
         self.remembered = remembered
         self.pieces: dict[str, bytes | None] = {}
+        self.again: set[str] = set()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""
@@ -85,11 +85,13 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID_DTYPE).tobytes()
 
     def _learn(self, cut: list[list[str]]) -> None:
-        new = set().union(*cut).difference(self.pieces)
+        seen = set().union(*cut)
+        new = seen.difference(self.pieces)
+        seen -= new
+        self.again |= seen
         if len(self.pieces) + len(new) > self.remembered:
-            short = {p: ids for p, ids in self.pieces.items() if len(p) <= SHORT}
-            self.pieces = short if 2 * len(short) < self.remembered else {}
-            new = set().union(*cut).difference(self.pieces)
+            kept = self.again if 2 * len(self.again) < self.remembered else seen
+            self.pieces, self.again = {p: self.pieces[p] for p in kept}, set()
         # Pieces that carry their white space in front are encoded as one text, and cut where a token starts with it.
         firsts, others = [], [p for p in new if p and p.strip() == p and p[0] != "\0"]
         for piece in new.difference(others):
