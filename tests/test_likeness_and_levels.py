@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from tradestar import jobs
-from tradestar.plans.brands import brand_name_groups
+from tradestar.plans.brands import brand_name_groups, similar_sets
 from tradestar.plans.baskets import frequent_sets
 from tradestar.plans.price_levels import best_levels
 
@@ -90,3 +90,13 @@ def test_price_shifts_over_the_feed(spark, mid_dir):
     rows = jobs.price_level_shifts(spark, mid_dir).collect()
     assert rows and len({(r["posicion"], r["anio_mes"]) for r in rows}) == len(rows)
     assert all(r["change_pct"] == pytest.approx(100 * (r["price_after"] / r["price_before"] - 1)) for r in rows)
+
+
+@pytest.mark.parametrize("least", [0.3, 0.5, 0.75, 1.0])
+def test_similar_sets_match_all_pairs_and_are_compared_by_all_tasks(spark, least):
+    rng = random.Random(5)
+    sets = {i: rng.sample("abcdefgh", rng.randint(1, 7)) for i in range(120)}
+    found = similar_sets(spark.createDataFrame(list(sets.items()), "id long, tokens array<string>"), least)
+    alike = {(a, b) for a, b in itertools.combinations(sets, 2) if len({*sets[a]} & {*sets[b]}) / len({*sets[a], *sets[b]}) >= least}
+    assert {tuple(r) for r in found.collect()} == alike
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()

@@ -29,17 +29,26 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
 
     ``sets`` has ``id`` and ``tokens``, an array without repeats. With its tokens
     in order of rarity, a set that is similar enough to another shares at least
-    one of its first few with the first few of the other. So only sets that share
-    a rare token are compared, and common tokens bring nothing together.
+    two of its first few with the first few of the other, or one if it is so small
+    that one can be enough. So only sets that share two rare tokens are compared.
+    There are far more pairs of tokens than tokens, which keeps the sets that meet
+    few even where every single token is common.
     """
     tokens = sets.select("id", F.explode("tokens").alias("token"))
     rarity = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     ranked = tokens.join(rarity, "token").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).getField("token").alias("tokens"))
     size = F.size("tokens")
-    # A little less than the exact bound, so that rounding can't shorten it.
-    first = F.slice("tokens", F.lit(1), (size - F.ceil(size * least - 1e-9) + 1).cast("int"))
-    ranked = ranked.select("id", "tokens", size.alias("size"), first.alias("first")).checkpoint()
-    rare = ranked.select("id", "tokens", "size", F.explode("first").alias("token"))
+    # The fewest tokens shared with a similar set; a little less than the exact bound, so that rounding can't raise it.
+    shared = F.ceil(size * least - 1e-9).cast("int")
+    first = F.slice("tokens", F.lit(1), size - shared + 2)
+    after = lambda i: F.slice(first, i + 2, size)
+    pairs = F.flatten(F.transform(first, lambda x, i: F.transform(after(i), lambda y: F.struct(x.alias("x"), y.alias("y")))))
+    single = F.transform(F.slice("tokens", F.lit(1), size - shared + 1), lambda x: F.struct(x.alias("x"), x.alias("y")))
+    marks = F.when(shared < 2, F.concat(pairs, single)).otherwise(pairs)
+    ranked = ranked.select("id", "tokens", size.alias("size"), marks.alias("marks")).checkpoint()
+    # Small in bytes, but much to compare: a fixed number of partitions is kept, so that all tasks take part.
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rare = ranked.select("id", "tokens", "size", F.explode("marks").alias("token")).repartition(parts, "token")
     a, b = rare.alias("a"), rare.alias("b")
     near = F.expr(f"a.token = b.token AND a.id < b.id AND a.size >= b.size * {least - 1e-9} AND b.size >= a.size * {least - 1e-9}")
     common = F.size(F.array_intersect("a.tokens", "b.tokens"))
