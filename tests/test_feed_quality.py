@@ -95,3 +95,10 @@ def test_top_k_breaks_ties_by_name(spark):
     df = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 1)], "name string, v int")
     got = [(r.name, r["rank"]) for r in top_k(df, [F.col("v").desc(), F.col("name")], 3).orderBy("rank").collect()]
     assert got == [("c", 1), ("a", 2), ("b", 3)]
+
+
+def test_copies_are_told_from_lines_with_like_texts(spark):
+    # Made-up lines: values that join to one text, a null beside its mark, and one true pair.
+    rows = [("d", "1", "1", "ab", "c"), ("d", "1", "1", "a", "bc"), ("d", "1", "1", None, "-"), ("d", "1", "1", "-", None), (None, "1", "1", None, "x"), (None, "1", "1", None, "x")]
+    lines = spark.createDataFrame([(*r, f"{i}.csv") for i, r in enumerate(rows)], "despacho_cifrado string, item string, numero_subitem string, a string, b string, source_file string")
+    assert [tuple(r) for r in feed_quality.duplicate_feed_lines(lines).collect()] == [(None, "1", "1", 2, 2, False)]
