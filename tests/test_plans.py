@@ -79,3 +79,18 @@ def test_dashboard_reads_the_fact_once(spark, star):
 def test_fact_files_follow_the_months_not_the_tasks(star):
     months = star.fact.select("periodo").distinct().count()
     assert len(star.fact.inputFiles()) == months
+
+
+def test_lines_meet_for_their_first_flag_without_the_texts_behind_their_ids(star):
+    rows = build_fact(star.silver, star.dims, DEFAULT_BATCH_ID)._jdf.queryExecution().optimizedPlan()
+    while rows.nodeName() != "Join":
+        rows = rows.children().head()
+    sent = rows.children().head().output().mkString(" ")
+    assert "marca_key" in sent
+    for text in ("marca_item", "posicion#", "pais_origen", "medio_transporte"):
+        assert text not in sent
+
+
+def test_repeated_lines_are_found_without_joining_whole_lines(spark, small_dir):
+    plan = _plan(spark, jobs.duplicate_feed_lines(spark, small_dir))
+    assert "Join" not in plan
