@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -102,3 +103,17 @@ def test_totals_over_many_batches_are_read_from_few_folders(spark, tmp_path, mon
     assert sorted(finished) == [0, 1, 2, 3, 4]
     assert feed_stream.current_batches(finished, 4) == [finished[4], finished[3]]
     assert [(r["items"], float(r["fob"])) for r in read_monthly_item_totals(spark, out).collect()] == [(6, 109.0)]
+
+
+def test_best_lines_are_sent_as_one_tuple_each(spark):
+    # Made-up lines: nulls come last, and equal sub-items are told apart by file, then amount.
+    rows = [
+        ("A", 1, None, "1.csv", 1, 1, "2025-01"), ("A", 1, 2, "2.csv", 5, 1, "2025-02"), ("A", 1, 2, "1.csv", 7, None, None),
+        ("A", 1, 2, "1.csv", 7, 3, "2025-03"), (None, 1, None, None, None, None, None), (None, 1, None, None, 4, None, "2025-01"),
+    ]
+    schema = "despacho_cifrado string, item int, numero_subitem int, source_file string, fob_dolar int, iva int, anio_mes string"
+    best = feed_stream.best_lines(spark.createDataFrame(rows, schema))
+    assert {tuple(r) for r in best.collect()} == {rows[3], rows[5]}
+    plan = spark._jvm.PythonSQLUtils.explainString(best._jdf.queryExecution(), "formatted")
+    # The two keys and one tuple; a second copy of the line would be sorted and sent as well.
+    assert set(re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)) == {"3"}

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradestar.functions.dates import year_month_label
-from tradestar.operators.keys import nulls_last_key, pick_survivor
+from tradestar.operators.keys import order_tuple_sql
 from tradestar.plans.silver import SILVER_COLUMNS, build_silver, silver_schema_ddl
 from tradestar.sources.feed import align_by_name, normalize_columns
 
@@ -131,8 +131,12 @@ def read_streamed_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
 
 
 def best_lines(lines: DataFrame) -> DataFrame:
-    """One line per item: lowest sub-item first, then file, FOB and VAT; a null item key is a key."""
-    return pick_survivor(lines, ITEM, [nulls_last_key(c) for c in LINE], LINE, keep_null_keys=True)
+    """One line per item: lowest sub-item first, then file, FOB and VAT; a null item key is a key.
+
+    The columns that order lines are all that is kept of them, so each line is sorted and sent as one flat tuple.
+    """
+    best = lines.groupBy(*ITEM).agg(F.expr(f"min({order_tuple_sql(LINE)})").alias("best"))
+    return best.select(*ITEM, *[F.col("best")[f"v{i}"].alias(c) for i, c in enumerate(LINE)])
 
 
 def _item_lines(silver: DataFrame) -> DataFrame:
