@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -76,6 +77,26 @@ def test_forgotten_pieces_are_encoded_anew(rows, ids):
     assert len(encode.pieces) < 3000 and " red" not in encode.pieces and "red" in encode.pieces
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_closes_it():
+    # Made-up texts with punctuation, contractions, line breaks, other scripts and odd white space.
+    texts = ["red, red. red!? (red) red's, dogs', 'red' re-d,", "Red.\nred,\nred", "caf\u00e9, \u7ea2, red\u00a0, \u00a0red, 12, 1,2.", "a  b,", "", " ", "\n", ",", " red,\tred."]
+    path = tokenizing.default_tokenizer()
+    plain = Tokenizer.from_file(path)
+    encode = tokenizing.TextEncoder(path)
+    for _ in range(2):
+        found = [np.frombuffer(x, "<u4").tolist() for x in encode.encode([t.encode() for t in texts])]
+        assert found == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert "red" in encode.pieces and not {"red,", "red.", "red!?"} & encode.pieces
+
+
+def test_slices_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(tokenizing, "BYTES_AT_ONCE", 5)
+    texts = [b"ab", None, b"abc", b"", b"a text longer than a slice", b"a", None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+    assert [s.column(0).to_pylist() for s in tokenizing.text_slices(batch)] == [[0, 1, 2, 3], [4], [5, 6]]
+    assert list(tokenizing.text_slices(batch.slice(0, 0))) == []
+
+
 def test_packing_places_every_token_once(docs, empty, rows, ids):
     found = packing.pack_documents(docs, capacity=512).collect()
     by_doc, by_sequence = Counter(), {}

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestar.llm.tokenizing import ID_DTYPE, crc32, default_tokenizer, encoder
+from tradestar.llm.tokenizing import ID_DTYPE, crc32, default_tokenizer, encoder, text_slices
 from tradestar.session import ensure_checkpoint_dir
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -36,8 +36,8 @@ def cut_documents(
         encode = encoder(tokenizer_path).encode
         end = np.array([end_id], dtype=ID_DTYPE).tobytes()
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch, rows = whole.slice(at, 512), []
+            for batch in text_slices(whole):
+                rows = []
                 texts = [t or b"" for t in batch.column(1).to_pylist()]
                 for doc, ids in zip(batch.column(0).to_pylist(), encode(texts)):
                     ids += end

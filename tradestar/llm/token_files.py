@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradestar.llm.binary_files import read_files, remove_own, scratch_path, write_rows
-from tradestar.llm.tokenizing import ID_DTYPE, crc32, default_tokenizer, encoder, vocabulary_size
+from tradestar.llm.tokenizing import ID_DTYPE, crc32, default_tokenizer, encoder, text_slices, vocabulary_size
 
 #: Sizes in bytes of the four codes that a control byte stands for.
 CODE_SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
@@ -96,8 +96,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, stored: np.dtype
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_path).encode, np.array([end_id], dtype=ID_DTYPE).tobytes()
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for batch in text_slices(whole):
                 ids = [
                     np.frombuffer(x + end, ID_DTYPE).astype(stored).tobytes()
                     for x in encode([t or b"" for t in batch.column(1).to_pylist()])
