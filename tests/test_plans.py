@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tradestar import jobs
 from tradestar.plans import dedup, reports
 from tradestar.plans.fact import build_fact
+from tradestar.plans.silver import SILVER_COLUMNS, silver_type
 from tradestar.plans.star import DEFAULT_BATCH_ID
 
 
@@ -91,6 +94,30 @@ def test_lines_meet_for_their_first_flag_without_the_texts_behind_their_ids(star
         assert text not in sent
 
 
+def test_stored_lines_get_their_first_flag_without_moving(spark, small_dir):
+    wh = jobs.loaded_warehouse(spark, small_dir)
+    fact = build_fact(wh.read("stg_aduana"), wh.dims(), DEFAULT_BATCH_ID, firsts=wh.read("first_lines"))
+    plan = _plan(spark, fact)
+    assert plan.count("BroadcastHashJoin") >= 12
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert fact.where("es_primer_subitem").count() == wh.read_fact().where("es_primer_subitem").count() > 0
+
+
+def test_one_line_of_each_item_is_flagged_across_files_and_blocks(spark, star, tmp_path):
+    # Made-up lines in two files of more than one bitmap each: null declarations, null and equal sub-items.
+    given = {
+        "despacho_cifrado": "if(id % 7 = 0, null, concat('D', id % 5000))", "item": "id % 3", "source_file": "'a.csv'",
+        "numero_subitem": "if(id % 11 = 0, null, id % 4)", "cantidad_subitem": "id", "fob_dolar": "id % 2",
+    }
+    columns = [f"cast({given.get(c, 'null')} as {silver_type(c)}) as {c}" for c in SILVER_COLUMNS]
+    spark.range(0, 80_000, 1, 2).selectExpr(*columns).write.parquet(f"{tmp_path}/lines")
+    silver = spark.read.parquet(f"{tmp_path}/lines")
+    first = Window.partitionBy("despacho_cifrado", "item").orderBy(F.col("numero_subitem").asc_nulls_last(), "fob_dolar", "cantidad_subitem")
+    expected = silver.withColumn("n", F.row_number().over(first)).where("n = 1").selectExpr("int(cantidad_subitem)")
+    found = build_fact(silver, star.dims, DEFAULT_BATCH_ID).where("es_primer_subitem").selectExpr("int(sub_item_cantidad)")
+    assert sorted(r[0] for r in found.collect()) == sorted(r[0] for r in expected.collect())
+
+
 def test_repeated_lines_are_found_without_joining_whole_lines(spark, small_dir):
     plan = _plan(spark, jobs.duplicate_feed_lines(spark, small_dir))
     assert "Join" not in plan
